@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pitboard.features.modeling import FEATURES
 from pitboard.functions.statistics import accuracy, mean_absolute_error
 from pitboard.session import map_concurrently, shuffle_partitions
+from pitboard.sources.scratch import checkpoint
 
 Grove = RandomForestClassificationModel | RandomForestRegressionModel
 
@@ -130,10 +131,10 @@ def assemble(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame
 
 
 class Trainer:
-    """Fits any number of forests on one cached copy of the training rows.
+    """Fits any number of forests on one checkpointed copy of the training rows.
 
-    The rows are laid out by ``resultId``, so that the same input gives the same forests however
-    it was stored, and a partition that is lost comes back identical. Use it in a ``with`` block.
+    The rows are laid out by ``resultId``, so the same input gives the same forests however it was
+    stored. The checkpoint also keeps the plan behind the rows out of MLlib's many small tasks.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -146,16 +147,10 @@ class Trainer:
             math.ceil(self.row_count / MAX_PARTITION_ROWS),
         )
         laid_out = rows.repartition(partitions, "resultId").sortWithinPartitions("resultId")
-        self.rows = assemble(laid_out).persist()
+        self.rows = checkpoint(assemble(laid_out).drop(*FEATURES))
         spare = math.ceil(self.spark.sparkContext.defaultParallelism / partitions)
         self._running = BoundedSemaphore(min(2 * spare, MAX_CONCURRENT_GROVES))
 
-    def __enter__(self) -> Trainer:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.rows.unpersist()
-
     def fit(self, target: Target, settings: ForestSettings, where: Column | None = None) -> Forest:
         """Grow a forest on all rows, or on those that meet ``where``. Safe to call from threads."""
         rows = self.rows if where is None else self.rows.where(where)
@@ -188,6 +183,8 @@ def _estimators(
             "numTrees": min(GROVE_TREES, settings.trees - first_tree),
             "maxDepth": settings.max_depth,
             "minInstancesPerNode": settings.min_leaf,
+            "cacheNodeIds": True,
+            "checkpointInterval": 20,
             "seed": seeds.getrandbits(31) if first_tree else SEED,
         }
         if target.is_class:
