@@ -40,6 +40,11 @@ def read_entries(archive: Archive, during: Column | None = None) -> DataFrame:
     return in_listed_races(read_results(archive), archive, during)
 
 
+def races_with_results(archive: Archive, during: Column | None = None) -> DataFrame:
+    """One row per listed race that has at least one result."""
+    return in_listed_races(archive.table("results", "raceId").distinct(), archive, during)
+
+
 def with_race_name(rows: DataFrame, archive: Archive) -> DataFrame:
     """Add ``year`` and ``race_name``."""
     return rows.join(archive.table("races", "raceId", "year", race_name="name"), "raceId", "left")

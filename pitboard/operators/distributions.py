@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboard.functions.statistics import finite_or_null, is_finite
@@ -31,14 +31,14 @@ def as_rows(label: str, figures: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*records))
 
 
-def value_frequencies(rows: DataFrame, columns: Mapping[str, Column], weight: Column) -> DataFrame:
-    """The finite values of several columns as ``(column_name, value, entries)``, in one scan."""
-    values = {name: {"value": column.cast("double")} for name, column in columns.items()}
+def value_frequencies(rows: DataFrame) -> DataFrame:
+    """The finite values of all columns as ``(column_name, value, entries)``, in one scan."""
+    values = {column: {"value": F.col(column).cast("double")} for column in rows.columns}
     return (
-        rows.select(as_rows("column_name", values), weight.alias("entries"))
+        rows.select(as_rows("column_name", values))
         .where(is_finite(F.col("value")))
         .groupBy("column_name", "value")
-        .agg(F.sum("entries").alias("entries"))
+        .agg(F.count("*").alias("entries"))
     )
 
 
@@ -54,15 +54,6 @@ def describe(frequencies: DataFrame) -> DataFrame:
         F.sum(entries).alias("n"), (F.sum(value * entries) / F.sum(entries)).alias("mean")
     )
     ranked = running_totals(frequencies, ["value"], {"up_to": entries}, keys=["column_name"])
-
-    def at_rank(rank: Column) -> Column:
-        return F.min(F.when(F.col("up_to") > rank, value))
-
-    def quantile(q: float) -> Column:
-        position = (n - 1) * q
-        below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
-
     squares = F.sum(entries * F.pow(value - F.col("mean"), 2))
     return (
         attach_summary(ranked, totals, ["column_name"])
@@ -70,17 +61,27 @@ def describe(frequencies: DataFrame) -> DataFrame:
         .agg(
             F.sqrt(F.try_divide(squares, n - 1)).alias("stddev"),
             F.min(value).alias("min_value"),
-            *(quantile(q).alias(name) for name, q in QUARTILES.items()),
+            *_quartiles(),
             F.max(value).alias("max_value"),
         )
     )
 
 
-def estimate_quartiles(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Exact counts and sketched quartiles of the finite values per column, in one scan."""
-    finite = {name: finite_or_null(column.cast("double")) for name, column in columns.items()}
+def quartiles_of_few_values(frequencies: DataFrame) -> DataFrame:
+    """Count and exact quartiles of columns whose distinct values are few by nature, like days."""
+    column = Window.partitionBy("column_name")
+    ranks = {
+        "n": F.sum("entries").over(column),
+        "up_to": F.sum("entries").over(column.orderBy("value")),
+    }
+    return frequencies.withColumns(ranks).groupBy("column_name", "n").agg(*_quartiles())
+
+
+def estimate_quartiles(rows: DataFrame) -> DataFrame:
+    """Exact counts and sketched quartiles of the finite values of all columns, in one scan."""
+    finite = {name: finite_or_null(F.col(name).cast("double")) for name in rows.columns}
     figures = {}
-    for name in columns:
+    for name in rows.columns:
         sketch = F.percentile_approx(name, list(QUARTILES.values()), QUANTILE_ACCURACY)
         figures[name] = {"n": F.count(name)} | {q: sketch[i] for i, q in enumerate(QUARTILES)}
     return rows.withColumns(finite).select(as_rows("column_name", figures))
@@ -119,3 +120,17 @@ def equal_width_histogram(frequencies: DataFrame, bins: int) -> DataFrame:
             F.zeroifnull("entries").alias("entries"),
         )
     )
+
+
+def _quartiles() -> list[Column]:
+    """Aggregates over values that carry their column's size ``n`` and running count ``up_to``."""
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("up_to") > rank, F.col("value")))
+
+    quartiles = []
+    for name, q in QUARTILES.items():
+        position = (F.col("n") - 1) * q
+        below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
+        quartiles.append((below + (above - below) * (position - F.floor(position))).alias(name))
+    return quartiles

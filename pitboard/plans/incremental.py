@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboard.features.careers import career_updates, weighted_finishes
 from pitboard.features.entries import read_entries
 from pitboard.features.momentum import FORM_DECAY
-from pitboard.operators.ranking import last_per_key, latest_per_key
+from pitboard.operators.ranking import latest_per_key
 from pitboard.seasons import DEFAULT_SEASONS, ENTRY_ORDER
 from pitboard.sources.archive import Archive
 from pitboard.sources.keyed_table import KeyedTable
@@ -32,14 +33,10 @@ class CurrentResults:
 
         The outcome does not depend on how deliveries are cut, ordered or repeated.
         """
-        stored = self.read()
-        delivered = TABLES["results"].cleaned(raw_results, *stored.columns)
-        known = stored.select(*self.KEYS, F.col("resultId").alias("known_id"))
-        self.table.upsert(
-            latest_per_key(delivered, self.KEYS, "resultId")
-            .join(known, list(self.KEYS), "left")
-            .where(F.col("known_id").isNull() | (F.col("resultId") > F.col("known_id")))
-        )
+        delivered = TABLES["results"].cleaned(raw_results, *self.table.schema.names)
+        newest = self.table.with_stored(latest_per_key(delivered, self.KEYS, "resultId"))
+        is_news = F.col("stored").isNull() | (F.col("resultId") > F.col("stored.resultId"))
+        self.table.upsert(newest.where(is_news))
 
     def read(self) -> DataFrame:
         """One row per race, driver and team."""
@@ -69,21 +66,17 @@ class SeasonalForm:
         """
         done, year = self.last_season(), F.col("year")
         is_new = year <= through if done is None else year.between(done + 1, through)
-        earlier = self.read().select(
-            "driverId", F.col("entries").alias("old_entries"), F.col("next_form").alias("old_form")
-        )
-        old_entries = F.zeroifnull("old_entries")
-        old_sum = F.zeroifnull("old_form") * FORM_DECAY.total_weight(old_entries)
-        career_sum = F.col("weighted_sum") + old_sum * FORM_DECAY.weight(F.col("new_entries"))
-        career = F.col("new_entries") + old_entries
-        merged = (
-            _weighted_finishes(entries.where(is_new))
-            .join(earlier, "driverId", "left")
-            .withColumns(
-                {"entries": career, "next_form": career_sum / FORM_DECAY.total_weight(career)}
-            )
-        )
-        self.table.upsert(merged, version=through)
+        old_entries = F.zeroifnull("stored.entries")
+        old_sum = F.zeroifnull("stored.next_form") * FORM_DECAY.total_weight(old_entries)
+        career_sum = weighted_finishes("arrivals") + old_sum * FORM_DECAY.weight(F.col("arrived"))
+        career = old_entries + F.col("arrived")
+        state = {
+            "entries": career,
+            "last_year": F.col("arrivals")[0]["year"],
+            "next_form": career_sum / FORM_DECAY.total_weight(career),
+        }
+        changes = career_updates(entries.where(is_new), self.table).withColumns(state)
+        self.table.upsert(changes, version=through)
 
     def read(self) -> DataFrame:
         """One row per driver with an entry so far."""
@@ -111,17 +104,3 @@ def incremental_driver_form(
     for (season,) in sorted(pending.select("year").distinct().collect()):
         form.merge(pending, season)
     return form.read()
-
-
-def _weighted_finishes(entries: DataFrame) -> DataFrame:
-    """Per driver: the number of entries, their last year and the decayed sum of their finishes."""
-    counts = entries.groupBy("driverId").agg(
-        F.count("*").alias("new_entries"), F.max("year").alias("last_year")
-    )
-    weighted = F.col("positionOrder") * FORM_DECAY.weight(F.col("recency") - 1)
-    sums = (
-        last_per_key(entries, ["driverId"], ENTRY_ORDER, FORM_DECAY.horizon)
-        .groupBy("driverId")
-        .agg(F.sum(weighted).alias("weighted_sum"))
-    )
-    return counts.join(sums, "driverId")

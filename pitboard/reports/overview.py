@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.features.entries import in_listed_races
+from pitboard.features.entries import races_with_results
 from pitboard.operators.distributions import (
     describe,
     equal_width_histogram,
     estimate_quartiles,
+    quartiles_of_few_values,
     value_frequencies,
 )
 from pitboard.sources.archive import Archive
@@ -28,11 +31,9 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Null and infinite values are skipped column by column. Dates have no standard deviation.
     """
     archive = Archive(spark, data_dir).require("results", "drivers", "races")
-    frequencies = value_frequencies(archive.table("results", *MEASURES), _measures(), F.lit(1))
-    for date in DATES:
-        days = value_frequencies(_days(archive, date), {date: F.col("value")}, F.col("entries"))
-        frequencies = frequencies.unionByName(days)
-    names = summary_table(spark, [[name] for name in (*MEASURES, *DATES)], "column_name string")
+    frequencies = value_frequencies(archive.table("results", *MEASURES))
+    frequencies = frequencies.unionByName(_day_frequencies(archive, *DATES))
+    names = _names(spark, *MEASURES, *DATES)
     return names.join(describe(frequencies), "column_name", "left").withColumns(
         {
             "n": F.zeroifnull("n"),
@@ -42,19 +43,23 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles of ``profile_columns`` from mergeable sketches, within 0.02% in rank."""
+    """The quartiles of ``profile_columns`` in one pass, within 0.02% in rank.
+
+    Laps, times and speeds go through mergeable sketches. Dates stay exact, because the calendar
+    keeps their frequency tables small.
+    """
     archive = Archive(spark, data_dir).require("results", "drivers", "races")
-    quartiles = estimate_quartiles(archive.table("results", *MEASURES), _measures())
-    for date, (table, key) in DATES.items():
-        dated = archive.table("results", key).join(archive.table(table, key, date), key)
-        quartiles = quartiles.unionByName(estimate_quartiles(dated, {date: F.unix_date(date)}))
-    return quartiles
+    measures = estimate_quartiles(archive.table("results", *MEASURES))
+    dates = _names(spark, *DATES).join(
+        quartiles_of_few_values(_day_frequencies(archive, *DATES)), "column_name", "left"
+    )
+    return measures.unionByName(dates.fillna({"n": 0}))
 
 
 def dob_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Entries by their driver's birth date, in equal bins of days since 1970-01-01."""
     archive = Archive(spark, data_dir).require("results", "drivers")
-    return equal_width_histogram(_days(archive, "dob"), bins)
+    return equal_width_histogram(_day_frequencies(archive, "dob"), bins)
 
 
 def position_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +70,28 @@ def position_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def circuit_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each circuit lies and how many races with results were held there."""
     archive = Archive(spark, data_dir).require("results", "races", "circuits")
-    held = in_listed_races(archive.table("results", "raceId").distinct(), archive)
-    counts = held.groupBy("circuitId").agg(F.count("*").alias("num_races"))
+    counts = races_with_results(archive).groupBy("circuitId").agg(F.count("*").alias("num_races"))
     circuits = archive.table("circuits", "circuitId", "name", "country", "lat", "lng")
     return counts.join(circuits, "circuitId", "left").select(*circuits.columns, "num_races")
 
 
-def _measures() -> dict[str, Column]:
-    return {name: F.col(name) for name in MEASURES}
+def _names(spark: SparkSession, *columns: str) -> DataFrame:
+    """One row per profiled column, so that a column without values is reported too."""
+    return summary_table(spark, [[column] for column in columns], "column_name string")
+
+
+def _day_frequencies(archive: Archive, *dates: str) -> DataFrame:
+    """The number of results behind each day of the given ``DATES``."""
 
+    def count(date: str) -> DataFrame:
+        table, key = DATES[date]
+        return (
+            archive.table("results", key)
+            .groupBy(key)
+            .count()
+            .join(archive.table(table, key, date).dropna(), key)
+            .groupBy(F.lit(date).alias("column_name"), F.unix_date(date).alias("value"))
+            .agg(F.sum("count").alias("entries"))
+        )
 
-def _days(archive: Archive, date: str) -> DataFrame:
-    """``(value, entries)`` per driver or race: its date in days, and its number of results."""
-    table, key = DATES[date]
-    counts = archive.table("results", key).groupBy(key).agg(F.count("*").alias("entries"))
-    dated = counts.join(archive.table(table, key, date), key)
-    return dated.select(F.unix_date(date).alias("value"), "entries")
+    return reduce(DataFrame.unionByName, map(count, dates))

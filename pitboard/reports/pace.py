@@ -35,7 +35,8 @@ def fastest_lap_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_lap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of fastest laps set on each lap number."""
-    counts = _lap_numbers(Archive(spark, data_dir)).groupBy("lap").agg(F.count("*").alias("entries"))
+    laps = _lap_numbers(Archive(spark, data_dir))
+    counts = laps.groupBy("lap").agg(F.count("*").alias("entries"))
     total = counts.agg(F.sum("entries")).scalar()
     return counts.withColumn("density", F.col("entries") / total)
 

@@ -91,14 +91,19 @@ def audit_join(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
 def malformed_value_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the cells that are neither missing nor typeable as ``quarantine``, and return them."""
+    """Store ``malformed_cells`` as the table ``quarantine``, to be corrected at the source."""
+    cells = malformed_cells(spark, data_dir)
+    return write_parquet(cells, output_dir or scratch_folder(spark, "quality"), "quarantine")
+
+
+def malformed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cell whose text is neither missing nor of its column's form."""
     archive = Archive(spark, data_dir).require(*TYPED_TEXT_COLUMNS)
-    cells = [_malformed_cells(archive, *checked) for checked in TYPED_TEXT_COLUMNS.items()]
-    output_dir = output_dir or scratch_folder(spark, "quality")
-    return write_parquet(reduce(DataFrame.unionByName, cells), output_dir, "quarantine")
+    cells = [_malformed_in(archive, *checked) for checked in TYPED_TEXT_COLUMNS.items()]
+    return reduce(DataFrame.unionByName, cells)
 
 
-def _malformed_cells(archive: Archive, table: str, columns: Sequence[str]) -> DataFrame:
+def _malformed_in(archive: Archive, table: str, columns: Sequence[str]) -> DataFrame:
     kinds = TABLES[table].columns
     id_column = next(iter(kinds))
 

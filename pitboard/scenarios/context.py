@@ -8,7 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitboard.features.entries import read_entries, with_circuit, with_driver_ref
+from pitboard.features.entries import (
+    races_with_results,
+    read_entries,
+    with_circuit,
+    with_driver_ref,
+)
 from pitboard.features.history import (
     PASSABILITY,
     TRACK_HISTORY,
@@ -36,7 +41,8 @@ def scenario_options(
     entries = read_entries(archive, seasons.covers(TEST))
     drivers = with_driver_ref(entries.select("driverId").distinct(), archive)
     options = drivers.select(F.lit("driver").alias("kind"), F.col("driverRef").alias("value"))
-    options = options.union(entries.select(F.lit("race"), "race_name")).dropna().distinct()
+    titles = _race_titles(archive, seasons).select(F.lit("race"), "race_name")
+    options = options.dropna().distinct().union(titles)
     return number_rows(materialize(options, "options"), ["value"], "seq", keys=["kind"])
 
 
@@ -78,7 +84,7 @@ def selected_track_history(
     drivers = TRACK_HISTORY.attach(latest_driver_rows(with_driver_ref(entries, archive)), records)
     drivers = drivers.select("driverRef", F.col(TRACK_HISTORY.name).alias("latest_history"))
     return (
-        for_each_option(drivers, _race_titles(entries))
+        for_each_option(drivers, _race_titles(archive, seasons))
         .join(records, list(TRACK_HISTORY.keys), "left")
         .select(
             *TRACK_HISTORY.keys,
@@ -98,7 +104,8 @@ def form_comparison(
     with_form = look_back(entries, ["driverId"], ENTRY_ORDER, DRIVER_FORM)
     latest = latest_driver_rows(with_driver_ref(with_form, archive))
     drivers = with_split_team_form(latest, archive, seasons, TEST)
-    races = PASSABILITY.attach(_race_titles(entries), circuit_passability(spark, data_dir, seasons))
+    indexes = circuit_passability(spark, data_dir, seasons)
+    races = PASSABILITY.attach(_race_titles(archive, seasons), indexes)
     scores = {
         "Driver Avg Form": {"score": F.col("driver_form")},
         "Team Power": {"score": F.col("team_form")},
@@ -109,5 +116,5 @@ def form_comparison(
     )
 
 
-def _race_titles(entries: DataFrame) -> DataFrame:
-    return entries.select("race_name").dropna().distinct()
+def _race_titles(archive: Archive, seasons: Seasons) -> DataFrame:
+    return races_with_results(archive, seasons.covers(TEST)).select("race_name").dropna().distinct()

@@ -32,6 +32,10 @@ class Archive:
     def __contains__(self, name: str) -> bool:
         return self._file_name(name) is not None
 
+    def reopen(self) -> Archive:
+        """The same folder with a fresh view of its files, for jobs that run a long time."""
+        return Archive(self.spark, self.folder)
+
     def require(self, *names: str) -> Archive:
         """Fail before any work with the names of all the given tables that are missing."""
         if missing := [name for name in names if name not in self]:
@@ -49,7 +53,7 @@ class Archive:
             path = self.path(name)
             self._stored[name] = (
                 read_csv(self.spark, path, text_schema(csv_header(self.spark, path)))
-                if self.is_csv(name)
+                if self._is_csv(name)
                 else self.spark.read.parquet(path)
             )
         return self._stored[name]
@@ -58,10 +62,11 @@ class Archive:
         """Declared columns (by default all) in their declared types, before any cleaning."""
         spec = TABLES[name]
         columns = columns or tuple(spec.columns)
-        if self.is_csv(name):
-            require_columns(self.stored(name).columns, columns, self.path(name))
-            return spec.from_text(self.stored(name), columns)
-        return self.spark.read.schema(spec.stored_schema).parquet(self.path(name)).select(*columns)
+        stored = self.stored(name)
+        require_columns(stored.columns, columns, self.path(name))
+        if self._is_csv(name):
+            return spec.from_text(stored, columns)
+        return stored.to(spec.stored_schema(*columns))
 
     def table(self, name: str, /, *columns: str, **renamed: str) -> DataFrame:
         """Cleaned values, as in ``table("races", "raceId", race_name="name")``."""
@@ -78,8 +83,7 @@ class Archive:
                 logger.warning("table %s is missing from %s and was skipped", name, self.folder)
         return loaded
 
-    def is_csv(self, name: str) -> bool:
-        """Whether a table is stored as CSV rather than Parquet."""
+    def _is_csv(self, name: str) -> bool:
         return self.path(name).endswith(".csv")
 
     @cached_property

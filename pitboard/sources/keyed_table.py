@@ -37,7 +37,7 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.path = str(path)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_changes = max_changes
 
@@ -50,6 +50,15 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._commits())
 
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Add the struct ``stored``: the current row of each key, or null for a new key.
+
+        The table is narrowed to those keys first, so a small change never shuffles all of it.
+        """
+        matches = self.read().join(rows, self.keys, "left_semi")
+        stored = matches.select(*self.keys, F.struct("*").alias("stored"))
+        return rows.join(stored, self.keys, "left")
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
 
@@ -61,7 +70,7 @@ class KeyedTable:
             version = commits[-1].version + 1 if commits else 0
         if commits and version <= commits[-1].version:
             return
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = rows.to(self.schema)
         if not commits:
             self._write(rows, version, SNAPSHOT)
         elif len(commits) > self.max_changes:

@@ -44,10 +44,10 @@ class TableSpec:
     unused: tuple[str, ...] = ()
     aliases: tuple[str, ...] = ()
 
-    @property
-    def stored_schema(self) -> str:
-        """The declared schema of the raw table."""
-        return ", ".join(f"`{name}` {kind.stored}" for name, kind in self.columns.items())
+    def stored_schema(self, *columns: str) -> StructType:
+        """The declared schema of the raw table, or of some of its columns."""
+        fields = (f"`{name}` {self.columns[name].stored}" for name in columns or self.columns)
+        return StructType.fromDDL(", ".join(fields))
 
     def from_text(self, fields: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Give CSV fields their stored types. Number columns may hold missing markers too."""

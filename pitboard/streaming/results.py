@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitboard.features.careers import RESULTS_TYPE, career_updates, weighted_finishes
 from pitboard.features.entries import (
     ENTRY_IDS,
     in_listed_races,
@@ -15,17 +14,20 @@ from pitboard.features.entries import (
     with_status,
 )
 from pitboard.features.momentum import FORM_DECAY
+from pitboard.functions.moments import SUMMARY_TYPE, Moments
 from pitboard.functions.outcomes import did_not_finish, finish_labels, places_gained
-from pitboard.operators.ranking import last_per_key
-from pitboard.seasons import ENTRY_ORDER
 from pitboard.sources.archive import Archive
 from pitboard.sources.keyed_table import KeyedTable
 from pitboard.sources.schemas import TABLES
 from pitboard.streaming.feeds import LiveTable, appended, merged, upserted
 
-FORM_STATE_SCHEMA = (
+PASSABILITY_SCHEMA = (
+    "year int, race_name string, entries bigint, circuit_passability double, variance double, "
+    f"gain {SUMMARY_TYPE}"
+)
+FORM_SCHEMA = (
     "driverId bigint, entries bigint, last_resultId bigint, next_form double, "
-    "newest array<struct<year: int, round: int, positionOrder: int, resultId: bigint>>"
+    f"newest {RESULTS_TYPE}"
 )
 
 
@@ -62,50 +64,49 @@ def driver_totals(raw_results: DataFrame, output_dir: str) -> LiveTable:
 
 def season_passability(raw_results: DataFrame, archive: Archive, output_dir: str) -> LiveTable:
     """Each race title's overtake index and spread of gains, season by season."""
-    keys = ["year", "race_name"]
-    index = (
-        in_listed_races(raw_results, archive, F.col("race_name").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("entries"),
-            F.avg(places_gained()).alias("circuit_passability"),
-            F.var_samp(places_gained()).alias("variance"),
+    archive.require("races")
+    keys, gain = ["year", "race_name"], Moments("gain")
+
+    def changed_indexes(batch: DataFrame, table: KeyedTable) -> DataFrame:
+        per_race = batch.groupBy("raceId").agg(gain.partial)
+        named = in_listed_races(per_race, archive.reopen(), F.col("race_name").isNotNull())
+        return (
+            table.with_stored(named.groupBy(*keys).agg(gain.pooled))
+            .select(*keys, F.explode(F.array("gain", "stored.gain")).alias("gain"))
+            .groupBy(*keys)
+            .agg(
+                gain.count.alias("entries"),
+                gain.mean.alias("circuit_passability"),
+                gain.variance.alias("variance"),
+                gain.pooled,
+            )
         )
-    )
-    return upserted(index, output_dir, keys)
-
 
-def next_race_form(raw_results: DataFrame, archive: Archive, output_dir: str) -> LiveTable:
-    """Each driver's form for the next race, however late or out of order results arrive."""
-    entries = in_listed_races(raw_results, archive).select("driverId", *ENTRY_ORDER)
-    state = merged(entries, output_dir, FORM_STATE_SCHEMA, ["driverId"], _changed_forms)
-    return replace(state, read=lambda: state.read().drop("newest"))
+    gains = raw_results.select("raceId", places_gained().alias("gain"))
+    return merged(gains, output_dir, PASSABILITY_SCHEMA, keys, changed_indexes).hiding("gain")
 
 
-def _changed_forms(entries: DataFrame, table: KeyedTable) -> DataFrame:
-    """The new state of the drivers in a batch.
+def next_race_form(raw_results: DataFrame, archive: Archive, output_dir: str) -> LiveTable:
+    """Each driver's form for the next race, however late or out of order results arrive.
 
     A late result shifts the weight of every older one, so a running mean cannot absorb it. The
     state therefore keeps a driver's newest results up to the decay's horizon. Results can only
     move further back, and beyond the horizon they no longer change a double.
     """
-    counts = entries.groupBy("driverId").agg(F.count("*").alias("new_entries"))
-    arrivals = (
-        last_per_key(entries, ["driverId"], ENTRY_ORDER, FORM_DECAY.horizon)
-        .groupBy("driverId")
-        .agg(F.collect_list(F.struct(*ENTRY_ORDER)).alias("arrivals"))
-    )
-    together = F.coalesce(F.concat("newest", "arrivals"), "arrivals")
-    newest = F.slice(F.sort_array(together, asc=False), 1, FORM_DECAY.horizon)
-    weighted_sum = F.aggregate(
-        F.reverse("newest.positionOrder"),
-        F.lit(0.0),
-        lambda older, finish: older * FORM_DECAY.weight(1) + finish,
-    )
-    return (
-        counts.join(arrivals, "driverId")
-        .join(table.read().select("driverId", "entries", "newest"), "driverId", "left")
-        .withColumns({"entries": F.zeroifnull("entries") + F.col("new_entries"), "newest": newest})
-        .withColumn("last_resultId", F.col("newest")[0]["resultId"])
-        .withColumn("next_form", weighted_sum / FORM_DECAY.total_weight(F.size("newest")))
-    )
+    archive.require("races")
+
+    def changed_forms(batch: DataFrame, table: KeyedTable) -> DataFrame:
+        together = F.coalesce(F.concat("stored.newest", "arrivals"), "arrivals")
+        state = {
+            "entries": F.zeroifnull("stored.entries") + F.col("arrived"),
+            "last_resultId": F.col("newest")[0]["resultId"],
+            "next_form": weighted_finishes("newest") / FORM_DECAY.total_weight(F.size("newest")),
+        }
+        return (
+            career_updates(in_listed_races(batch, archive.reopen()), table)
+            .withColumn("newest", F.slice(F.sort_array(together, False), 1, FORM_DECAY.horizon))
+            .withColumns(state)
+        )
+
+    finishes = raw_results.select("resultId", "raceId", "driverId", "positionOrder")
+    return merged(finishes, output_dir, FORM_SCHEMA, ["driverId"], changed_forms).hiding("newest")

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitboard.features.entries import in_listed_races
+from pitboard.operators.ranking import last_per_key
 from pitboard.sources.archive import Archive
-from pitboard.streaming.feeds import LiveTable, upserted
+from pitboard.sources.keyed_table import KeyedTable
+from pitboard.streaming.feeds import LiveTable, merged
 
 STANDING_ORDER = ("year", "round", "driverStandingsId")
-STANDING_COLUMNS = ("driverStandingsId", "raceId", "year", "round", "points", "position", "wins")
+STANDING_SCHEMA = (
+    "driverId bigint, driverStandingsId bigint, raceId bigint, year int, round int, "
+    "points double, position int, wins int"
+)
 
 
 def latest_standings(raw_standings: DataFrame, archive: Archive, output_dir: str) -> LiveTable:
@@ -19,11 +24,13 @@ def latest_standings(raw_standings: DataFrame, archive: Archive, output_dir: str
     An amendment replaces the standing of the same round, but a late row for an older round never
     replaces a newer one.
     """
-    latest = F.max_by(F.struct(*STANDING_COLUMNS), F.struct(*STANDING_ORDER))
-    standings = (
-        in_listed_races(raw_standings, archive)
-        .groupBy("driverId")
-        .agg(latest.alias("latest"))
-        .select("driverId", "latest.*")
-    )
-    return upserted(standings, output_dir, ["driverId"])
+    archive.require("races")
+
+    def changed_standings(batch: DataFrame, table: KeyedTable) -> DataFrame:
+        dated = in_listed_races(batch, archive.reopen())
+        latest = table.with_stored(last_per_key(dated, ["driverId"], STANDING_ORDER))
+        stored_place = F.struct(*(f"stored.{column}" for column in STANDING_ORDER))
+        return latest.where(F.col("stored").isNull() | (F.struct(*STANDING_ORDER) > stored_place))
+
+    standings = raw_standings.drop("positionText")
+    return merged(standings, output_dir, STANDING_SCHEMA, ["driverId"], changed_standings)
