@@ -21,6 +21,7 @@ from pitboard.features.entries import (
 )
 from pitboard.operators.joins import attach_summary
 from pitboard.seasons import DEFAULT_SEASONS, TRAIN, Seasons
+from pitboard.session import map_concurrently
 from pitboard.sources.archive import Archive
 from pitboard.sources.scratch import materialize
 
@@ -88,9 +89,15 @@ HISTORY_MEANS = (PASSABILITY, TRACK_HISTORY, TEAM_HISTORY)
 
 
 def with_history(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the three averages as fitted on the entries in ``history``."""
-    for mean in HISTORY_MEANS:
-        rows = mean.attach(rows, mean.fit(history))
+    """Add the three averages as fitted on the entries in ``history``.
+
+    They are fitted once and stored, however often the result is read.
+    """
+    lookups = map_concurrently(
+        rows.sparkSession, lambda mean: materialize(mean.fit(history), mean.name), HISTORY_MEANS
+    )
+    for mean, lookup in zip(HISTORY_MEANS, lookups, strict=True):
+        rows = mean.attach(rows, lookup)
     return rows
 
 

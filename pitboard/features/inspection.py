@@ -2,32 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.features.modeling import FEATURES, model_inputs
-from pitboard.functions.statistics import pearson
+from pitboard.operators.correlation import correlations
 from pitboard.operators.distributions import as_rows
 from pitboard.seasons import DEFAULT_SEASONS, SPLITS, TRAIN, Seasons
 from pitboard.sources.archive import Archive
 
 
-def correlations(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Pearson's ``r`` for each pair of never-null columns, all from one aggregate."""
-    pairs = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.count("*").alias("n"),
-            pearson(a, b).alias("r"),
-        )
-        for a, b in combinations(sorted(columns), 2)
-    ]
-    return rows.select(F.inline(F.array(*pairs)))
-
-
 def feature_correlations(
     spark: SparkSession, data_dir: str, seasons: Seasons = DEFAULT_SEASONS
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from pitboard.functions.outcomes import finish_labels
 from pitboard.operators.joins import attach_summary
 from pitboard.operators.sequences import look_back
 from pitboard.seasons import ENTRY_ORDER, SPLITS, TEST, TRAIN, Seasons
+from pitboard.session import run_concurrently
 from pitboard.sources.archive import Archive
 from pitboard.sources.scratch import materialize
 
@@ -80,19 +81,24 @@ def split_entries(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame
     return read_entries(archive, seasons.covers(*splits)).withColumn("split", seasons.split())
 
 
-def with_split_team_form(
-    entries: DataFrame, archive: Archive, seasons: Seasons, *splits: str
-) -> DataFrame:
-    """Add ``team_form``, which restarts with each of the given splits."""
+def split_team_form(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
+    """The team races of the given splits with ``team_form``, which restarts with each split."""
     team_races = momentum.read_team_races(archive, seasons.covers(*splits))
-    form = momentum.with_team_form(team_races.withColumn("split", seasons.split()), ["split"])
-    return _attach_team_form(entries, form)
+    return momentum.with_team_form(team_races.withColumn("split", seasons.split()), ["split"])
+
+
+def attach_team_form(entries: DataFrame, team_races: DataFrame) -> DataFrame:
+    """Copy each team's form in a race onto its entries."""
+    form = team_races.select(*TEAM_STANDING_KEYS, "team_form")
+    return attach_summary(entries, form, TEAM_STANDING_KEYS)
 
 
 def modeling_table(archive: Archive, seasons: Seasons) -> DataFrame:
     """Both splits with all ``MODELING_COLUMNS``. Texts join last, to keep the shuffles narrow."""
-    rows = with_team_standing(_with_momentum(archive, seasons, *SPLITS), archive)
-    rows = look_back(rows, ["split", "constructorId"], ENTRY_ORDER, momentum.TEAM_STANDING)
+    entries = split_entries(archive, seasons, *SPLITS)
+    rows = with_team_standing(_with_momentum(entries, archive, seasons, *SPLITS), archive)
+    team = ["constructorId", "split"]
+    rows = look_back(rows, team, ENTRY_ORDER, momentum.TEAM_STANDING, outline=entries)
     rows = with_circuit(with_names(with_labels(rows, archive), archive), archive)
     return rows.select(*MODELING_COLUMNS)
 
@@ -108,7 +114,8 @@ def with_training_history(modeling: DataFrame) -> DataFrame:
 def model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
     """Names, ``FEATURES`` and labels of the given splits, from the five tables they need."""
     archive.require(*MODEL_INPUT_TABLES)
-    rows = with_names(_with_momentum(archive, seasons, *splits), archive).select(
+    entries = split_entries(archive, seasons, *splits)
+    rows = with_names(_with_momentum(entries, archive, seasons, *splits), archive).select(
         *("split", *ENTRY_ORDER, "race_name", "driverRef", "constructor_name", "grid"),
         *("driver_form", "team_form", "driver_points_pre_race", "driver_pos_pre_race"),
     )
@@ -124,16 +131,18 @@ def leak_free_inputs(archive: Archive) -> DataFrame:
     archive.require(*MODEL_INPUT_TABLES)
     entries = with_driver_standing(read_entries(archive), archive)
     rows = look_back(entries, ["driverId"], ENTRY_ORDER, DRIVER_FEATURES)
-    rows = _attach_team_form(rows, momentum.calendar_team_form(momentum.read_team_races(archive)))
+    rows = attach_team_form(rows, momentum.calendar_team_form(momentum.read_team_races(archive)))
     return with_past_history(with_names(rows, archive)).select(*ENTRY_ORDER, *FEATURES)
 
 
-def _with_momentum(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
-    entries = with_driver_standing(split_entries(archive, seasons, *splits), archive)
-    rows = look_back(entries, ["split", "driverId"], ENTRY_ORDER, DRIVER_FEATURES)
-    return with_split_team_form(rows, archive, seasons, *splits)
-
-
-def _attach_team_form(entries: DataFrame, team_races: DataFrame) -> DataFrame:
-    form = team_races.select(*TEAM_STANDING_KEYS, "team_form")
-    return attach_summary(entries, form, TEAM_STANDING_KEYS)
+def _with_momentum(
+    entries: DataFrame, archive: Archive, seasons: Seasons, *splits: str
+) -> DataFrame:
+    """Add the driver's standing and form and the team's form to the entries of ``splits``."""
+    standings = with_driver_standing(entries, archive)
+    rows, team_form = run_concurrently(
+        archive.spark,
+        lambda: look_back(standings, ["driverId", "split"], ENTRY_ORDER, DRIVER_FEATURES),
+        lambda: split_team_form(archive, seasons, *splits),
+    )
+    return attach_team_form(rows, team_form)

@@ -54,7 +54,7 @@ def with_team_form(team_races: DataFrame, within: Sequence[str] = ()) -> DataFra
 
     Ids need not follow the calendar; ``calendar_team_form`` is the variant that does.
     """
-    return look_back(team_races, [*within, "constructorId"], ["raceId"], TEAM_FORM)
+    return look_back(team_races, ["constructorId", *within], ["raceId"], TEAM_FORM)
 
 
 def calendar_team_form(team_races: DataFrame, **more: Previous) -> DataFrame:

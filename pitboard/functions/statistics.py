@@ -1,4 +1,4 @@
-"""Aggregates that stay defined on empty, constant and infinite input."""
+"""Aggregates that stay defined on empty classes and infinite values."""
 
 from __future__ import annotations
 
@@ -23,22 +23,6 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 
 
-def pearson(a: str, b: str) -> Column:
-    """Correlation of two never-null columns; null when either is constant."""
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    return bounded_correlation(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b), both_vary)
-
-
-def bounded_correlation(covariance: Column, scale: Column, both_vary: Column) -> Column:
-    """``covariance / scale``, kept between -1 and 1, where both columns vary.
-
-    Constancy is judged by the values themselves, because rounding can leave a constant column
-    with a tiny positive variance.
-    """
-    r = F.try_divide(covariance, scale)
-    return F.when(both_vary & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-
-
 def accuracy(actual: Column, predicted: Column) -> Column:
     """The share of rows in which two boolean columns agree."""
     return share(actual == predicted)

@@ -36,6 +36,9 @@ VECTOR = "_features"
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# Rows that are alike reach the same tree nodes, and keeping them together spares cache misses.
+ROW_LAYOUT = ("driver_track_history", "grid", "resultId")
+
 MAX_CONCURRENT_GROVES = 12
 
 # Declaring both classes spares MLlib a scan and keeps two probabilities if one class is absent.
@@ -133,7 +136,7 @@ def assemble(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame
 class Trainer:
     """Fits any number of forests on one checkpointed copy of the training rows.
 
-    The rows are laid out by ``resultId``, so the same input gives the same forests however it was
+    The rows are put in a fixed layout, so the same input gives the same forests however it was
     stored. The checkpoint also keeps the plan behind the rows out of MLlib's many small tasks.
     """
 
@@ -146,7 +149,7 @@ class Trainer:
             min(math.ceil(self.row_count / MIN_PARTITION_ROWS), shuffle_partitions(self.spark)),
             math.ceil(self.row_count / MAX_PARTITION_ROWS),
         )
-        laid_out = rows.repartition(partitions, "resultId").sortWithinPartitions("resultId")
+        laid_out = rows.repartition(partitions, "resultId").sortWithinPartitions(*ROW_LAYOUT)
         self.rows = checkpoint(assemble(laid_out).drop(*FEATURES))
         spare = math.ceil(self.spark.sparkContext.defaultParallelism / partitions)
         self._running = BoundedSemaphore(min(2 * spare, MAX_CONCURRENT_GROVES))

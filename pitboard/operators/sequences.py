@@ -108,14 +108,18 @@ def look_back(
     order: Sequence[str],
     features: Mapping[str, Previous | Smoothed],
     min_rows: int = MIN_ROWS_TO_SLICE,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``features`` per group of ``keys`` with one shuffle and one sort.
 
     ``order`` is ascending and must tell apart all rows of a group. A group that is too large for
     one task is cut into slices, each of which borrows the rows it needs from the one before.
+    Finding the cuts reads ``keys`` and ``order``; ``outline`` is a cheaper table that has the same
+    rows in those columns.
     """
     reach = max(feature.reach for feature in features.values())
-    slices = Slices.plan(rows, keys, order, min_rows=min_rows, overlap=reach)
+    outline = rows if outline is None else outline
+    slices = Slices.plan(outline, keys, order, min_rows=min_rows, overlap=reach)
     if not slices.marks:
         return _add_features(rows, features, Window.partitionBy(*keys).orderBy(*order))
     sliced = slices.spread(slices.assign_with_context(rows))

@@ -20,7 +20,7 @@ from pitboard.features.history import (
     circuit_passability,
     driver_track_history,
 )
-from pitboard.features.modeling import with_split_team_form
+from pitboard.features.modeling import attach_team_form, split_team_form
 from pitboard.features.momentum import DRIVER_FORM
 from pitboard.functions.display import race_label
 from pitboard.operators.distributions import as_rows
@@ -103,7 +103,7 @@ def form_comparison(
     entries = read_entries(archive, seasons.covers(TEST))
     with_form = look_back(entries, ["driverId"], ENTRY_ORDER, DRIVER_FORM)
     latest = latest_driver_rows(with_driver_ref(with_form, archive))
-    drivers = with_split_team_form(latest, archive, seasons, TEST)
+    drivers = attach_team_form(latest, split_team_form(archive, seasons, TEST))
     indexes = circuit_passability(spark, data_dir, seasons)
     races = PASSABILITY.attach(_race_titles(archive, seasons), indexes)
     scores = {

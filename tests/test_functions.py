@@ -106,13 +106,6 @@ def test_classification_metrics(spark):
     assert tuple(rows.where("not actual and not predicted").agg(*metrics).first()) == (1, 0, 0)
 
 
-def test_a_constant_column_has_no_correlation(spark):
-    rows = spark.range(1000, numPartitions=7).selectExpr("id", "0.1d as flat", "-id as down")
-    flat, down = rows.agg(*(statistics.pearson("id", other) for other in ("flat", "down"))).first()
-    assert flat is None
-    assert -1 <= down < -1 + 1e-12
-
-
 def test_moments_survive_repeated_pooling(spark):
     moments = Moments("id")
     parts = spark.range(10).groupBy((F.col("id") > 6).alias("part")).agg(moments.partial)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pitboard.operators.correlation import correlations
 from pitboard.operators.density import ROUGH_TERMS, Grid, density_peaks, kernel_density
 from pitboard.operators.distributions import describe, equal_width_histogram, value_frequencies
 from pitboard.operators.effects import NotConvergedError, adjusted_means
@@ -82,6 +83,13 @@ def test_histograms_match_numpy(spark, values):
     assert_rows(equal_width_histogram(table, 10), expected)
 
 
+def test_correlations_match_numpy_and_a_constant_column_has_none(spark):
+    rows = spark.range(1000, numPartitions=7).selectExpr("id", "0.1d as flat", "-id * id as down")
+    falling = np.corrcoef(np.arange(1000), -(np.arange(1000) ** 2))[0, 1]
+    expected = [("down", "flat", None), ("down", "id", falling), ("flat", "id", None)]
+    assert_rows(correlations(rows, rows.columns).drop("n"), expected)
+
+
 @pytest.fixture
 def starts():
     """Fast drivers start near the front, one has a third of the starts, one a slot alone."""
