@@ -41,4 +41,4 @@ def expected_position(predicted: Column) -> Column:
     """A predicted finish rounded half to even and kept within the grid; null stays null."""
     first, last = GRID_SLOTS[0], GRID_SLOTS[-1]
     limited = F.when(predicted < first, first).when(predicted > last, last).otherwise(predicted)
-    return F.bround(limited).cast("int")
+    return F.rint(limited).cast("int")

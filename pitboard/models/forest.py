@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from pitboard.features.modeling import FEATURES
 from pitboard.functions.statistics import accuracy, mean_absolute_error
-from pitboard.session import map_concurrently, shuffle_partitions
+from pitboard.models.workload import Workload
+from pitboard.session import map_concurrently
 from pitboard.sources.scratch import checkpoint
 
 Grove = RandomForestClassificationModel | RandomForestRegressionModel
@@ -32,15 +33,9 @@ SEED = 42
 GROVE_TREES = 25
 VECTOR = "_features"
 
-# Every partition builds a histogram for every tree node, which only pays with enough rows.
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 2_000_000
-
 # Rows that are alike reach the same tree nodes, and keeping them together spares cache misses.
 ROW_LAYOUT = ("driver_track_history", "grid", "resultId")
 
-MAX_CONCURRENT_GROVES = 12
-
 # Declaring both classes spares MLlib a scan and keeps two probabilities if one class is absent.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -145,14 +140,10 @@ class Trainer:
         self.row_count = rows.count()
         if not self.row_count:
             raise ValueError("there are no training rows; check the season ranges")
-        partitions = max(
-            min(math.ceil(self.row_count / MIN_PARTITION_ROWS), shuffle_partitions(self.spark)),
-            math.ceil(self.row_count / MAX_PARTITION_ROWS),
-        )
-        laid_out = rows.repartition(partitions, "resultId").sortWithinPartitions(*ROW_LAYOUT)
-        self.rows = checkpoint(assemble(laid_out).drop(*FEATURES))
-        spare = math.ceil(self.spark.sparkContext.defaultParallelism / partitions)
-        self._running = BoundedSemaphore(min(2 * spare, MAX_CONCURRENT_GROVES))
+        self.workload = Workload.of(self.spark, self.row_count)
+        spread = rows.repartition(self.workload.partitions, "resultId")
+        self.rows = checkpoint(assemble(spread.sortWithinPartitions(*ROW_LAYOUT)).drop(*FEATURES))
+        self._running = BoundedSemaphore(self.workload.concurrent_groves)
 
     def fit(self, target: Target, settings: ForestSettings, where: Column | None = None) -> Forest:
         """Grow a forest on all rows, or on those that meet ``where``. Safe to call from threads."""
@@ -165,12 +156,12 @@ class Trainer:
             with self._running:
                 return estimator.fit(examples)
 
-        estimators = _estimators(target, settings)
+        estimators = _estimators(target, settings, self.workload.histogram_mb)
         return Forest(target, tuple(map_concurrently(self.spark, grow, estimators)))
 
 
 def _estimators(
-    target: Target, settings: ForestSettings
+    target: Target, settings: ForestSettings, histogram_mb: int
 ) -> list[RandomForestClassifier | RandomForestRegressor]:
     """One estimator per grove, each with its own seed drawn from ``SEED``.
 
@@ -186,6 +177,7 @@ def _estimators(
             "numTrees": min(GROVE_TREES, settings.trees - first_tree),
             "maxDepth": settings.max_depth,
             "minInstancesPerNode": settings.min_leaf,
+            "maxMemoryInMB": histogram_mb,
             "cacheNodeIds": True,
             "checkpointInterval": 20,
             "seed": seeds.getrandbits(31) if first_tree else SEED,

@@ -49,6 +49,11 @@ class Grid:
     margin: float = 0.0
     include_end: bool = True
 
+    @property
+    def intervals(self) -> int:
+        """The number of steps across the widened range."""
+        return self.points - 1 if self.include_end else self.points
+
 
 def kernel_density(
     rows: DataFrame, value: str, grid: Grid, by: Sequence[str] = (), terms: int = EXACT_TERMS
@@ -70,7 +75,7 @@ def kernel_density(
         *by,
         "entries",
         "i",
-        (F.col("start") + F.col("i") * F.col("step")).alias("x"),
+        (F.col("start") + F.col("i") * F.col("span") / grid.intervals).alias("x"),
         F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"),
     )
 
@@ -89,16 +94,15 @@ def density_peaks(densities: DataFrame, by: Sequence[str]) -> DataFrame:
 def _curves(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     """Per group: the number of values, the bandwidth and the placement of the grid."""
     low, length = F.min("value"), F.max("value") - F.min("value")
-    intervals = grid.points - 1 if grid.include_end else grid.points
     return (
         values.groupBy(*by)
         .agg(
             F.count("value").alias("entries"),
             (F.stddev_samp("value") * F.pow(F.count("value"), -1 / 5)).alias("bandwidth"),
             (low - length * grid.margin).alias("start"),
-            (length * (1 + 2 * grid.margin) / intervals).alias("step"),
+            (length * (1 + 2 * grid.margin)).alias("span"),
         )
-        .where((F.col("step") > 0) & (F.col("bandwidth") > 0))
+        .where((F.col("span") > 0) & (F.col("bandwidth") > 0))
     )
 
 
@@ -117,7 +121,7 @@ def _box_sums(values: DataFrame, by: Sequence[str], terms: int) -> DataFrame:
 
 def _kernel_sums(boxes: DataFrame, by: Sequence[str], grid: Grid, terms: int) -> DataFrame:
     """Per grid point: the summed kernels of the boxes within reach."""
-    stride = F.col("step") / F.col("bandwidth")
+    stride = F.col("span") / grid.intervals / F.col("bandwidth")
     first = F.greatest(F.floor((F.col("centre") - KERNEL_REACH) / stride), F.lit(0))
     last = F.least(F.ceil((F.col("centre") + KERNEL_REACH) / stride), F.lit(grid.points - 1))
     z = F.col("z")

@@ -10,6 +10,7 @@ The probes only decide where to cut. Every row is kept, and results do not depen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -103,7 +104,9 @@ def _large_groups(
     rate = min(1.0, SLICES_PER_TASK * PROBES_PER_SLICE / min_rows)
     probe = _probe(rows, order, rate).select(_group_hash(keys).alias("group"))
     sizes = dict(probe.rollup("group").count().orderBy(F.desc("count")).take(tasks + 1))
-    task_rows = max(min_rows, sizes.pop(None, 0) / rate / tasks)
+    total = sizes.pop(None, 0) / rate
+    # The last term keeps a small table from being shredded over all tasks of a large cluster.
+    task_rows = max(min_rows, total / tasks, 16 * math.sqrt(total))
     return [group for group, size in sizes.items() if size / rate > task_rows], task_rows
 
 

@@ -1,8 +1,8 @@
 """All-time rankings of drivers, teams, nationalities and race outcomes.
 
 Results are summed per id before any name is joined, so only one row per driver or team is
-shuffled however the entries are spread. Rows that lack one of a ranking's names are left out,
-and ties go to the lower key.
+shuffled however the entries are spread. Ties go to the lower key. Rows that lack one of a
+ranking's names are left out; many early drivers have no code, and ``keep_unnamed`` ranks them too.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from pitboard.sources.archive import Archive
 ID_COLUMNS = {"drivers": "driverId", "constructors": "constructorId"}
 
 
-def top_drivers_by_points(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_drivers_by_points(
+    spark: SparkSession, data_dir: str, k: int = 20, keep_unnamed: bool = False
+) -> DataFrame:
     """The drivers with the most career points, sprints not counted."""
     archive = Archive(spark, data_dir).require("results", "drivers")
-    names = ("driverRef", "surname", "code")
-    careers = _named(_points(archive, "driverId"), archive, "drivers", *names)
-    return top_k(careers.select("driverId", *names, "points"), k, "points", "driverId")
+    drivers = archive.table("drivers", "driverId", "driverRef", "surname", "code")
+    return _top_careers(_points(archive, "driverId"), drivers, k, keep_unnamed)
 
 
 def top_constructors_by_points(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -48,14 +49,23 @@ def top_constructors_by_wins(spark: SparkSession, data_dir: str, k: int = 10) ->
     return _top_pooled(teams, k, "wins", "constructorRef")
 
 
-def top_drivers_by_fastest_laps(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_drivers_by_fastest_laps(
+    spark: SparkSession, data_dir: str, k: int = 20, keep_unnamed: bool = False
+) -> DataFrame:
     """The drivers who most often set the fastest lap of a race."""
-    return _top_drivers_by_firsts(Archive(spark, data_dir), k, "rank", "num_fastest_laps")
+    archive = Archive(spark, data_dir).require("results", "drivers")
+    drivers = archive.table("drivers", "driverId", "code", "driverRef")
+    counts = _firsts(archive, "driverId", "rank", "num_fastest_laps")
+    return _top_careers(counts, drivers, k, keep_unnamed)
 
 
-def top_drivers_by_poles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_drivers_by_poles(
+    spark: SparkSession, data_dir: str, k: int = 20, keep_unnamed: bool = False
+) -> DataFrame:
     """The drivers who most often started from the first grid slot."""
-    return _top_drivers_by_firsts(Archive(spark, data_dir), k, "grid", "num_poles")
+    archive = Archive(spark, data_dir).require("results", "drivers")
+    drivers = archive.table("drivers", "driverId", "code", "driverRef")
+    return _top_careers(_firsts(archive, "driverId", "grid", "num_poles"), drivers, k, keep_unnamed)
 
 
 def points_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +164,11 @@ def _top_pooled(totals: DataFrame, k: int, measure: str, handle: str) -> DataFra
     return top_k(totals.groupBy(handle).agg(F.sum(measure).alias(measure)), k, measure, handle)
 
 
-def _top_drivers_by_firsts(archive: Archive, k: int, column: str, name: str) -> DataFrame:
-    counts = _firsts(archive.require("results", "drivers"), "driverId", column, name)
-    careers = _named(counts, archive, "drivers", "code", "driverRef")
-    return top_k(careers.select("driverId", "code", "driverRef", name), k, name, "driverId")
+def _top_careers(totals: DataFrame, drivers: DataFrame, k: int, keep_unnamed: bool) -> DataFrame:
+    """Rank ``(driverId, measure)`` rows, with the columns of ``drivers`` before the measure."""
+    _, measure = totals.columns
+    careers = (drivers if keep_unnamed else drivers.dropna()).join(totals, "driverId")
+    return top_k(careers, k, measure, "driverId")
 
 
 def _position_points(archive: Archive, drivers: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,11 +26,12 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, matching))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name in a folder matches a glob, however many files there are."""
+    return len(_entries(spark, folder, pattern)) == len(_entries(spark, folder, "*"))
 
 
 def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
@@ -69,7 +73,14 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -108,4 +109,5 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(commit.path)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(files.child(self.path, f"v{version:08d}.{kind}"))
+        """Each attempt has a folder of its own, so it never meets the remains of a failed one."""
+        rows.write.parquet(files.child(self.path, f"v{version:08d}.{uuid.uuid4().hex}.{kind}"))

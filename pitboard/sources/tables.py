@@ -93,7 +93,6 @@ def summary_table(
 def _output_path(spark: SparkSession, folder: str, file_name: str) -> str:
     """Where a table goes. Only the output of an earlier Spark write may be replaced."""
     path = files.child(folder, file_name)
-    written_by_spark = files.list_names(spark, path, "{_SUCCESS,_temporary,part-00000-*}")
-    if not written_by_spark and files.list_names(spark, path):
+    if not files.holds_only(spark, path, "{part-*,_*,.*}"):
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced")
     return path

@@ -64,6 +64,8 @@ def test_a_top_scorer_without_a_code_is_not_ranked_and_ties_go_to_the_lower_id(s
     folder = write_archive(tmp_path, results=results, drivers=drivers)
     leaders = leaderboards.top_drivers_by_points(spark, folder, k=2)
     assert_rows(leaders.select("place", "driverId"), [(1, 2), (2, 3)])
+    everyone = leaderboards.top_drivers_by_points(spark, folder, k=2, keep_unnamed=True)
+    assert_rows(everyone.select("place", "code"), [(1, None), (2, "BBB")])
 
 
 def test_the_catalog_skips_a_missing_table_and_registers_the_rest(spark, tmp_path, caplog):

@@ -101,7 +101,7 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
         expected |= change
         assert_rows(table.read(), expected.items())
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert min(folders) == "v00000003.snapshot"
+    assert Path(min(folders)).match("v00000003.*.snapshot")
 
 
 def test_a_version_is_applied_once(spark, tmp_path):
@@ -116,7 +116,7 @@ def test_a_stop_during_an_upsert_leaves_the_earlier_table(spark, tmp_path):
     table.upsert(summary_table(spark, [(1, "safe")], SCHEMA))
     uncommitted = summary_table(spark, [(1, "torn")], SCHEMA).write
     uncommitted.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "v00000001.changes")
+        str(tmp_path / "v00000001.stopped.changes")
     )
     assert_rows(table.read(), [(1, "safe")])
     table.upsert(summary_table(spark, [(2, "retried")], SCHEMA))
