@@ -14,21 +14,18 @@ from dataclasses import dataclass
 from threading import BoundedSemaphore
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboard.features.modeling import FEATURES
 from pitboard.functions.statistics import accuracy, mean_absolute_error
+from pitboard.models.groves import Grove, GroveClassifier, GroveRegressor
 from pitboard.models.workload import Workload
 from pitboard.session import map_concurrently
 from pitboard.sources.scratch import checkpoint
 
-Grove = RandomForestClassificationModel | RandomForestRegressionModel
-
 SEED = 42
 GROVE_TREES = 25
 VECTOR = "_features"
@@ -152,7 +149,7 @@ class Trainer:
         label = F.col(target.label).cast("double").alias("label", metadata=metadata)
         examples = rows.select(label, VECTOR)
 
-        def grow(estimator: RandomForestClassifier | RandomForestRegressor) -> Grove:
+        def grow(estimator: GroveClassifier | GroveRegressor) -> Grove:
             with self._running:
                 return estimator.fit(examples)
 
@@ -162,7 +159,7 @@ class Trainer:
 
 def _estimators(
     target: Target, settings: ForestSettings, histogram_mb: int
-) -> list[RandomForestClassifier | RandomForestRegressor]:
+) -> list[GroveClassifier | GroveRegressor]:
     """One estimator per grove, each with its own seed drawn from ``SEED``.
 
     A classifier considers the square root of the number of features at each split, a regressor
@@ -184,10 +181,10 @@ def _estimators(
         }
         if target.is_class:
             subset = str(math.isqrt(len(FEATURES)))
-            estimator = RandomForestClassifier(featureSubsetStrategy=subset, **shared)
+            estimator = GroveClassifier(featureSubsetStrategy=subset, **shared)
             estimator.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
         else:
-            estimator = RandomForestRegressor(featureSubsetStrategy="all", **shared)
+            estimator = GroveRegressor(featureSubsetStrategy="all", **shared)
             estimator.setPredictionCol(column)
         estimators.append(estimator)
     return estimators

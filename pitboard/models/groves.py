@@ -1,0 +1,43 @@
+"""MLlib's forest estimators, with models that are cheap to hand over to Python.
+
+PySpark looks for a new model's parameters by reading every attribute that is not a plain
+property. That includes the cached ``trees``, so each fit wraps all its trees through thousands of
+calls into the JVM, which adds up to a third of a grid search on small data. Here ``trees`` is a
+plain property; nothing else differs, and the models are saved in the standard format.
+"""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+
+Grove = RandomForestClassificationModel | RandomForestRegressionModel
+
+
+class _TreesOnDemand:
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ClassifierGrove(_TreesOnDemand, RandomForestClassificationModel):
+    pass
+
+
+class _RegressorGrove(_TreesOnDemand, RandomForestRegressionModel):
+    pass
+
+
+class GroveClassifier(RandomForestClassifier):
+    """Fits one grove of classification trees."""
+
+    def _create_model(self, java_model: JavaObject) -> RandomForestClassificationModel:
+        return _ClassifierGrove(java_model)
+
+
+class GroveRegressor(RandomForestRegressor):
+    """Fits one grove of regression trees."""
+
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return _RegressorGrove(java_model)
