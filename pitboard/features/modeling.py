@@ -87,16 +87,22 @@ def split_team_form(archive: Archive, seasons: Seasons, *splits: str) -> DataFra
     return momentum.with_team_form(team_races.withColumn("split", seasons.split()), ["split"])
 
 
-def attach_team_form(entries: DataFrame, team_races: DataFrame) -> DataFrame:
-    """Copy each team's form in a race onto its entries."""
-    form = team_races.select(*TEAM_STANDING_KEYS, "team_form")
+def attach_team_form(entries: DataFrame, team_races: DataFrame, *more: str) -> DataFrame:
+    """Copy each team's form in a race, and any ``more`` of its columns, onto its entries."""
+    form = team_races.select(*TEAM_STANDING_KEYS, "team_form", *more)
     return attach_summary(entries, form, TEAM_STANDING_KEYS)
 
 
 def modeling_table(archive: Archive, seasons: Seasons) -> DataFrame:
-    """Both splits with all ``MODELING_COLUMNS``. Texts join last, to keep the shuffles narrow."""
+    """Both splits with all ``MODELING_COLUMNS``.
+
+    A team's form and standing meet the entries in one join, because two joins in a row on the
+    same keys could not be split for a hot key. Texts join last, to keep the shuffles narrow.
+    """
     entries = split_entries(archive, seasons, *SPLITS)
-    rows = with_team_standing(_with_momentum(entries, archive, seasons, *SPLITS), archive)
+    rows, team_races = _driver_and_team_momentum(entries, archive, seasons, *SPLITS)
+    team_races = with_team_standing(team_races, archive)
+    rows = attach_team_form(rows, team_races, "points_cs", "position_cs")
     team = ["constructorId", "split"]
     rows = look_back(rows, team, ENTRY_ORDER, momentum.TEAM_STANDING, outline=entries)
     rows = with_circuit(with_names(with_labels(rows, archive), archive), archive)
@@ -115,7 +121,8 @@ def model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
     """Names, ``FEATURES`` and labels of the given splits, from the five tables they need."""
     archive.require(*MODEL_INPUT_TABLES)
     entries = split_entries(archive, seasons, *splits)
-    rows = with_names(_with_momentum(entries, archive, seasons, *splits), archive).select(
+    rows, team_races = _driver_and_team_momentum(entries, archive, seasons, *splits)
+    rows = with_names(attach_team_form(rows, team_races), archive).select(
         *("split", *ENTRY_ORDER, "race_name", "driverRef", "constructor_name", "grid"),
         *("driver_form", "team_form", "driver_points_pre_race", "driver_pos_pre_race"),
     )
@@ -135,14 +142,13 @@ def leak_free_inputs(archive: Archive) -> DataFrame:
     return with_past_history(with_names(rows, archive)).select(*ENTRY_ORDER, *FEATURES)
 
 
-def _with_momentum(
+def _driver_and_team_momentum(
     entries: DataFrame, archive: Archive, seasons: Seasons, *splits: str
-) -> DataFrame:
-    """Add the driver's standing and form and the team's form to the entries of ``splits``."""
+) -> list[DataFrame]:
+    """The entries of ``splits`` with their driver's standing and form, and ``split_team_form``."""
     standings = with_driver_standing(entries, archive)
-    rows, team_form = run_concurrently(
+    return run_concurrently(
         archive.spark,
         lambda: look_back(standings, ["driverId", "split"], ENTRY_ORDER, DRIVER_FEATURES),
         lambda: split_team_form(archive, seasons, *splits),
     )
-    return attach_team_form(rows, team_form)
