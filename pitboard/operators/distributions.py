@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitboard.functions.statistics import finite_or_null, is_finite
 from pitboard.operators.joins import attach_summary
 from pitboard.operators.ranking import running_totals
+from pitboard.session import shuffle_partitions
 from pitboard.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -77,6 +78,11 @@ def quartiles_of_few_values(frequencies: DataFrame) -> DataFrame:
     return frequencies.withColumns(ranks).groupBy("column_name", "n").agg(*_quartiles())
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Build one sketch per shuffle task, not per input split, since one task merges them all."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def estimate_quartiles(rows: DataFrame) -> DataFrame:
     """Exact counts and sketched quartiles of the finite values of all columns, in one scan."""
     finite = {name: finite_or_null(F.col(name).cast("double")) for name in rows.columns}
@@ -84,7 +90,7 @@ def estimate_quartiles(rows: DataFrame) -> DataFrame:
     for name in rows.columns:
         sketch = F.percentile_approx(name, list(QUARTILES.values()), QUANTILE_ACCURACY)
         figures[name] = {"n": F.count(name)} | {q: sketch[i] for i, q in enumerate(QUARTILES)}
-    return rows.withColumns(finite).select(as_rows("column_name", figures))
+    return for_sketching(rows).withColumns(finite).select(as_rows("column_name", figures))
 
 
 def equal_width_histogram(frequencies: DataFrame, bins: int) -> DataFrame:

@@ -124,7 +124,7 @@ def look_back(
         return _add_features(rows, features, Window.partitionBy(*keys).orderBy(*order))
     sliced = slices.spread(slices.assign_with_context(rows))
     featured = _add_features(sliced, features, slices.window())
-    return featured.where(~F.col(BORROWED)).drop(SLICE, BORROWED)
+    return featured.where(F.col(BORROWED) == 0).drop(SLICE, BORROWED)
 
 
 def _add_features(

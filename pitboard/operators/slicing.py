@@ -22,6 +22,7 @@ from pitboard.session import shuffle_partitions
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
+PASSED = "_marks_passed"
 
 # Several slices per task even out the collisions of hash partitioning.
 SLICES_PER_TASK = 4
@@ -60,18 +61,19 @@ class Slices:
         return cls(tuple(keys), tuple(order), tuple(marks))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, which rises along the order."""
-        return self._count_marks_passed(rows).withColumn(SLICE, F.shiftright(SLICE, 1))
+        """Add each row's slice number, which rises along the order.
+
+        It comes out of a generator so that the optimizer cannot inline the search into later
+        filters and joins, where the expression would double in size with every step.
+        """
+        own = F.explode(F.array(F.shiftright(PASSED, 1)))
+        return self._count_marks_passed(rows).select(*rows.columns, own.alias(SLICE))
 
     def assign_with_context(self, rows: DataFrame) -> DataFrame:
-        """Like ``assign``, plus flagged copies of the rows that the next slice borrows."""
-        is_lent = F.col(SLICE).bitwiseAND(1) == 1
-        copies = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
-        return (
-            self._count_marks_passed(rows)
-            .withColumn(BORROWED, F.explode(copies))
-            .withColumn(SLICE, F.shiftright(SLICE, 1) + F.col(BORROWED).cast("int"))
-        )
+        """Like ``assign``, plus the copies that the next slice borrows, with ``BORROWED`` 1."""
+        own, is_lent = F.shiftright(PASSED, 1), F.col(PASSED).bitwiseAND(1) == 1
+        slices = F.posexplode(F.when(is_lent, F.array(own, own + 1)).otherwise(F.array(own)))
+        return self._count_marks_passed(rows).select(*rows.columns, slices.alias(BORROWED, SLICE))
 
     def spread(self, assigned: DataFrame) -> DataFrame:
         """Move each slice to one task. Without keys, the partitions follow the order."""
@@ -87,12 +89,12 @@ class Slices:
         """Binary search for the number of marks at or before each row, one bit per step."""
         columns = [*self.keys, *self.order]
         marks_type = ArrayType(rows.select(*columns).schema)
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumn(PASSED, F.lit(0))
         for bit in reversed(range(len(self.marks).bit_length())):
             pivots = self.marks[2**bit - 1 :: 2 ** (bit + 1)]
-            pivot = F.get(F.from_json(F.lit(f"[{','.join(pivots)}]"), marks_type), F.col(SLICE))
-            passed = F.when(pivot <= F.struct(*columns), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+            pivot = F.get(F.from_json(F.lit(f"[{','.join(pivots)}]"), marks_type), F.col(PASSED))
+            is_passed = F.when(pivot <= F.struct(*columns), 1).otherwise(0)
+            rows = rows.withColumn(PASSED, F.col(PASSED) * 2 + is_passed)
         return rows
 
 
@@ -103,7 +105,8 @@ def _large_groups(
     tasks = shuffle_partitions(rows.sparkSession)
     rate = min(1.0, SLICES_PER_TASK * PROBES_PER_SLICE / min_rows)
     probe = _probe(rows, order, rate).select(_group_hash(keys).alias("group"))
-    sizes = dict(probe.rollup("group").count().orderBy(F.desc("count")).take(tasks + 1))
+    candidates = probe.rollup("group").count().where(F.col("count") > min_rows * rate)
+    sizes = dict(candidates.orderBy(F.desc("count")).take(tasks + 1))
     total = sizes.pop(None, 0) / rate
     # The last term keeps a small table from being shredded over all tasks of a large cluster.
     task_rows = max(min_rows, total / tasks, 16 * math.sqrt(total))

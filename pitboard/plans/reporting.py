@@ -62,7 +62,7 @@ def exploratory_report(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
     """Store every table of the exploratory analysis, and return the row count of each."""
-    Archive(spark, data_dir).require(*REPORT_TABLES)
+    data_dir = Archive(spark, data_dir).columnar(*REPORT_TABLES).folder
     speeds = materialize(pace.season_speeds(spark, data_dir), "speeds")
     reports = {name: partial(report, speeds) for name, report in SPEED_REPORTS.items()}
     reports |= {report.__name__: partial(report, spark, data_dir) for report in EXPLORATORY_REPORTS}
@@ -80,7 +80,7 @@ def diagnostic_dashboard_extracts(
     They cover rule changes, reliability, grid advantage and overtaking. ``entry_detail`` holds
     the labelled entries behind them, for drilling down.
     """
-    Archive(spark, data_dir).require(*FEATURE_TABLES)
+    data_dir = Archive(spark, data_dir).columnar(*FEATURE_TABLES).folder
 
     def entry_detail() -> DataFrame:
         entries = race_entries(spark, data_dir).where(F.col("year").between(*years))

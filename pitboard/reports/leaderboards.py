@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitboard.features.entries import with_status
 from pitboard.functions.outcomes import POINTS_PLACES
+from pitboard.operators.distributions import for_sketching
 from pitboard.operators.ranking import top_k
 from pitboard.sources.archive import Archive
 
@@ -133,7 +134,7 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str, sketch_bits: int
     )
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("driverId", sketch_bits))
     outcomes = (
-        with_status(results, archive)
+        for_sketching(with_status(results, archive))
         .where(F.col("status").isNotNull())
         .groupBy(F.lit("status").alias("dimension"), F.col("status").alias("value"))
         .agg(F.count("*").alias("entries"), estimate.alias("approx_drivers"))

@@ -8,9 +8,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitboard.session import map_concurrently
 from pitboard.sources import files
 from pitboard.sources.schemas import TABLES
-from pitboard.sources.tables import csv_header, read_csv, require_columns, text_schema
+from pitboard.sources.scratch import scratch_folder
+from pitboard.sources.tables import (
+    csv_header,
+    read_csv,
+    require_columns,
+    text_schema,
+    write_parquet,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -73,6 +81,20 @@ class Archive:
         raw = self.raw(name, *dict.fromkeys([*columns, *renamed.values()]))
         return TABLES[name].cleaned(raw, *columns, **renamed)
 
+    def columnar(self, *names: str) -> Archive:
+        """The named tables as Parquet, for jobs that would otherwise parse CSV again and again."""
+        self.require(*names)
+        if not any(self._is_csv(name) for name in names):
+            return self
+        folder = scratch_folder(self.spark, "archive")
+
+        def convert(name: str) -> None:
+            declared = [c for c in self.stored(name).columns if c in TABLES[name].columns]
+            write_parquet(self.raw(name, *declared), folder, name)
+
+        map_concurrently(self.spark, convert, names)
+        return Archive(self.spark, folder)
+
     def load(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The stored tables by name; a missing one is skipped with a warning."""
         loaded = {}
