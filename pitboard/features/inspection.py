@@ -17,7 +17,8 @@ def feature_correlations(
 ) -> DataFrame:
     """How the features correlate with each other and with the finish in the training seasons."""
     train = model_inputs(Archive(spark, data_dir), seasons, TRAIN)
-    return correlations(train, (*FEATURES, "positionOrder"))
+    numbers = materialize(train.select(*FEATURES, "positionOrder"), "training")
+    return correlations(numbers, numbers.columns)
 
 
 def split_feature_summary(

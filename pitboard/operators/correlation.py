@@ -1,4 +1,4 @@
-"""Pairwise correlations of many columns from a single pass."""
+"""Pairwise correlations of many columns."""
 
 from __future__ import annotations
 
@@ -14,30 +14,25 @@ from pitboard.sources.tables import summary_table
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for each pair of never-null columns, as ``(feature_a, feature_b, n, r)``.
 
-    Spark sums the columns and their products once, which stays in generated code where one
-    ``corr`` aggregate per pair would not. The columns should be of moderate size compared with
-    their spread. ``r`` is null if either column is constant, as judged by its values, because
-    rounding can leave a constant column with a tiny variance.
+    ``rows`` is read twice: for the means, and for the products of the distances from them. Plain
+    sums stay in generated code where one ``corr`` aggregate per pair would not. ``r`` is null if
+    either column is constant, as judged by its values, because rounding can leave a constant
+    column with a tiny variance.
     """
     names = sorted(columns)
-    value = {name: f"double(`{name}`)" for name in names}
-    figures = {(f, name): f"{f}({value[name]})" for name in names for f in ("sum", "min", "max")}
-    for a, b in combinations_with_replacement(names, 2):
-        figures["products", a, b] = f"sum({value[a]} * {value[b]})"
-    n, *results = rows.selectExpr("count(*)", *figures.values()).first()
-    totals = dict(zip(figures, results, strict=True))
+    figures = (f"struct(avg(`{name}`), min(`{name}`) < max(`{name}`))" for name in names)
+    n, *summaries = rows.selectExpr("count(*)", *figures).first()
+    means = {name: mean for name, (mean, varies) in zip(names, summaries, strict=True) if varies}
 
-    def covariation(a: str, b: str) -> float:
-        return totals["products", a, b] - totals["sum", a] * totals["sum", b] / n
-
-    def varies(name: str) -> bool:
-        return totals["min", name] != totals["max", name] and covariation(name, name) > 0
+    centred = rows.select(*((rows[name] - mean).alias(name) for name, mean in means.items()))
+    sums = {(a, b): f"sum(`{a}` * `{b}`)" for a, b in combinations_with_replacement(means, 2)}
+    totals = centred.selectExpr(*sums.values()).first() if sums else ()
+    products = dict(zip(sums, totals, strict=True))
 
     def pearson(a: str, b: str) -> float | None:
-        if not (varies(a) and varies(b)):
+        if (a, b) not in products:
             return None
-        r = covariation(a, b) / math.sqrt(covariation(a, a) * covariation(b, b))
-        return max(-1.0, min(1.0, r))
+        return max(-1.0, min(1.0, products[a, b] / math.sqrt(products[a, a] * products[b, b])))
 
     pairs = [(a, b, n, pearson(a, b)) for a, b in combinations(names, 2)]
     schema = "feature_a string, feature_b string, n bigint, r double"
