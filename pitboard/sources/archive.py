@@ -59,6 +59,8 @@ class Archive:
         """A table with whatever columns its files have. CSV fields stay text."""
         if name not in self._stored:
             path = self.path(name)
+            if files.exists(self.spark, files.child(path, "_temporary")):
+                raise MissingTablesError(f"{path} is only partly written")
             self._stored[name] = (
                 read_csv(self.spark, path, text_schema(csv_header(self.spark, path)))
                 if self._is_csv(name)

@@ -58,6 +58,13 @@ def test_all_missing_tables_are_named_at_once(spark, tmp_path):
         Archive(spark, tmp_path).require("results", "races", "drivers")
 
 
+def test_a_table_that_is_still_being_written_is_not_read(spark, tmp_path):
+    write_csv(spark.range(3), tmp_path, "results")
+    (tmp_path / "results.csv" / "_temporary").mkdir()
+    with pytest.raises(MissingTablesError, match="partly written"):
+        Archive(spark, tmp_path).stored("results")
+
+
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     own_files = [tmp_path / "file.csv", tmp_path / "folder.csv" / "notes.txt"]
     own_files[1].parent.mkdir()
