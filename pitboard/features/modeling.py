@@ -23,7 +23,7 @@ from pitboard.features.history import with_history, with_past_history
 from pitboard.functions.outcomes import finish_labels
 from pitboard.operators.joins import attach_summary
 from pitboard.operators.sequences import look_back
-from pitboard.seasons import ENTRY_ORDER, SPLITS, TEST, TRAIN, Seasons
+from pitboard.seasons import ENTRY_ORDER, SPLITS, TRAIN, Seasons
 from pitboard.session import run_concurrently
 from pitboard.sources.archive import Archive
 from pitboard.sources.scratch import materialize
@@ -126,10 +126,11 @@ def model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
         *("split", *ENTRY_ORDER, "race_name", "driverRef", "constructor_name", "grid"),
         *("driver_form", "team_form", "driver_points_pre_race", "driver_pos_pre_race"),
     )
-    if splits == (TEST,):
-        rows = with_history(rows, with_names(split_entries(archive, seasons, TRAIN), archive))
-    else:
+    if TRAIN in splits:
         rows = with_training_history(materialize(rows, "entries"))
+    else:
+        # The averages need only the names and finishes of the training seasons, not their form.
+        rows = with_history(rows, with_names(split_entries(archive, seasons, TRAIN), archive))
     return rows.withColumns(finish_labels())
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Mapping
 from dataclasses import dataclass
 from threading import BoundedSemaphore
 
@@ -51,7 +52,7 @@ class Target:
         return F.col(self.output) > 0.5
 
     def quality(self, forecast: Column | None = None) -> Column:
-        """The aggregate a model is judged by: accuracy for a class, else mean absolute error."""
+        """The aggregate that rates a model: accuracy for a class, else mean absolute error."""
         forecast = F.col(self.output) if forecast is None else forecast
         if self.is_class:
             return accuracy(F.col(self.label) == 1, forecast > 0.5)
@@ -95,24 +96,29 @@ class Forest:
     target: Target
     groves: tuple[Grove, ...]
 
-    def first_trees(self, trees: int) -> Forest:
-        """The forest that the same settings would have given with only ``trees`` trees."""
-        kept = self.groves[: math.ceil(trees / GROVE_TREES)]
-        if sum(grove.getNumTrees for grove in kept) != trees:
-            raise ValueError(f"{trees} trees are not a whole number of this forest's groves")
-        return Forest(self.target, kept)
-
-    def score(self, rows: DataFrame, output: str | None = None) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add the forecast to assembled rows: a probability for a class, else the mean."""
         trees = sum(grove.getNumTrees for grove in self.groves)
-        scored, votes = rows, F.lit(0.0)
+        return self.score_first(rows, {trees: self.target.output})
+
+    def score_first(self, rows: DataFrame, outputs: Mapping[int, str]) -> DataFrame:
+        """Add, for each number of trees in ``outputs``, the forecast of that many first trees.
+
+        Those trees are the forest that the same settings would have given at that size.
+        """
+        scored, votes, trees, forecasts = rows, F.lit(0.0), 0, []
         for grove in self.groves:
             scored = grove.transform(scored)
             if self.target.is_class:
                 votes += vector_to_array(F.col(grove.getRawPredictionCol()))[1]
             else:
                 votes += F.col(grove.getPredictionCol()) * grove.getNumTrees
-        return scored.select(*rows.columns, (votes / trees).alias(output or self.target.output))
+            trees += grove.getNumTrees
+            if trees in outputs:
+                forecasts.append((votes / trees).alias(outputs[trees]))
+        if len(forecasts) < len(outputs):
+            raise ValueError(f"not all of {list(outputs)} trees are whole groves of this forest")
+        return scored.select(*rows.columns, *forecasts)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's impurity reduction, averaged over the trees."""

@@ -16,7 +16,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``rows`` is read twice: for the means, and for the products of the distances from them. Plain
     sums stay in generated code where one ``corr`` aggregate per pair would not. ``r`` is null if
-    either column is constant, as judged by its values, because rounding can leave a constant
+    either column is constant, as told by its values, because rounding can leave a constant
     column with a tiny variance.
     """
     names = sorted(columns)

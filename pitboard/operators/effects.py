@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pitboard.sources.scratch import materialize
 from pitboard.sources.tables import summary_table
 
+# Checked before the vector of condition effects is held locally and broadcast.
 MAX_CONDITIONS = 1_000_000
 
 

@@ -76,7 +76,10 @@ def points_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_driver_points_breakdown(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The top scorers' points from positions one to ten, numbered in chart order."""
+    """The top scorers' points from positions one to ten, numbered in chart order.
+
+    Only the ``k`` leaders are broadcast, and only their rows pass through the numbering.
+    """
     archive = Archive(spark, data_dir).require("results", "drivers")
     leaders = (
         top_drivers_by_points(spark, data_dir, k)

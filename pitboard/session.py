@@ -16,7 +16,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skew is judged by compressed size, and the rows of a hot key compress very well.
+    # Skew is measured by compressed size, and the rows of a hot key compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -34,7 +34,7 @@ def test_from_an_archive_to_an_answer(run, sample_dir, tmp_path):
     assert f"| P{first.expected_pos} " in answer
 
 
-def test_checks_exports_and_stored_tables(spark, run, sample_dir, tmp_path):
+def test_audits_exports_and_stored_tables(spark, run, sample_dir, tmp_path):
     assert "join_key_audit" in run("audit", sample_dir, tmp_path)
     run("export", sample_dir, tmp_path)
     assert pq.read_table(tmp_path / "chronological.parquet").num_rows > 0

@@ -63,7 +63,8 @@ def test_a_forest_finds_a_planted_signal(planted):
 def test_the_first_groves_are_the_smaller_forest_however_the_rows_were_stored(planted):
     large = Trainer(planted).fit(PODIUM, ForestSettings(50, max_depth=3))
     small = Trainer(planted.repartition(7)).fit(PODIUM, ForestSettings(25, max_depth=3))
-    assert forecasts(large.first_trees(25), planted) == forecasts(small, planted)
+    first_grove = large.score_first(assemble(planted), {25: "first"}).orderBy("resultId")
+    assert [row["first"] for row in first_grove.collect()] == forecasts(small, planted)
     assert forecasts(large, planted) != forecasts(small, planted)
 
 
