@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,11 +48,15 @@ def map_concurrently(
     """Run independent Spark actions side by side and return their results in order.
 
     One job's short or narrow stages then fill the cores that another leaves idle. The jobs
-    inherit the caller's job group, and a failure cancels those that have not started.
+    inherit the caller's job group and scratch scope, and a failure cancels those that have not
+    started.
     """
     pool = ThreadPoolExecutor(max_workers=width)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

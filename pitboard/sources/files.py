@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with the scheme of the file system on which Spark would look."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same path."""
     return _locate(spark, first)[1].equals(_locate(spark, second)[1])
@@ -44,10 +49,15 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file such as a manifest."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
@@ -73,6 +83,13 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_transient_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early, provided that ``make_transient_folder`` made it in this run."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):

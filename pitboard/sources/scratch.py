@@ -3,48 +3,84 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.sources import files
 
+_JOB_FOLDERS: ContextVar[list[str] | None] = ContextVar("job_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach and that ends with the application."""
+    """A new, empty folder that every executor can reach.
+
+    It ends with the enclosing ``scratch_scope``, or else with the application.
+    """
+    folder = application_folder(spark, label)
+    if (made := _JOB_FOLDERS.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that every executor can reach until the application ends."""
     folder = files.child(_shared_root(spark), f"pitboard-{label}-{uuid.uuid4().hex}")
     files.make_transient_folder(spark, folder)
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block as soon as it ends."""
+    made: list[str] = []
+    token = _JOB_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _JOB_FOLDERS.reset(token)
+        for folder in made:
+            files.remove_transient_folder(spark, folder)
+
+
+def materialize(rows: DataFrame, label: str, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once for several readers.
 
     Unlike a cache, the written table survives the loss of executors, and it tells the planner
     its true size, so that it is broadcast only when it really is small.
     """
-    spark = rows.sparkSession
+    return _write(rows, scratch_folder(rows.sparkSession, label), parquet_options)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Keep the table that ``job`` returns and remove the scratch tables it needed on the way."""
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _write(job(), folder, {})
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep their partitions and row order exactly as they are."""
     context = rows.sparkSession.sparkContext
-    root = _shared_root(rows.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(application_folder(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
 
 
+def _write(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. A one-machine session that names none uses its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitboard-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
