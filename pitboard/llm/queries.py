@@ -8,15 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboard.llm.backoff_lm import score_documents
 from pitboard.llm.byte_bpe import ByteBpe
 from pitboard.llm.corpus import in_fold, read_documents, read_quality_labels
 from pitboard.llm.exact_dedup import find_exact_copies
 from pitboard.llm.language_id import LanguageModel
+from pitboard.llm.license_scan import LicenseScanner
 from pitboard.llm.line_frequency import apply_quality_rules
+from pitboard.llm.near_dedup import find_near_copies
 from pitboard.llm.packing import cut_pieces, group_count, pack_pieces
 from pitboard.llm.piece_cache import TOKEN
 from pitboard.llm.quality_classifier import KEEP_SCORE, QualityModel
+from pitboard.llm.token_store import TokenStore
 from pitboard.llm.tokenization import DocumentTokenizer, vocabulary_path
+from pitboard.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 1024
 
@@ -35,6 +40,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near copies, by shingles of two words."""
+    return find_near_copies(read_documents(spark, folder), shingle_words=2).drop("row_key")
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses and best coverage, with the span and coverage of every match."""
+    matches = LicenseScanner().scan("text").alias("matches")
+    return (
+        read_documents(spark, folder)
+        .select("doc_id", matches)
+        .select(
+            "doc_id",
+            F.array_join(F.array_sort(F.array_distinct("matches.license")), ",").alias("licenses"),
+            F.zeroifnull(F.array_max("matches.coverage")).alias("coverage"),
+            "matches",
+        )
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good. A quarter is held out of training."""
     docs, held_out = read_documents(spark, folder), in_fold(2, 4)
@@ -70,6 +95,18 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
+def stored_tokens(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write a token store, and read every document back from its files by key."""
+    output = output or scratch_folder(spark, "tokens")
+    path = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
+    tokenizer = DocumentTokenizer(spark, path, end_id=2)
+    store = TokenStore.open(TokenStore.write(read_documents(spark, folder), tokenizer, output).uri)
+    found = store.lookup(store.keys(spark), F.col("occurrence"))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level ids and of the bytes decoded from them."""
     bpe = ByteBpe(spark, vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -80,3 +117,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         F.sha2("coded.ids", 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How expected each document's words are, under a trigram model of all the others."""
+    return score_documents(read_documents(spark, folder))
