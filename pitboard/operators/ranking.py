@@ -51,7 +51,18 @@ def running_totals(
     the partitions of the result follow the order.
     """
     slices = Slices.plan(rows, keys, order, min_rows=PROBES_PER_SLICE)
-    assigned = slices.assign(rows.withColumns(dict(amounts)))
+    assigned = slices.assign(rows)
+    return totals_across_slices(slices.spread(assigned), assigned, slices, amounts)
+
+
+def totals_across_slices(
+    spread: DataFrame, assigned: DataFrame, slices: Slices, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals`` of rows that are ``spread`` by slice already.
+
+    ``assigned`` holds the same rows, or just their slices and amounts, in any partitioning.
+    """
+    keys = slices.keys
     slice_key = F.struct(*keys, SLICE).alias("_slice_key")
 
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -59,15 +70,14 @@ def running_totals(
     # Only a group that continues across a cut has a total before it: one row per cut at most.
     carried = (
         assigned.groupBy(*keys, SLICE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(slice_key, totals_before.alias("_before"))
         .where(F.col("_before")[next(iter(amounts))].isNotNull())
     )
 
     so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        slices.spread(assigned)
-        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        spread.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         .select("*", slice_key)
         .join(F.broadcast(carried), "_slice_key", "left")
         .withColumns({name: F.col(name) + F.zeroifnull(F.col("_before")[name]) for name in amounts})

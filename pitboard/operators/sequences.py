@@ -9,16 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitboard.operators.slicing import BORROWED, SLICE, Slices
+from pitboard.operators.ranking import totals_across_slices
+from pitboard.operators.slicing import BORROWED, Slices
+from pitboard.sources.scratch import materialize
 
 # Sorting a group this small takes less time than cutting it up.
 MIN_ROWS_TO_SLICE = 20_000
 
-# A term this much lighter than the newest one lies far below the last bit of a double.
-NEGLIGIBLE_WEIGHT = 2.0**-64
+# Values scaled by this much are still far from overflowing a double.
+LARGEST_SCALE = 2.0**500
 
-# How many partial sums each window pass of a smoothed mean combines.
-FAN_IN = 5
+# How many rows of its group come before a row.
+EARLIER = "_earlier"
+STRETCH = "_stretch"
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,9 @@ class Decay:
             raise ValueError(f"alpha must lie strictly between 0 and 1, not {self.alpha}")
 
     @property
-    def horizon(self) -> int:
-        """How many of the newest values determine a weighted mean in double precision."""
-        return math.ceil(math.log(NEGLIGIBLE_WEIGHT, 1 - self.alpha))
+    def block_rows(self) -> int:
+        """How many values fit into one running sum that is scaled up by the inverse weights."""
+        return math.floor(-math.log(LARGEST_SCALE, 1 - self.alpha))
 
     def weight(self, age: Column | int) -> Column:
         """The weight of the value that lies ``age`` steps before the newest."""
@@ -44,6 +47,10 @@ class Decay:
         """The summed weights of the ``count`` newest values."""
         return (1 - self.weight(count)) / (1 - self.weight(1))
 
+    def chain(self, sums: Column, length: int) -> Column:
+        """The weighted sum of consecutive runs of ``length`` values, from their own sums."""
+        return F.aggregate(sums, F.lit(0.0), lambda older, run: older * self.weight(length) + run)
+
 
 @dataclass(frozen=True)
 class Previous:
@@ -52,54 +59,79 @@ class Previous:
     column: str
     default: int | float
 
-    @property
-    def reach(self) -> int:
-        """How many earlier rows the feature reads."""
-        return 1
-
-    def add_to(self, rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
-        """Add the feature as the column ``name``."""
-        previous = F.lag(self.column).over(window)
-        return rows.withColumn(name, F.coalesce(previous, F.lit(self.default)))
+    def over(self, window: WindowSpec) -> Column:
+        """The feature within ordered groups."""
+        return F.coalesce(F.lag(self.column).over(window), F.lit(self.default))
 
 
 @dataclass(frozen=True)
 class Smoothed:
     """The exponentially weighted mean of a never-null column over all earlier rows.
 
-    The first row of a group gets ``default``. The weighted sum is built as a prefix scan: each
-    pass combines ``FAN_IN`` neighbouring partial sums, so a few passes over one sort reach the
-    horizon. No history is gathered in an array, and no power of the decay can overflow.
+    The first row of a group gets ``default``. Within a *block* of rows the weighted sum is a plain
+    running sum of scaled values. Longer histories carry the sums of their earlier blocks forward,
+    and those too long for one task also carry those of earlier *stretches* of blocks. Blocks are
+    counted from a group's first row, so the result does not depend on the stretches.
     """
 
     column: str
     decay: Decay
     default: float
 
-    @property
-    def passes(self) -> int:
-        """How many window passes it takes to cover the decay's horizon."""
-        return max(1, math.ceil(math.log(self.decay.horizon - 0.5, FAN_IN)))
-
-    @property
-    def reach(self) -> int:
-        """How many earlier rows the feature reads."""
-        return FAN_IN**self.passes
-
-    def add_to(self, rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
-        """Add the feature as the column ``name``."""
-        partial = F.col(self.column).cast("double")
-        for step in range(self.passes):
-            skip_own_row = 1 if step == 0 else 0
-            terms = [
-                F.lag(partial, age + skip_own_row, 0.0).over(window) * self.decay.weight(age)
-                for age in range(0, FAN_IN ** (step + 1), FAN_IN**step)
-            ]
-            rows = rows.withColumn(name, sum(terms[1:], terms[0]))
-            partial = F.col(name)
-        earlier = F.least(F.row_number().over(window) - 1, F.lit(self.reach))
-        mean = F.try_divide(partial, self.decay.total_weight(earlier))
-        return rows.withColumn(name, F.coalesce(mean, F.lit(self.default)))
+    def within_one_block(self, window: WindowSpec) -> Column:
+        """The feature for ordered groups of ``decay.block_rows`` at most."""
+        return self._mean(self._running_sum(window, F.col(EARLIER)))
+
+    def add_to_groups(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Add the feature for groups that each fit one task, without moving any row."""
+        return self._with_sum(rows, name, keys).withColumn(name, self._mean(F.col(name)))
+
+    def add_by_stretches(
+        self, rows: DataFrame, name: str, keys: Sequence[str], stretch_rows: float
+    ) -> DataFrame:
+        """Add the feature for groups of any size. One sum per full stretch is broadcast."""
+        length = self.decay.block_rows * math.ceil(stretch_rows / self.decay.block_rows)
+        step = F.col(EARLIER) % length
+        stretches = materialize(rows, "numbered").withColumn(STRETCH, F.col(EARLIER) - step)
+        summed = self._with_sum(stretches.repartition(*keys, STRETCH), name, [*keys, STRETCH])
+
+        sums = F.collect_list(self._including_own(name)).over(_in_order(*keys))
+        carried = summed.where(step == length - 1).select(
+            F.struct(*keys, (F.col(EARLIER) + 1).alias(STRETCH)).alias("_next"),
+            self.decay.chain(sums, length).alias("_carried"),
+        )
+        total = F.col(name) + F.zeroifnull("_carried") * self.decay.weight(step)
+        return (
+            summed.join(F.broadcast(carried), F.struct(*keys, STRETCH) == F.col("_next"), "left")
+            .withColumn(name, self._mean(total))
+            .drop(STRETCH, "_next", "_carried")
+        )
+
+    def _with_sum(self, rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Add the weighted sum over the earlier rows with the same ``keys``."""
+        length = self.decay.block_rows
+        step = F.col(EARLIER) % length
+        ends_block = step == length - 1
+        sums = F.collect_list(F.when(ends_block, self._including_own(name)))
+        through_block = self.decay.chain(sums.over(_in_order(*keys, ends_block)), length)
+        carried = F.last("_through", ignorenulls=True).over(_before(_in_order(*keys)))
+        return (
+            rows.withColumn(name, self._running_sum(_in_order(*keys, F.col(EARLIER) - step), step))
+            .withColumn("_through", F.when(ends_block, through_block))
+            .withColumn(name, F.col(name) + F.coalesce(carried, F.lit(0)) * self.decay.weight(step))
+            .drop("_through")
+        )
+
+    def _running_sum(self, block: WindowSpec, step: Column) -> Column:
+        scaled = F.sum(F.col(self.column) * self.decay.weight(-step)).over(_before(block))
+        return F.coalesce(scaled, F.lit(0)) / self.decay.weight(1 - step)
+
+    def _including_own(self, name: str) -> Column:
+        return F.col(name) * self.decay.weight(1) + F.col(self.column)
+
+    def _mean(self, total: Column) -> Column:
+        earlier = F.col(EARLIER)
+        return F.when(earlier > 0, total / self.decay.total_weight(earlier)).otherwise(self.default)
 
 
 def look_back(
@@ -110,26 +142,49 @@ def look_back(
     min_rows: int = MIN_ROWS_TO_SLICE,
     outline: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``features`` per group of ``keys`` with one shuffle and one sort.
+    """Add ``features`` per group of ``keys``, from whole histories of any length.
 
-    ``order`` is ascending and must tell apart all rows of a group. A group that is too large for
-    one task is cut into slices, each of which borrows the rows it needs from the one before.
-    Finding the cuts reads ``keys`` and ``order``; ``outline`` is a cheaper table that has the same
-    rows in those columns.
+    ``order`` is ascending and must tell apart all rows of a group. Short histories take one shuffle
+    and one sort. If a group is too large for one task, it is cut into slices that each borrow a row
+    from the one before. Choosing the plan reads ``keys`` and ``order``; ``outline`` is a cheaper
+    table that has the same rows in those columns.
     """
-    reach = max(feature.reach for feature in features.values())
-    outline = rows if outline is None else outline
-    slices = Slices.plan(outline, keys, order, min_rows=min_rows, overlap=reach)
-    if not slices.marks:
-        return _add_features(rows, features, Window.partitionBy(*keys).orderBy(*order))
-    sliced = slices.spread(slices.assign_with_context(rows))
-    featured = _add_features(sliced, features, slices.window())
-    return featured.where(F.col(BORROWED) == 0).drop(SLICE, BORROWED)
-
-
-def _add_features(
-    rows: DataFrame, features: Mapping[str, Previous | Smoothed], window: WindowSpec
-) -> DataFrame:
-    for name, feature in features.items():
-        rows = feature.add_to(rows, name, window)
-    return rows
+    columns = list(dict.fromkeys([*rows.columns, *features]))
+    smoothed = {name: f for name, f in features.items() if isinstance(f, Smoothed)}
+    outline = (rows if outline is None else outline).select(*keys, *order)
+    longest = outline.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    slices = None
+    if longest > min_rows:
+        outline = materialize(outline, "outline")
+        slices = Slices.plan(outline, keys, order, min_rows=min_rows, overlap=1)
+
+    def previous_values(window: WindowSpec) -> dict[str, Column]:
+        return {name: f.over(window) for name, f in features.items() if name not in smoothed}
+
+    if slices and slices.marks:
+        rows = slices.spread(slices.assign_with_context(rows))
+        rows = rows.withColumns(previous_values(slices.window())).where(F.col(BORROWED) == 0)
+        if smoothed:
+            rows = totals_across_slices(rows, slices.assign(outline), slices, {EARLIER: F.lit(1)})
+            rows = rows.withColumn(EARLIER, F.col(EARLIER) - 1)
+        for name, feature in smoothed.items():
+            rows = feature.add_by_stretches(rows, name, keys, slices.slice_rows)
+        return rows.select(*columns)
+
+    window = Window.partitionBy(*keys).orderBy(*order)
+    rows = rows.withColumns(previous_values(window) | {EARLIER: F.row_number().over(window) - 1})
+    for name, feature in smoothed.items():
+        if longest <= feature.decay.block_rows:
+            rows = rows.withColumn(name, feature.within_one_block(window))
+        else:
+            rows = feature.add_to_groups(rows, name, keys)
+    return rows.select(*columns)
+
+
+def _in_order(*keys: Column | str) -> WindowSpec:
+    window = Window.partitionBy(*keys).orderBy(EARLIER)
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -34,12 +34,14 @@ class Slices:
     """Where the groups of a table are cut.
 
     ``marks`` holds two positions per cut, as JSON and in ascending order: the row from which the
-    next slice starts to borrow context, and the row at which that slice begins.
+    next slice starts to borrow context, and the row at which that slice begins. A slice has about
+    ``slice_rows``.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     marks: tuple[str, ...]
+    slice_rows: float
 
     @classmethod
     def plan(
@@ -58,7 +60,7 @@ class Slices:
         """
         large, task_rows = _large_groups(rows, keys, order, min_rows)
         marks = _marks(rows, keys, order, large, task_rows, overlap) if large else []
-        return cls(tuple(keys), tuple(order), tuple(marks))
+        return cls(tuple(keys), tuple(order), tuple(marks), task_rows / SLICES_PER_TASK)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises along the order.
