@@ -42,6 +42,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``128m``, in bytes."""
+    utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return utilities.byteStringAsBytes(spark.conf.get(key))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 6
 ) -> list[Result]:

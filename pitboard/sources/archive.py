@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.session import map_concurrently
 from pitboard.sources import files
 from pitboard.sources.schemas import TABLES
-from pitboard.sources.scratch import scratch_folder
+from pitboard.sources.scratch import materialize, scratch_folder
 from pitboard.sources.tables import (
     csv_header,
     read_csv,
     require_columns,
+    spread_large_files,
     text_schema,
     write_parquet,
 )
@@ -24,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv")
 
+# Set this to "true" if no value of a CSV export holds a line break. Tasks can then share a file.
+SINGLE_LINE_CSV = "spark.pitboard.csv.singleLine"
+
 
 class MissingTablesError(FileNotFoundError):
     """A folder lacks tables that a job needs."""
@@ -37,6 +42,11 @@ class Archive:
         self.folder = str(folder)
         self._stored: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Archive:
+        """The archive in a folder, or the given archive itself."""
+        return source if isinstance(source, Archive) else cls(spark, source)
+
     def __contains__(self, name: str) -> bool:
         return self._file_name(name) is not None
 
@@ -61,11 +71,8 @@ class Archive:
             path = self.path(name)
             if files.exists(self.spark, files.child(path, "_temporary")):
                 raise MissingTablesError(f"{path} is only partly written")
-            self._stored[name] = (
-                read_csv(self.spark, path, text_schema(csv_header(self.spark, path)))
-                if self._is_csv(name)
-                else self.spark.read.parquet(path)
-            )
+            read = self._read_export if self._is_csv(name) else self.spark.read.parquet
+            self._stored[name] = read(path)
         return self._stored[name]
 
     def raw(self, name: str, *columns: str) -> DataFrame:
@@ -83,6 +90,10 @@ class Archive:
         raw = self.raw(name, *dict.fromkeys([*columns, *renamed.values()]))
         return TABLES[name].cleaned(raw, *columns, **renamed)
 
+    def derived(self, build: Callable[[Archive], DataFrame]) -> DataFrame:
+        """A table that several reports start from. A ``SharedArchive`` computes it only once."""
+        return build(self)
+
     def columnar(self, *names: str) -> Archive:
         """The named tables as Parquet, for jobs that would otherwise parse CSV again and again."""
         self.require(*names)
@@ -107,6 +118,12 @@ class Archive:
                 logger.warning("table %s is missing from %s and was skipped", name, self.folder)
         return loaded
 
+    def _read_export(self, path: str) -> DataFrame:
+        schema = text_schema(csv_header(self.spark, path))
+        if self.spark.conf.get(SINGLE_LINE_CSV, "false") == "true":
+            return read_csv(self.spark, path, schema, multi_line=False)
+        return spread_large_files(read_csv(self.spark, path, schema), path)
+
     def _is_csv(self, name: str) -> bool:
         return self.path(name).endswith(".csv")
 
@@ -118,3 +135,38 @@ class Archive:
         stems = (name, *TABLES[name].aliases) if name in TABLES else (name,)
         candidates = (f"{stem}.{extension}" for stem in stems for extension in FORMATS)
         return next((candidate for candidate in candidates if candidate in self._listing), None)
+
+
+class SharedArchive(Archive):
+    """An archive for many reports at once, which may run on several threads.
+
+    The columns named in ``cleaned`` are read and typed once per table, and each derived table is
+    stored when it is first asked for.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **cleaned: Sequence[str]) -> None:
+        super().__init__(spark, folder)
+        plain = Archive(spark, folder)
+        self._cleaned = {
+            name: materialize(plain.table(name, *columns), name)
+            for name, columns in cleaned.items()
+        }
+        self._derived: dict[Callable, DataFrame] = {}
+        self._locks: dict[Callable, Lock] = {}
+
+    def table(self, name: str, /, *columns: str, **renamed: str) -> DataFrame:
+        """Like ``Archive.table``, from the typed copy where there is one."""
+        if (rows := self._cleaned.get(name)) is None:
+            return super().table(name, *columns, **renamed)
+        return rows.select(*columns, *(rows[old].alias(new) for new, old in renamed.items()))
+
+    def derived(self, build: Callable[[Archive], DataFrame]) -> DataFrame:
+        """The stored result of ``build``."""
+        with self._locks.setdefault(build, Lock()):
+            if build not in self._derived:
+                self._derived[build] = materialize(build(self), "shared")
+            return self._derived[build]
+
+
+# What a report reads: an archive or its folder.
+Source = Archive | str

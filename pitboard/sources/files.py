@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file's URI, its bytes, and when it was last modified."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def child(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -39,12 +49,37 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_entries(spark, folder, pattern)) == len(_entries(spark, folder, "*"))
 
 
-def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """File count, total size and modification time, by which changed input is recognised."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The file itself, or the files below a folder but for markers and checksums."""
+    file_system, location = _locate(spark, path)
+    listing = file_system.listFiles(location, True) if file_system.exists(location) else None
+    while listing is not None and listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString()
+        if not name.rpartition("/")[2].startswith(("_", ".")):
+            yield DataFile(name, status.getLen(), status.getModificationTime())
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A digest of each file's name, size and time, by which changed input is recognised."""
+    return hashlib.sha256(repr(sorted(data_files(spark, path))).encode()).hexdigest()
+
+
+def read_head(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says that it is compressed."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return summary.getFileCount(), summary.getLength(), modified
+    factory = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+    codec, stream = factory(file_system.getConf()).getCodec(location), file_system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -13,13 +13,20 @@ from pyspark.sql.types import StructType
 
 from pitboard.operators.ranking import latest_per_key
 from pitboard.sources import files
+from pitboard.sources.scratch import materialize
 from pitboard.sources.tables import is_finished, summary_table
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
+# Compaction rewrites a commit if it is this small, or at most twice as large as all newer ones.
+SMALL_COMMIT_BYTES = 1 << 18
+
 
 class _Commit(NamedTuple):
+    """A folder that holds the net effect of the versions from ``since`` through ``version``."""
+
+    since: int
     version: int
     path: str
 
@@ -27,10 +34,10 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """Rows by never-null key, kept as a snapshot plus the changes made since.
 
-    Each upsert adds one folder and touches no other, so its cost follows the size of the change,
-    and a stop half-way leaves the earlier table readable. After ``max_changes`` upserts the next
-    one writes a fresh snapshot; folders older than the newest snapshot are no longer read and
-    may be expired. A table has one writer at a time.
+    Each upsert adds one folder and touches no other, so a stop half-way leaves the earlier table
+    readable. Beyond ``max_changes`` folders, an upsert also absorbs the newest ones, as far back as
+    they are of comparable size. Small changes thus never rewrite a large snapshot. Absorbed folders
+    are no longer read and may be expired. A table has one writer at a time.
     """
 
     def __init__(
@@ -54,11 +61,17 @@ class KeyedTable:
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``stored``: the current row of each key, or null for a new key.
 
-        The table is narrowed to those keys first, so a small change never shuffles all of it.
+        ``rows`` are computed once. Their range of keys prunes the scans, and the planner knows
+        their size, so a small change is broadcast and only its matches are shuffled.
         """
-        matches = self.read().join(rows, self.keys, "left_semi")
-        stored = matches.select(*self.keys, F.struct("*").alias("stored"))
-        return rows.join(stored, self.keys, "left")
+        commits = self._commits()
+        if not commits:
+            return rows.withColumn("stored", F.lit(None).cast(self.schema))
+        rows, leading = materialize(rows, "changes"), F.col(self.keys[0])
+        in_range = leading.between(*rows.agg(F.min(leading), F.max(leading)).first())
+        matches = self._versions(commits).where(in_range).join(rows, self.keys, "left_semi")
+        stored = F.max_by(F.struct(*self.schema.names), "_version").alias("stored")
+        return rows.join(matches.groupBy(*self.keys).agg(stored), self.keys, "left")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
@@ -71,43 +84,55 @@ class KeyedTable:
             version = commits[-1].version + 1 if commits else 0
         if commits and version <= commits[-1].version:
             return
-        rows = rows.to(self.schema)
-        if not commits:
-            self._write(rows, version, SNAPSHOT)
-        elif len(commits) > self.max_changes:
-            self._write(self._overlay(self._current(commits), rows), version, SNAPSHOT)
-        else:
-            self._write(rows, version, CHANGES)
+        rows, absorbed = rows.to(self.schema), self._due_for_compaction(commits)
+        kind = CHANGES
+        if absorbed:
+            rows, kind = self._overlay(self._current(absorbed), rows), f"{absorbed[0].since}.{kind}"
+        if absorbed == commits:
+            kind = SNAPSHOT
+        # Each attempt has a folder of its own, so it never meets the remains of a failed one.
+        folder = files.child(self.path, f"v{version:08d}.{uuid.uuid4().hex}.{kind}")
+        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
 
     def _commits(self) -> list[_Commit]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
+        """The newest finished snapshot and the finished changes still in force, oldest first."""
         names = files.list_names(self.spark, self.path, f"v*.{{{SNAPSHOT},{CHANGES}}}")
-        versions = {name: int(name[1 : name.index(".")]) for name in names}
-        commits = []
-        for name in sorted(names, key=versions.get, reverse=True):
-            path = files.child(self.path, name)
-            if is_finished(self.spark, path):
-                commits.append(_Commit(versions[name], path))
-                if name.endswith(SNAPSHOT):
+        commits: list[_Commit] = []
+        for name in sorted(names, key=lambda name: -int(name[1 : name.index(".")])):
+            version, _, *since, kind = name[1:].split(".")
+            first = int(since[0] if since else version)
+            commit = _Commit(first, int(version), files.child(self.path, name))
+            is_absorbed = commits and commit.version >= commits[-1].since
+            if not is_absorbed and is_finished(self.spark, commit.path):
+                commits.append(commit)
+                if kind == SNAPSHOT:
                     break
         return commits[::-1]
 
+    def _due_for_compaction(self, commits: list[_Commit]) -> list[_Commit]:
+        if len(commits) <= self.max_changes:
+            return []
+        sizes = [files.total_size(self.spark, commit.path) for commit in commits]
+        first = len(commits) - 1
+        while first and sizes[first - 1] <= max(SMALL_COMMIT_BYTES, 2 * sum(sizes[first:])):
+            first -= 1
+        return commits[first:]
+
     def _current(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return summary_table(self.spark, [], self.schema)
-        snapshot, *later = commits
+        oldest, *later = commits
         if not later:
-            return self._load(snapshot)
-        changes = [self._load(c).withColumn("_version", F.lit(c.version)) for c in later]
-        newest = latest_per_key(reduce(DataFrame.unionByName, changes), self.keys, "_version")
-        return self._overlay(self._load(snapshot), newest.drop("_version"))
+            return self._load(oldest)
+        newest = latest_per_key(self._versions(later), self.keys, "_version")
+        return self._overlay(self._load(oldest), newest.drop("_version"))
+
+    def _versions(self, commits: list[_Commit]) -> DataFrame:
+        tables = [self._load(c).withColumn("_version", F.lit(c.version)) for c in commits]
+        return reduce(DataFrame.unionByName, tables)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, self.keys, "left_anti").unionByName(newer).select(*older.columns)
 
     def _load(self, commit: _Commit) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(commit.path)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        """Each attempt has a folder of its own, so it never meets the remains of a failed one."""
-        rows.write.parquet(files.child(self.path, f"v{version:08d}.{uuid.uuid4().hex}.{kind}"))

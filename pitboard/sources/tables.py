@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pitboard.session import size_setting
 from pitboard.sources import files
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces are data.
@@ -19,13 +22,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Values may span lines, so a file is the unit of parallelism. Every file's header is checked.
-CSV_READ_OPTIONS = {
-    **CSV_DIALECT,
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-}
+# Every file's header is checked, and a broken record is an error.
+CSV_CHECKS = {"enforceSchema": "false", "mode": "FAILFAST"}
+
+LONGEST_HEADER = 1 << 14
 
 
 class MissingColumnsError(ValueError):
@@ -44,9 +44,34 @@ def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(column, StringType()) for column in columns])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def csv_read_options(spark: SparkSession, path: str, multi_line: bool = True) -> dict[str, str]:
+    """How to read the CSV at ``path``, whose files all end their lines like the first header.
+
+    The line end is named because the parser would otherwise rewrite those within quoted values.
+    ``multi_line`` allows such values, at the price that one task parses a whole file.
+    """
+    if not multi_line:
+        return CSV_DIALECT | CSV_CHECKS
+    first = next((file for file in files.data_files(spark, path) if file.size), None)
+    head = files.read_head(spark, first.path, LONGEST_HEADER) if first else b""
+    line_end = re.search(rb"\r\n|\r|\n", head + b"\n")[0].decode()
+    return CSV_DIALECT | CSV_CHECKS | {"multiLine": "true", "lineSep": line_end}
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
+) -> DataFrame:
     """Read headed CSV with a declared schema; a header that differs from it is an error."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**csv_read_options(spark, path, multi_line)).schema(schema).csv(path)
+
+
+def spread_large_files(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows out in input-sized partitions if a file at ``path`` is too large for one task."""
+    spark = rows.sparkSession
+    limit = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    sizes = [file.size for file in files.data_files(spark, path)]
+    is_large = max(sizes, default=0) > 2 * limit
+    return rows.repartition(math.ceil(sum(sizes) / limit)) if is_large else rows
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -49,6 +50,36 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def executed_plans(spark: SparkSession, configure: Callable) -> Callable[[], list[str]]:
+    """The physical plans of the queries that have run since the test began."""
+    configure({"spark.sql.maxMetadataStringLength": "999", "spark.sql.ui.explainMode": "simple"})
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList()
+        return [found.apply(number) for number in range(found.size())]
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    return lambda: [
+        execution.physicalPlanDescription().split("== Initial Plan ==")[0]
+        for execution in executions()
+        if execution.executionId() > before
+    ]
+
+
+@pytest.fixture
+def scans(executed_plans: Callable[[], list[str]]) -> Callable[[object, str], int]:
+    """How often a path has been read by a kind of scan since the test began."""
+
+    def count(path: object, kind: str) -> int:
+        lines = "\n".join(executed_plans()).splitlines()
+        return sum(kind in line and str(path) in line for line in lines)
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample archive."""

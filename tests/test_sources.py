@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import csv
+import gzip
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from pitboard.session import map_concurrently
+from pitboard.sources import files
 from pitboard.sources.archive import Archive, MissingTablesError
 from pitboard.sources.keyed_table import KeyedTable
-from pitboard.sources.scratch import materialize, scratch_folder
+from pitboard.sources.scratch import materialize, materialize_job, scratch_folder
 from pitboard.sources.tables import (
     MissingColumnsError,
     finished_table,
+    read_csv,
     summary_table,
     write_csv,
     write_parquet,
@@ -45,6 +50,26 @@ def test_a_hand_made_export_is_read_by_column_name(spark, tmp_path):
     assert_rows(statuses, [(1, 'a "b" c'), (2, None), (3, None), (4, " ")])
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n", "\r"])
+@pytest.mark.parametrize(("suffix", "opener"), [("", open), (".gz", gzip.open)])
+def test_quoted_line_breaks_survive_any_line_end(spark, tmp_path, line_end, suffix, opener):
+    rows = list(enumerate(HOSTILE_TEXTS))
+    with opener(tmp_path / f"export.csv{suffix}", "wt", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("key", "value"), *rows])
+    assert_rows(read_csv(spark, str(tmp_path), SCHEMA), rows)
+
+
+def test_an_edit_of_the_same_size_changes_a_folders_stamp(spark, tmp_path):
+    part = tmp_path / "part-0.csv"
+    part.write_text("1")
+    os.utime(part, (0, 1_000_000))
+    before = files.stamp(spark, tmp_path)
+    assert files.stamp(spark, tmp_path) == before
+    part.write_text("2")
+    assert files.stamp(spark, tmp_path) != before
+
+
 @pytest.mark.parametrize("write", [write_csv, write_parquet])
 def test_a_missing_column_is_named(spark, tmp_path, write):
     write(summary_table(spark, [(1,)], "statusId bigint"), tmp_path, "statuses")
@@ -92,6 +117,23 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert stored.count() == 5
 
 
+def test_a_job_keeps_its_result_and_removes_its_scratch_tables(spark):
+    made = []
+
+    def job():
+        tables = map_concurrently(spark, lambda n: materialize(spark.range(n), "step"), [2, 3])
+        made.extend(file for table in tables for file in table.inputFiles())
+        return tables[0].union(tables[1])
+
+    assert materialize_job(spark, job, "result").count() == 5
+    assert made and not any(files.exists(spark, file) for file in made)
+
+
+def test_a_folder_that_was_not_made_as_scratch_is_never_removed(spark, tmp_path):
+    files.remove_transient_folder(spark, tmp_path)
+    assert tmp_path.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
@@ -111,6 +153,17 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
     assert Path(min(folders)).match("v00000003.*.snapshot")
 
 
+def test_small_changes_are_compacted_without_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_changes=2)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "sha1(string(id)) AS value"))
+    for number in range(7):
+        table.upsert(summary_table(spark, [(number % 5, str(number))], SCHEMA))
+    assert len(list(tmp_path.glob("*.snapshot"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert table.read().count() == 20_000
+    assert_rows(table.read().where("key < 5"), enumerate("56234"))
+
+
 def test_a_version_is_applied_once(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     for version, value in ((5, "first"), (5, "again"), (4, "stale")):
