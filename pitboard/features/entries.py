@@ -1,16 +1,19 @@
 """Race entries, one car in one race, and the facts that can be joined to them.
 
 Each ``with_*`` step keeps every row and adds none, so a job composes just the steps it needs and
-reads no other table.
+reads no other table. ``during`` is a condition on ``year`` that the rows are known to meet; it
+spares a step the work on other seasons.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboard.functions.outcomes import did_not_finish, finish_labels
-from pitboard.operators.joins import attach_summary
+from pitboard.operators.joins import attach_summary, keep_matching
 from pitboard.operators.ranking import latest_per_key
 from pitboard.seasons import DEFAULT_SEASONS, Seasons
 from pitboard.sources.archive import Archive
@@ -35,6 +38,23 @@ def in_listed_races(rows: DataFrame, archive: Archive, during: Column | None = N
     return rows.join(races if during is None else races.where(during), "raceId")
 
 
+def only_during(rows: DataFrame, archive: Archive, during: Column | None) -> DataFrame:
+    """Drop the rows of races outside ``during``, if given, before they are aggregated."""
+    if during is None:
+        return rows
+    races = archive.table("races", "raceId", "year").where(during)
+    return keep_matching(rows, races.select("raceId"))
+
+
+def read_current(
+    archive: Archive, table: str, keys: Sequence[str], during: Column | None = None, **renamed: str
+) -> DataFrame:
+    """One row per ``keys``: of repeated or amended rows, the last to arrive."""
+    row_id = TABLES[table].row_id
+    rows = only_during(archive.table(table, row_id, *keys, **renamed), archive, during)
+    return latest_per_key(rows, keys, row_id).drop(row_id)
+
+
 def read_entries(archive: Archive, during: Column | None = None) -> DataFrame:
     """The results of listed races with ``year``, ``round``, ``circuitId`` and ``race_name``."""
     return in_listed_races(read_results(archive), archive, during)
@@ -77,30 +97,37 @@ def with_circuit(rows: DataFrame, archive: Archive) -> DataFrame:
     return rows.join(circuits, "circuitId", "left")
 
 
-def with_qualifying(rows: DataFrame, archive: Archive) -> DataFrame:
+def with_qualifying(rows: DataFrame, archive: Archive, during: Column | None = None) -> DataFrame:
     """Add ``qualifying_pos``."""
-    return _with_latest(rows, archive, "qualifying", QUALIFYING_KEYS, qualifying_pos="position")
+    places = read_current(archive, "qualifying", QUALIFYING_KEYS, during, qualifying_pos="position")
+    return attach_summary(rows, places, QUALIFYING_KEYS)
 
 
-def with_driver_standing(rows: DataFrame, archive: Archive) -> DataFrame:
+def with_driver_standing(
+    rows: DataFrame, archive: Archive, during: Column | None = None
+) -> DataFrame:
     """Add the driver's standing after the race: ``points_ds``, ``position_ds``, ``wins_ds``."""
     renamed = {"points_ds": "points", "position_ds": "position", "wins_ds": "wins"}
-    return _with_latest(rows, archive, "driver_standings", DRIVER_STANDING_KEYS, **renamed)
+    current = read_current(archive, "driver_standings", DRIVER_STANDING_KEYS, during, **renamed)
+    return attach_summary(rows, current, DRIVER_STANDING_KEYS)
 
 
-def with_team_standing(rows: DataFrame, archive: Archive) -> DataFrame:
+def with_team_standing(
+    rows: DataFrame, archive: Archive, during: Column | None = None
+) -> DataFrame:
     """Add the team's standing after the race: ``points_cs``, ``position_cs``, ``wins_cs``."""
     renamed = {"points_cs": "points", "position_cs": "position", "wins_cs": "wins"}
-    return _with_latest(rows, archive, "constructor_standings", TEAM_STANDING_KEYS, **renamed)
+    current = read_current(archive, "constructor_standings", TEAM_STANDING_KEYS, during, **renamed)
+    return attach_summary(rows, current, TEAM_STANDING_KEYS)
 
 
-def with_labels(rows: DataFrame, archive: Archive) -> DataFrame:
+def with_labels(rows: DataFrame, archive: Archive, during: Column | None = None) -> DataFrame:
     """Add the outcome labels and the grid penalty.
 
     A car without a qualifying place is taken to have qualified where it started.
     """
     qualified = F.coalesce("qualifying_pos", "grid")
-    return with_status(with_qualifying(rows, archive), archive).withColumns(
+    return with_status(with_qualifying(rows, archive, during), archive).withColumns(
         {
             **finish_labels(),
             "DNF": did_not_finish(),
@@ -145,12 +172,3 @@ def race_calendar(
         *("raceId", "year", "round", *renamed, "circuitId", "circuitRef", "alt"),
         seasons.split().alias("split"),
     )
-
-
-def _with_latest(
-    rows: DataFrame, archive: Archive, table: str, keys: tuple[str, ...], **renamed: str
-) -> DataFrame:
-    """Of repeated or amended rows the last to arrive counts, so no entry is multiplied."""
-    row_id = TABLES[table].row_id
-    current = latest_per_key(archive.table(table, row_id, *keys, **renamed), keys, row_id)
-    return attach_summary(rows, current.drop(row_id), keys)

@@ -22,6 +22,7 @@ from pitboard.features.entries import (
 from pitboard.features.history import with_history, with_past_history
 from pitboard.functions.outcomes import finish_labels
 from pitboard.operators.joins import attach_summary
+from pitboard.operators.ranking import first_per_key
 from pitboard.operators.sequences import look_back
 from pitboard.seasons import ENTRY_ORDER, SPLITS, TRAIN, Seasons
 from pitboard.session import run_concurrently
@@ -99,13 +100,13 @@ def modeling_table(archive: Archive, seasons: Seasons) -> DataFrame:
     A team's form and standing meet the entries in one join, because two joins in a row on the
     same keys could not be split for a hot key. Texts join last, to keep the shuffles narrow.
     """
-    entries = split_entries(archive, seasons, *SPLITS)
+    entries, during = split_entries(archive, seasons, *SPLITS), seasons.covers(*SPLITS)
     rows, team_races = _driver_and_team_momentum(entries, archive, seasons, *SPLITS)
-    team_races = with_team_standing(team_races, archive)
+    team_races = with_team_standing(team_races, archive, during)
     rows = attach_team_form(rows, team_races, "points_cs", "position_cs")
     team = ["constructorId", "split"]
     rows = look_back(rows, team, ENTRY_ORDER, momentum.TEAM_STANDING, outline=entries)
-    rows = with_circuit(with_names(with_labels(rows, archive), archive), archive)
+    rows = with_circuit(with_names(with_labels(rows, archive, during), archive), archive)
     return rows.select(*MODELING_COLUMNS)
 
 
@@ -119,7 +120,7 @@ def with_training_history(modeling: DataFrame) -> DataFrame:
 
 def model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
     """Names, ``FEATURES`` and labels of the given splits, from the five tables they need."""
-    archive.require(*MODEL_INPUT_TABLES)
+    archive = archive.columnar(*MODEL_INPUT_TABLES)
     entries = split_entries(archive, seasons, *splits)
     rows, team_races = _driver_and_team_momentum(entries, archive, seasons, *splits)
     rows = with_names(attach_team_form(rows, team_races), archive).select(
@@ -135,10 +136,16 @@ def model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
 
 
 def leak_free_inputs(archive: Archive) -> DataFrame:
-    """``FEATURES`` of all seasons, with team form and averages drawn from earlier races only."""
-    archive.require(*MODEL_INPUT_TABLES)
-    entries = with_driver_standing(read_entries(archive), archive)
-    rows = look_back(entries, ["driverId"], ENTRY_ORDER, DRIVER_FEATURES)
+    """``FEATURES`` of all seasons, none of which draws on the outcome of an entry's own race."""
+    archive = archive.columnar(*MODEL_INPUT_TABLES)
+    entries = read_entries(archive)
+    standings = with_driver_standing(entries, archive)
+    by_entry = look_back(standings, ["driverId"], ENTRY_ORDER, DRIVER_FEATURES, outline=entries)
+
+    # Only a driver's first entry of a round knows nothing of that round, so it speaks for all.
+    keys = ["driverId", "year", "round"]
+    before_round = first_per_key(by_entry, keys, ENTRY_ORDER).select(*keys, *DRIVER_FEATURES)
+    rows = attach_summary(entries, before_round, keys)
     rows = attach_team_form(rows, momentum.calendar_team_form(momentum.read_team_races(archive)))
     return with_past_history(with_names(rows, archive)).select(*ENTRY_ORDER, *FEATURES)
 
@@ -147,9 +154,10 @@ def _driver_and_team_momentum(
     entries: DataFrame, archive: Archive, seasons: Seasons, *splits: str
 ) -> list[DataFrame]:
     """The entries of ``splits`` with their driver's standing and form, and ``split_team_form``."""
-    standings = with_driver_standing(entries, archive)
+    rows = with_driver_standing(entries, archive, seasons.covers(*splits))
+    career = ["driverId", "split"]
     return run_concurrently(
         archive.spark,
-        lambda: look_back(standings, ["driverId", "split"], ENTRY_ORDER, DRIVER_FEATURES),
+        lambda: look_back(rows, career, ENTRY_ORDER, DRIVER_FEATURES, outline=entries),
         lambda: split_team_form(archive, seasons, *splits),
     )

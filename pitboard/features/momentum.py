@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitboard.features.entries import (
     in_listed_races,
+    only_during,
     read_entries,
     read_results,
     with_driver_standing,
@@ -42,7 +43,7 @@ TEAM_STANDING = {
 def read_team_races(archive: Archive, during: Column | None = None) -> DataFrame:
     """One row per team and listed race, with its ``cars`` and their ``mean_finish``."""
     finishes = (
-        read_results(archive)
+        only_during(read_results(archive), archive, during)
         .groupBy("constructorId", "raceId")
         .agg(F.count("*").alias("cars"), F.avg("positionOrder").alias("mean_finish"))
     )
@@ -81,8 +82,9 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_pre_race_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every entry, the points, place and wins its driver held after the entry before."""
     archive = Archive(spark, data_dir).require("results", "races", "driver_standings")
-    entries = with_driver_standing(read_entries(archive), archive)
-    return look_back(entries, ["driverId"], ENTRY_ORDER, DRIVER_STANDING).select(
+    entries = read_entries(archive)
+    rows = with_driver_standing(entries, archive)
+    return look_back(rows, ["driverId"], ENTRY_ORDER, DRIVER_STANDING, outline=entries).select(
         "resultId", "raceId", "driverId", *DRIVER_STANDING
     )
 
@@ -94,8 +96,9 @@ def constructor_pre_race_standings(spark: SparkSession, data_dir: str) -> DataFr
     race. ``leak_free_team_features`` steps back by race instead.
     """
     archive = Archive(spark, data_dir).require("results", "races", "constructor_standings")
-    entries = with_team_standing(read_entries(archive), archive)
-    return look_back(entries, ["constructorId"], ENTRY_ORDER, TEAM_STANDING).select(
+    entries = read_entries(archive)
+    rows = with_team_standing(entries, archive)
+    return look_back(rows, ["constructorId"], ENTRY_ORDER, TEAM_STANDING, outline=entries).select(
         "resultId", "raceId", "constructorId", *TEAM_STANDING
     )
 

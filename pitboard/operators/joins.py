@@ -1,8 +1,4 @@
-"""Joins that hold up when a key is hot or neither side is small.
-
-None of them forces a broadcast. The planner picks one where a side is known to be small enough
-and falls back to a shuffle otherwise.
-"""
+"""Joins that hold up when a key is hot or neither side is small."""
 
 from __future__ import annotations
 
@@ -14,6 +10,8 @@ from pyspark.sql import functions as F
 from pitboard.session import shuffle_partitions
 from pitboard.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 16 << 20
+
 
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join an aggregate that has one row per ``keys``, or a single row if there are none.
@@ -28,18 +26,24 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
     return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), list(keys), "left")
 
 
-def for_each_option(rows: DataFrame, options: DataFrame) -> DataFrame:
-    """Repeat every row once per row of ``options``, whose columns are added.
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all its columns, ready to be aggregated.
+
+    An aggregate that relied on the join's partitioning would keep a hot key from being split.
+    """
+    matching = rows.join(wanted, wanted.columns, "left_semi")
+    return matching.coalesce(shuffle_partitions(rows.sparkSession))
+
+
+def all_combinations(
+    rows: DataFrame, options: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The cross join of ``rows`` and ``options``, for results that are such a product by nature.
 
-    The options are hashed into as many buckets as there are options, and every row asks for each
-    bucket. The work equals the size of the output, and neither side has to fit in memory.
+    The rows are spread over all tasks first, so few options do not limit the parallelism. The
+    options are measured and broadcast if small; else each task joins one partition of each side.
     """
     options = materialize(options, "options")
-    buckets = max(options.count(), 1)
-    bucketed = options.withColumn("_bucket", F.pmod(F.xxhash64(*options.columns), F.lit(buckets)))
-    return (
-        rows.repartition(shuffle_partitions(rows.sparkSession))
-        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        .join(bucketed, "_bucket")
-        .drop("_bucket")
-    )
+    size = options.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    strategy = "broadcast" if size <= max_broadcast_bytes else "shuffle_replicate_nl"
+    return rows.repartition(shuffle_partitions(rows.sparkSession)).crossJoin(options.hint(strategy))

@@ -24,7 +24,7 @@ from pitboard.features.modeling import attach_team_form, split_team_form
 from pitboard.features.momentum import DRIVER_FORM
 from pitboard.functions.display import race_label
 from pitboard.operators.distributions import as_rows
-from pitboard.operators.joins import for_each_option
+from pitboard.operators.joins import all_combinations
 from pitboard.operators.ranking import last_per_key, number_rows
 from pitboard.operators.sequences import look_back
 from pitboard.scenarios.inputs import first_race_rows, latest_driver_rows
@@ -84,7 +84,7 @@ def selected_track_history(
     drivers = TRACK_HISTORY.attach(latest_driver_rows(with_driver_ref(entries, archive)), records)
     drivers = drivers.select("driverRef", F.col(TRACK_HISTORY.name).alias("latest_history"))
     return (
-        for_each_option(drivers, _race_titles(archive, seasons))
+        all_combinations(drivers, _race_titles(archive, seasons))
         .join(records, list(TRACK_HISTORY.keys), "left")
         .select(
             *TRACK_HISTORY.keys,
@@ -111,7 +111,7 @@ def form_comparison(
         "Team Power": {"score": F.col("team_form")},
         "Circuit Difficulty": {"score": (1 - F.col(PASSABILITY.name)) * 10},
     }
-    return for_each_option(drivers.select("driverRef", "driver_form", "team_form"), races).select(
+    return all_combinations(drivers.select("driverRef", "driver_form", "team_form"), races).select(
         "driverRef", "race_name", as_rows("metric", scores)
     )
 
