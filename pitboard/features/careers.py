@@ -1,4 +1,9 @@
-"""Building blocks for keeping each driver's form up to date without rereading their career."""
+"""Careers in a compact form from which a driver's form follows exactly.
+
+A career is an array of *runs* of consecutive entries, each with their number and their own form.
+Entries that share year, round and finish are one run, so even the busiest driver has no more runs
+than the calendar has rounds times finishing places.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +11,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboard.features.momentum import FORM_DECAY
-from pitboard.operators.ranking import last_per_key
-from pitboard.seasons import ENTRY_ORDER
-from pitboard.sources.keyed_table import KeyedTable
 
-# A driver's results, newest first. The fields are those of ``ENTRY_ORDER``.
-RESULTS_TYPE = "array<struct<year: int, round: int, positionOrder: int, resultId: bigint>>"
+RUNS_TYPE = "array<struct<year: int, round: int, form: int, entries: bigint, last_id: bigint>>"
+
 
+def single_runs(entries: DataFrame) -> DataFrame:
+    """Each entry as a run of one, beside its ``driverId``."""
+    runs = entries.withColumnsRenamed({"positionOrder": "form", "resultId": "last_id"})
+    return runs.select("driverId", "year", "round", "form", F.lit(1).alias("entries"), "last_id")
 
-def career_updates(entries: DataFrame, table: KeyedTable) -> DataFrame:
-    """One row per driver in ``entries``, with what it takes to advance their ``stored`` state.
 
-    ``arrived`` counts all their entries. ``arrivals`` holds the newest of them up to the decay's
-    horizon, beyond which a result no longer changes a weighted mean in double precision.
-    """
-    counts = entries.groupBy("driverId").agg(F.count("*").alias("arrived"))
-    arrivals = (
-        last_per_key(entries, ["driverId"], ENTRY_ORDER, FORM_DECAY.horizon)
-        .groupBy("driverId")
-        .agg(F.sort_array(F.collect_list(F.struct(*ENTRY_ORDER)), False).alias("arrivals"))
+def gather_runs(runs: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the array ``runs`` of ``RUNS_TYPE``, oldest first and with like runs joined."""
+    place = ("year", "round", "form")
+    return (
+        runs.groupBy(*dict.fromkeys([*keys, *place]))
+        .agg(F.sum("entries").alias("entries"), F.max("last_id").alias("last_id"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*place, "entries", "last_id"))).alias("runs"))
     )
-    return table.with_stored(counts).join(arrivals, "driverId")
 
 
-def weighted_finishes(results: str) -> Column:
-    """The decayed sum of the finishes in a column of ``RESULTS_TYPE``."""
-    oldest_first = F.reverse(f"{results}.positionOrder")
-    return F.aggregate(
-        oldest_first, F.lit(0.0), lambda older, finish: older * FORM_DECAY.weight(1) + finish
-    )
+def entry_count(runs: str) -> Column:
+    """The number of entries in an array of runs."""
+    return F.aggregate(f"{runs}.entries", F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+
+def form_after(runs: str) -> Column:
+    """The weighted mean of all finishes in an array of runs, oldest first."""
+
+    def advance(older: Column, run: Column) -> Column:
+        own = run["form"] * FORM_DECAY.total_weight(run["entries"])
+        return older * FORM_DECAY.weight(run["entries"]) + own
+
+    return F.aggregate(runs, F.lit(0.0), advance) / FORM_DECAY.total_weight(entry_count(runs))

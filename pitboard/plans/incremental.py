@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.features.careers import career_updates, weighted_finishes
+from pitboard.features.careers import entry_count, form_after, gather_runs, single_runs
 from pitboard.features.entries import read_entries
-from pitboard.features.momentum import FORM_DECAY
 from pitboard.operators.ranking import latest_per_key
-from pitboard.seasons import DEFAULT_SEASONS, ENTRY_ORDER
+from pitboard.seasons import DEFAULT_SEASONS
 from pitboard.sources.archive import Archive
 from pitboard.sources.keyed_table import KeyedTable
 from pitboard.sources.schemas import TABLES
-from pitboard.sources.scratch import materialize, scratch_folder
+from pitboard.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 class CurrentResults:
@@ -34,53 +33,98 @@ class CurrentResults:
         The outcome does not depend on how deliveries are cut, ordered or repeated.
         """
         delivered = TABLES["results"].cleaned(raw_results, *self.table.schema.names)
-        newest = self.table.with_stored(latest_per_key(delivered, self.KEYS, "resultId"))
         is_news = F.col("stored").isNull() | (F.col("resultId") > F.col("stored.resultId"))
-        self.table.upsert(newest.where(is_news))
+        with scratch_scope(self.table.spark):
+            newest = self.table.with_stored(latest_per_key(delivered, self.KEYS, "resultId"))
+            self.table.upsert(newest.where(is_news))
 
     def read(self) -> DataFrame:
         """One row per race, driver and team."""
         return self.table.read()
 
 
+class IncompleteSeasonError(ValueError):
+    """A season was delivered again without some of the results merged before."""
+
+
 class SeasonalForm:
-    """Each driver's form for the next race, advanced one whole season at a time.
+    """Each driver's form for the next race, advanced season by season.
 
-    A weighted mean and the number of values behind it are all that is needed to continue it, so
-    old results are never read again. The table's version is the last season merged.
+    A driver's state holds the number of entries and the form of each of their seasons, from which
+    the form over the whole career follows. Any season can thus be merged again when it has grown,
+    be it the running one or an old one with late results, and no other season's results are needed.
     """
 
-    SCHEMA = "driverId bigint, entries bigint, last_year int, next_form double"
+    SCHEMA = (
+        "driverId bigint, entries bigint, last_year int, next_form double, "
+        "seasons array<struct<year: int, entries: bigint, form: double, last_id: bigint>>"
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, self.SCHEMA, ["driverId"])
 
     def last_season(self) -> int | None:
-        """The season through which the stored state is complete."""
-        return self.table.version()
+        """The latest season of which results are stored."""
+        return self.table.read().agg(F.max("last_year")).first()[0]
 
-    def merge(self, entries: DataFrame, through: int) -> None:
-        """Add the entries of all seasons after the last merged one, up to ``through``.
+    def update(self, entries: DataFrame, together_through: int) -> None:
+        """Merge each season of ``entries`` that is new or has grown, oldest first.
 
-        Entries of seasons that are already merged are ignored, so a repeat changes nothing.
+        The seasons up to ``together_through`` share one upsert. A season may be absent, but one
+        that is present must come with all its results so far; else nothing is merged.
         """
-        done, year = self.last_season(), F.col("year")
-        is_new = year <= through if done is None else year.between(done + 1, through)
-        old_entries = F.zeroifnull("stored.entries")
-        old_sum = F.zeroifnull("stored.next_form") * FORM_DECAY.total_weight(old_entries)
-        career_sum = weighted_finishes("arrivals") + old_sum * FORM_DECAY.weight(F.col("arrived"))
-        career = old_entries + F.col("arrived")
-        state = {
-            "entries": career,
-            "last_year": F.col("arrivals")[0]["year"],
-            "next_form": career_sum / FORM_DECAY.total_weight(career),
-        }
-        changes = career_updates(entries.where(is_new), self.table).withColumns(state)
-        self.table.upsert(changes, version=through)
+        due = self._due_seasons(entries)
+        steps = [[year for year in due if year <= together_through]]
+        steps += [[year] for year in due if year > together_through]
+        with scratch_scope(self.table.spark):
+            runs = single_runs(entries.where(F.col("year").isin(due)))
+            season = F.struct(
+                "year",
+                entry_count("runs").alias("entries"),
+                form_after("runs").alias("form"),
+                F.array_max("runs.last_id").alias("last_id"),
+            )
+            gathered = gather_runs(runs, "driverId", "year")
+            seasons = materialize(gathered.select("driverId", season.alias("season")), "seasons")
+            for years in filter(None, steps):
+                self._merge(seasons.where(F.col("season.year").isin(years)))
 
     def read(self) -> DataFrame:
         """One row per driver with an entry so far."""
-        return self.table.read()
+        return self.table.read().drop("seasons")
+
+    def _due_seasons(self, entries: DataFrame) -> list[int]:
+        """Row ids follow arrival, so a season's news are the ids above the last one merged."""
+        merged = (
+            self.table.read()
+            .select(F.inline("seasons"))
+            .groupBy("year")
+            .agg(F.sum("entries").alias("merged"), F.max("last_id").alias("last_id"))
+        )
+        known = F.count_if(F.col("resultId") <= F.col("last_id"))
+        # The broadcast side has one row per year.
+        seasons = (
+            entries.join(F.broadcast(merged), "year", "left")
+            .groupBy("year")
+            .agg(F.count("*") > known, known == F.zeroifnull(F.max("merged")))
+            .collect()
+        )
+        if partial := sorted(year for year, _, is_whole in seasons if not is_whole):
+            raise IncompleteSeasonError(f"the seasons {partial} differ from what was merged before")
+        return sorted(year for year, has_news, _ in seasons if has_news)
+
+    def _merge(self, seasons: DataFrame) -> None:
+        delivered = seasons.groupBy("driverId").agg(F.collect_list("season").alias("delivered"))
+        years = F.col("delivered.year")
+        others = F.filter("stored.seasons", lambda season: ~F.array_contains(years, season["year"]))
+        career = F.sort_array(F.coalesce(F.concat(others, "delivered"), "delivered"))
+        state = {
+            "entries": entry_count("seasons"),
+            "last_year": F.array_max("seasons.year"),
+            "next_form": form_after("seasons"),
+        }
+        changes = self.table.with_stored(delivered).withColumn("seasons", career)
+        self.table.upsert(changes.withColumns(state))
 
 
 def incremental_driver_form(
@@ -91,16 +135,11 @@ def incremental_driver_form(
 ) -> DataFrame:
     """Bring the form stored in ``state_dir`` up to date with an archive, and return it.
 
-    An empty state is first loaded with all seasons through ``first_load_through``. Each later
-    season is then merged on its own, so a stopped run resumes with the next one. A season counts
-    as closed once it is merged; follow a running season with the form stream instead.
+    The seasons through ``first_load_through`` are loaded together. Each later one is merged on its
+    own, so a stopped run resumes with the next. Seasons that have not changed are only counted, and
+    may be left out of the archive.
     """
     archive = Archive(spark, data_dir).require("results", "races")
-    entries = read_entries(archive).select("driverId", *ENTRY_ORDER)
     form = SeasonalForm(spark, state_dir or scratch_folder(spark, "form"))
-    if form.last_season() is None:
-        form.merge(entries, first_load_through)
-    pending = materialize(entries.where(F.col("year") > form.last_season()), "new-seasons")
-    for (season,) in sorted(pending.select("year").distinct().collect()):
-        form.merge(pending, season)
+    form.update(read_entries(archive), first_load_through)
     return form.read()

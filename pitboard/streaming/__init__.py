@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 No job uses a watermark: results arrive more than a year late and must still count. State is kept
-per driver or per race title, so it grows with those and not with the number of results.
+per driver or per race title, and a batch rewrites only that of the keys it touches.
 
 A row is joined to the archive once, when it arrives, so list a race before its results land. The
 appending jobs see the archive as it was at their start; the others reopen it for every batch.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboard.features.careers import RESULTS_TYPE, career_updates, weighted_finishes
+from pitboard.features.careers import RUNS_TYPE, entry_count, form_after, gather_runs, single_runs
 from pitboard.features.entries import (
     ENTRY_IDS,
     in_listed_races,
@@ -13,7 +13,6 @@ from pitboard.features.entries import (
     with_race_name,
     with_status,
 )
-from pitboard.features.momentum import FORM_DECAY
 from pitboard.functions.moments import SUMMARY_TYPE, Moments
 from pitboard.functions.outcomes import did_not_finish, finish_labels, places_gained
 from pitboard.sources.archive import Archive
@@ -26,8 +25,7 @@ PASSABILITY_SCHEMA = (
     f"gain {SUMMARY_TYPE}"
 )
 FORM_SCHEMA = (
-    "driverId bigint, entries bigint, last_resultId bigint, next_form double, "
-    f"newest {RESULTS_TYPE}"
+    f"driverId bigint, entries bigint, last_resultId bigint, next_form double, runs {RUNS_TYPE}"
 )
 
 
@@ -90,23 +88,20 @@ def next_race_form(raw_results: DataFrame, archive: Archive, output_dir: str) ->
     """Each driver's form for the next race, however late or out of order results arrive.
 
     A late result shifts the weight of every older one, so a running mean cannot absorb it. The
-    state therefore keeps a driver's newest results up to the decay's horizon. Results can only
-    move further back, and beyond the horizon they no longer change a double.
+    state therefore keeps every finish of a driver, and a batch recomputes the drivers it touches.
     """
     archive.require("races")
 
     def changed_forms(batch: DataFrame, table: KeyedTable) -> DataFrame:
-        together = F.coalesce(F.concat("stored.newest", "arrivals"), "arrivals")
+        arrived = gather_runs(single_runs(in_listed_races(batch, archive.reopen())), "driverId")
+        together = F.inline(F.coalesce(F.concat("stored.runs", "runs"), "runs"))
         state = {
-            "entries": F.zeroifnull("stored.entries") + F.col("arrived"),
-            "last_resultId": F.col("newest")[0]["resultId"],
-            "next_form": weighted_finishes("newest") / FORM_DECAY.total_weight(F.size("newest")),
+            "entries": entry_count("runs"),
+            "last_resultId": F.element_at("runs", -1)["last_id"],
+            "next_form": form_after("runs"),
         }
-        return (
-            career_updates(in_listed_races(batch, archive.reopen()), table)
-            .withColumn("newest", F.slice(F.sort_array(together, False), 1, FORM_DECAY.horizon))
-            .withColumns(state)
-        )
+        careers = gather_runs(table.with_stored(arrived).select("driverId", together), "driverId")
+        return careers.withColumns(state)
 
     finishes = raw_results.select("resultId", "raceId", "driverId", "positionOrder")
-    return merged(finishes, output_dir, FORM_SCHEMA, ["driverId"], changed_forms).hiding("newest")
+    return merged(finishes, output_dir, FORM_SCHEMA, ["driverId"], changed_forms).hiding("runs")
