@@ -17,7 +17,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboard.operators.joins import attach_summary
@@ -27,6 +27,7 @@ from pitboard.sources.scratch import materialize
 # In bandwidths. Beyond the reach a kernel is below 1e-30 of its peak.
 BOX_WIDTH = 0.25
 KERNEL_REACH = 12
+WIDEST_BIN = 1 / 16
 
 # Sixteen terms match the plain sum to rounding error. Three stay within 0.2% of the peak, and
 # an odd number of terms never gives a negative density.
@@ -63,10 +64,63 @@ def kernel_density(
     Each group has its own range and its own bandwidth by Scott's rule. A group with fewer than
     two distinct values has no bandwidth and gives no rows. ``rows`` is read twice.
     """
+    values = rows.select(*by, F.col(value).cast("double").alias("value"), F.lit(1).alias("weight"))
+    spread = F.stddev_samp("value").alias("spread")
+    summary = values.groupBy(*by).agg(F.count("value").alias("entries"), spread, *_extent())
+    return _evaluate(values, _curves(summary, by, grid), grid, by, terms)
+
+
+def binned_density(
+    rows: DataFrame, value: str, width: float, grid: Grid, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``kernel_density``, with the values of each bin of ``width`` moved to their mean.
+
+    ``rows`` is read once and only the bins are stored. Counts, ranges and bandwidths stay exact.
+    Bins that prove too wide for a group's bandwidth are made again, narrower.
+    """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
-    curves = materialize(_curves(values, by, grid), "curves")
+    binned = values.groupBy(*by, F.rint(F.col("value") / width).alias("bin")).agg(
+        F.count("value").alias("weight"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        *_extent(),
+    )
+    bins, weight = materialize(binned, "bins").withColumnRenamed("mean", "value"), F.col("weight")
+    means = bins.groupBy(*by).agg((F.sum(weight * F.col("value")) / F.sum(weight)).alias("mean"))
+    scatter = F.sum(weight * (F.col("variance") + F.pow(F.col("value") - F.col("mean"), 2)))
+    summary = (
+        attach_summary(bins, means, by)
+        .groupBy(*by)
+        .agg(
+            F.sum(weight).alias("entries"),
+            F.sqrt(F.try_divide(scatter, F.sum(weight) - 1)).alias("spread"),
+            *_extent("low", "high"),
+        )
+    )
+    curves = _curves(summary, by, grid)
+    narrowest = curves.agg(F.min("bandwidth")).first()[0]
+    if narrowest is not None and width > WIDEST_BIN * narrowest:
+        return binned_density(rows, value, WIDEST_BIN * narrowest / 2, grid, by)
+    return _evaluate(bins, curves, grid, by, ROUGH_TERMS)
+
+
+def density_peaks(densities: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The highest point of each curve. Of points tied within rounding error, the lowest wins."""
+    highest = F.max("density").over(Window.partitionBy(*by))
+    return (
+        densities.withColumn("highest", highest)
+        .where(F.col("density") >= F.col("highest") * (1 - PEAK_TOLERANCE))
+        .groupBy(*by, "entries")
+        .agg(F.min("x").alias("x"), F.min_by("density", "i").alias("density"))
+    )
+
+
+def _evaluate(
+    values: DataFrame, curves: DataFrame, grid: Grid, by: Sequence[str], terms: int
+) -> DataFrame:
+    """The ``curves`` at their grid points, from values with a ``weight``."""
     boxes = _box_sums(attach_summary(values, curves, by).dropna(subset="bandwidth"), by, terms)
-    boxes = boxes.repartition(shuffle_partitions(rows.sparkSession))
+    boxes = boxes.repartition(shuffle_partitions(values.sparkSession))
     sums = _kernel_sums(attach_summary(boxes, curves, by), by, grid, terms)
 
     points = curves.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(grid.points - 1))))
@@ -80,30 +134,21 @@ def kernel_density(
     )
 
 
-def density_peaks(densities: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The highest point of each curve. Of points tied within rounding error, the lowest wins."""
-    highest = F.max("density").over(Window.partitionBy(*by))
-    return (
-        densities.withColumn("highest", highest)
-        .where(F.col("density") >= F.col("highest") * (1 - PEAK_TOLERANCE))
-        .groupBy(*by, "entries")
-        .agg(F.min("x").alias("x"), F.min_by("density", "i").alias("density"))
-    )
+def _extent(low: str = "value", high: str = "value") -> list[Column]:
+    return [F.min(low).alias("low"), F.max(high).alias("high")]
 
 
-def _curves(values: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+def _curves(summary: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     """Per group: the number of values, the bandwidth and the placement of the grid."""
-    low, length = F.min("value"), F.max("value") - F.min("value")
-    return (
-        values.groupBy(*by)
-        .agg(
-            F.count("value").alias("entries"),
-            (F.stddev_samp("value") * F.pow(F.count("value"), -1 / 5)).alias("bandwidth"),
-            (low - length * grid.margin).alias("start"),
-            (length * (1 + 2 * grid.margin)).alias("span"),
-        )
-        .where((F.col("span") > 0) & (F.col("bandwidth") > 0))
+    low, length = F.col("low"), F.col("high") - F.col("low")
+    curves = summary.select(
+        *by,
+        "entries",
+        (F.col("spread") * F.pow("entries", -1 / 5)).alias("bandwidth"),
+        (low - length * grid.margin).alias("start"),
+        (length * (1 + 2 * grid.margin)).alias("span"),
     )
+    return materialize(curves.where((F.col("span") > 0) & (F.col("bandwidth") > 0)), "curves")
 
 
 def _box_sums(values: DataFrame, by: Sequence[str], terms: int) -> DataFrame:
@@ -112,7 +157,7 @@ def _box_sums(values: DataFrame, by: Sequence[str], terms: int) -> DataFrame:
     centred = values.withColumn("centre", F.rint(offset / BOX_WIDTH) * BOX_WIDTH)
     centred = centred.withColumn("u", offset - F.col("centre"))
     u = F.col("u")
-    term, coefficients = F.exp(-u * u / 2), []
+    term, coefficients = F.col("weight") * F.exp(-u * u / 2), []
     for k in range(terms):
         coefficients.append((F.sum(term) / float(math.factorial(k))).alias(f"c{k}"))
         term = term * u

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboard.functions.statistics import finite_or_null, is_finite
@@ -19,8 +19,9 @@ from pitboard.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# An estimated quantile is off by at most one rank in this many.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is off by about one rank in 10,000.
+SKETCH_SIZE = 32_768
+MAX_SKETCH_GROUPS = 1_000
 
 
 def as_rows(label: str, figures: Mapping[str, Mapping[str, Column]]) -> Column:
@@ -78,19 +79,29 @@ def quartiles_of_few_values(frequencies: DataFrame) -> DataFrame:
     return frequencies.withColumns(ranks).groupBy("column_name", "n").agg(*_quartiles())
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Build one sketch per shuffle task, not per input split, since one task merges them all."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+def sketch_group(spark: SparkSession) -> Column:
+    """Deals the sketches of the scanning tasks out to be merged in two levels, not by one task."""
+    return F.spark_partition_id() % min(shuffle_partitions(spark), MAX_SKETCH_GROUPS)
 
 
 def estimate_quartiles(rows: DataFrame) -> DataFrame:
     """Exact counts and sketched quartiles of the finite values of all columns, in one scan."""
     finite = {name: finite_or_null(F.col(name).cast("double")) for name in rows.columns}
-    figures = {}
-    for name in rows.columns:
-        sketch = F.percentile_approx(name, list(QUARTILES.values()), QUANTILE_ACCURACY)
-        figures[name] = {"n": F.count(name)} | {q: sketch[i] for i, q in enumerate(QUARTILES)}
-    return for_sketching(rows).withColumns(finite).select(as_rows("column_name", figures))
+    partial = {
+        name: {"n": F.count(name), "sketch": F.kll_sketch_agg_double(name, SKETCH_SIZE)}
+        for name in rows.columns
+    }
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUARTILES.values())))
+    quartiles = (F.when(F.col("n") > 0, estimates[i]).alias(q) for i, q in enumerate(QUARTILES))
+    return (
+        rows.withColumns(finite | {"_group": sketch_group(rows.sparkSession)})
+        .groupBy("_group")
+        .agg(as_rows("column_name", partial))
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n"), merged)
+        .select("column_name", "n", *quartiles)
+    )
 
 
 def equal_width_histogram(frequencies: DataFrame, bins: int) -> DataFrame:

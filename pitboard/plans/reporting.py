@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.features.entries import race_entries
+from pitboard.features.entries import ENTRY_IDS, race_entries
 from pitboard.functions.outcomes import did_not_finish, finish_labels
 from pitboard.reports import diagnostics, leaderboards, overview, pace
 from pitboard.session import map_concurrently
-from pitboard.sources.archive import Archive
+from pitboard.sources.archive import Archive, SharedArchive
 from pitboard.sources.schemas import FEATURE_TABLES, REPORT_TABLES
-from pitboard.sources.scratch import materialize, scratch_folder
+from pitboard.sources.scratch import scratch_folder, scratch_scope
 from pitboard.sources.tables import summary_table, write_parquet
 
 EXPLORATORY_REPORTS = (
@@ -39,6 +39,11 @@ EXPLORATORY_REPORTS = (
     leaderboards.drivers_by_status,
 )
 
+EXPLORED_COLUMNS = (
+    *(*ENTRY_IDS, "statusId", "grid", "position", "positionText", "points", "rank"),
+    *overview.MEASURES,
+)
+
 # These need every single speed with its season, and share the one join that provides it.
 SPEED_REPORTS = {
     "speed_density_by_year": pace.speed_densities,
@@ -55,18 +60,31 @@ DASHBOARD_REPORTS = (
     diagnostics.grid_finish_correlation,
     diagnostics.track_type_grid_correlation,
     diagnostics.circuit_position_variance,
+    diagnostics.track_type_position_variance,
 )
 
 
 def exploratory_report(
     spark: SparkSession, data_dir: str, report_dir: str | None = None
 ) -> DataFrame:
-    """Store every table of the exploratory analysis, and return the row count of each."""
-    data_dir = Archive(spark, data_dir).columnar(*REPORT_TABLES).folder
-    speeds = materialize(pace.season_speeds(spark, data_dir), "speeds")
-    reports = {name: partial(report, speeds) for name, report in SPEED_REPORTS.items()}
-    reports |= {report.__name__: partial(report, spark, data_dir) for report in EXPLORATORY_REPORTS}
-    return store_reports(spark, reports, report_dir or scratch_folder(spark, "reports"))
+    """Store every table of the exploratory analysis, and return the row count of each.
+
+    The raw results are read and typed once, and the reports share their aggregates.
+    """
+    report_dir = report_dir or scratch_folder(spark, "reports")
+    with scratch_scope(spark):
+        folder = Archive(spark, data_dir).columnar(*REPORT_TABLES).folder
+        archive = SharedArchive(spark, folder, results=EXPLORED_COLUMNS)
+
+        def speeds(shared: Archive) -> DataFrame:
+            return pace.season_speeds(spark, shared)
+
+        def from_speeds(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return report(archive.derived(speeds))
+
+        reports = {name: partial(from_speeds, report) for name, report in SPEED_REPORTS.items()}
+        reports |= {r.__name__: partial(r, spark, archive) for r in EXPLORATORY_REPORTS}
+        return store_reports(spark, reports, report_dir)
 
 
 def diagnostic_dashboard_extracts(
@@ -80,15 +98,17 @@ def diagnostic_dashboard_extracts(
     They cover rule changes, reliability, grid advantage and overtaking. ``entry_detail`` holds
     the labelled entries behind them, for drilling down.
     """
-    data_dir = Archive(spark, data_dir).columnar(*FEATURE_TABLES).folder
 
-    def entry_detail() -> DataFrame:
-        entries = race_entries(spark, data_dir).where(F.col("year").between(*years))
+    def entry_detail(folder: str) -> DataFrame:
+        entries = race_entries(spark, folder).where(F.col("year").between(*years))
         return entries.withColumns({**finish_labels(), "DNF": did_not_finish()})
 
-    reports = {"entry_detail": entry_detail}
-    reports |= {r.__name__: partial(r, spark, data_dir, years) for r in DASHBOARD_REPORTS}
-    return store_reports(spark, reports, report_dir or scratch_folder(spark, "dashboards"))
+    report_dir = report_dir or scratch_folder(spark, "dashboards")
+    with scratch_scope(spark):
+        folder = Archive(spark, data_dir).columnar(*FEATURE_TABLES).folder
+        reports = {"entry_detail": partial(entry_detail, folder)}
+        reports |= {r.__name__: partial(r, spark, folder, years) for r in DASHBOARD_REPORTS}
+        return store_reports(spark, reports, report_dir)
 
 
 def store_reports(

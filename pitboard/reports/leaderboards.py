@@ -7,82 +7,86 @@ ranking's names are left out; many early drivers have no code, and ``keep_unname
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboard.features.entries import with_status
 from pitboard.functions.outcomes import POINTS_PLACES
-from pitboard.operators.distributions import for_sketching
+from pitboard.operators.distributions import sketch_group
 from pitboard.operators.ranking import top_k
-from pitboard.sources.archive import Archive
+from pitboard.reports.totals import FIRSTS, driver_totals, position_points, team_totals
+from pitboard.sources.archive import Archive, Source
 
 ID_COLUMNS = {"drivers": "driverId", "constructors": "constructorId"}
 
 
 def top_drivers_by_points(
-    spark: SparkSession, data_dir: str, k: int = 20, keep_unnamed: bool = False
+    spark: SparkSession, data: Source, k: int = 20, keep_unnamed: bool = False
 ) -> DataFrame:
     """The drivers with the most career points, sprints not counted."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
+    archive = Archive.of(spark, data).require("results", "drivers")
     drivers = archive.table("drivers", "driverId", "driverRef", "surname", "code")
-    return _top_careers(_points(archive, "driverId"), drivers, k, keep_unnamed)
+    return _top_careers(_figure(archive, driver_totals, "points"), drivers, k, keep_unnamed)
 
 
-def top_constructors_by_points(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_constructors_by_points(spark: SparkSession, data: Source, k: int = 10) -> DataFrame:
     """The teams with the most points; teams that share a handle are pooled."""
-    archive = Archive(spark, data_dir).require("results", "constructors")
-    teams = _named(_points(archive, "constructorId"), archive, "constructors", "constructorRef")
+    archive = Archive.of(spark, data).require("results", "constructors")
+    points = _figure(archive, team_totals, "points")
+    teams = _named(points, archive, "constructors", "constructorRef")
     return _top_pooled(teams, k, "points", "constructorRef")
 
 
-def top_drivers_by_wins(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_drivers_by_wins(spark: SparkSession, data: Source, k: int = 20) -> DataFrame:
     """The drivers most often classified first; drivers who share a handle are pooled."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
-    wins = _firsts(archive, "driverId", "position", "wins")
+    archive = Archive.of(spark, data).require("results", "drivers")
+    wins = _figure(archive, driver_totals, "wins")
     return _top_pooled(_named(wins, archive, "drivers", "driverRef"), k, "wins", "driverRef")
 
 
-def top_constructors_by_wins(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_constructors_by_wins(spark: SparkSession, data: Source, k: int = 10) -> DataFrame:
     """The teams most often classified first; teams that share a handle are pooled."""
-    archive = Archive(spark, data_dir).require("results", "constructors")
-    wins = _firsts(archive, "constructorId", "position", "wins")
+    archive = Archive.of(spark, data).require("results", "constructors")
+    wins = _figure(archive, team_totals, "wins")
     teams = _named(wins, archive, "constructors", "constructorRef")
     return _top_pooled(teams, k, "wins", "constructorRef")
 
 
 def top_drivers_by_fastest_laps(
-    spark: SparkSession, data_dir: str, k: int = 20, keep_unnamed: bool = False
+    spark: SparkSession, data: Source, k: int = 20, keep_unnamed: bool = False
 ) -> DataFrame:
     """The drivers who most often set the fastest lap of a race."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
+    archive = Archive.of(spark, data).require("results", "drivers")
     drivers = archive.table("drivers", "driverId", "code", "driverRef")
-    counts = _firsts(archive, "driverId", "rank", "num_fastest_laps")
+    counts = _figure(archive, driver_totals, "num_fastest_laps")
     return _top_careers(counts, drivers, k, keep_unnamed)
 
 
 def top_drivers_by_poles(
-    spark: SparkSession, data_dir: str, k: int = 20, keep_unnamed: bool = False
+    spark: SparkSession, data: Source, k: int = 20, keep_unnamed: bool = False
 ) -> DataFrame:
     """The drivers who most often started from the first grid slot."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
+    archive = Archive.of(spark, data).require("results", "drivers")
     drivers = archive.table("drivers", "driverId", "code", "driverRef")
-    return _top_careers(_firsts(archive, "driverId", "grid", "num_poles"), drivers, k, keep_unnamed)
+    return _top_careers(_figure(archive, driver_totals, "num_poles"), drivers, k, keep_unnamed)
 
 
-def points_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_by_position(spark: SparkSession, data: Source) -> DataFrame:
     """The points that every driver earned from each classified position."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
+    archive = Archive.of(spark, data).require("results", "drivers")
     return _position_points(archive, _names(archive, "drivers", "driverRef", "code"))
 
 
-def top_driver_points_breakdown(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_driver_points_breakdown(spark: SparkSession, data: Source, k: int = 20) -> DataFrame:
     """The top scorers' points from positions one to ten, numbered in chart order.
 
     Only the ``k`` leaders are broadcast, and only their rows pass through the numbering.
     """
-    archive = Archive(spark, data_dir).require("results", "drivers")
+    archive = Archive.of(spark, data).require("results", "drivers")
     leaders = (
-        top_drivers_by_points(spark, data_dir, k)
+        top_drivers_by_points(spark, data, k)
         .groupBy("driverRef")
         .agg(F.min("place").alias("driver_place"))
     )
@@ -97,10 +101,10 @@ def top_driver_points_breakdown(spark: SparkSession, data_dir: str, k: int = 20)
     )
 
 
-def drivers_by_nationality(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def drivers_by_nationality(spark: SparkSession, data: Source, k: int = 20) -> DataFrame:
     """The nationalities with the most drivers who have a result."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
-    starters = archive.table("results", "driverId").distinct()
+    archive = Archive.of(spark, data).require("results", "drivers")
+    starters = archive.derived(driver_totals).select("driverId")
     counts = (
         _named(starters, archive, "drivers", "nationality")
         .groupBy("nationality")
@@ -109,9 +113,9 @@ def drivers_by_nationality(spark: SparkSession, data_dir: str, k: int = 20) -> D
     return top_k(counts, k, "num_drivers", "nationality")
 
 
-def drivers_by_status(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def drivers_by_status(spark: SparkSession, data: Source, k: int = 20) -> DataFrame:
     """The race outcomes that the most drivers have met at least once."""
-    archive = Archive(spark, data_dir).require("results", "statuses")
+    archive = Archive.of(spark, data).require("results", "statuses")
     counts = (
         with_status(archive.table("results", "statusId", "driverId"), archive)
         .where(F.col("status").isNotNull())
@@ -121,26 +125,32 @@ def drivers_by_status(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     return top_k(counts, k, "num_drivers", "status")
 
 
-def approx_distinct_drivers(spark: SparkSession, data_dir: str, sketch_bits: int = 15) -> DataFrame:
+def approx_distinct_drivers(spark: SparkSession, data: Source, sketch_bits: int = 15) -> DataFrame:
     """Entries and the estimated number of drivers behind every nationality and race outcome.
 
     Outcomes use HyperLogLog sketches, which shuffle one fixed-size summary per map task in place
     of every driver; 15 bits give a standard error of 0.6%. A driver has a single nationality, so
     that count is exact at no extra cost.
     """
-    archive = Archive(spark, data_dir).require("results", "drivers", "statuses")
+    archive = Archive.of(spark, data).require("results", "drivers", "statuses")
     results = archive.table("results", "statusId", "driverId")
     nationalities = (
         _named(results.groupBy("driverId").count(), archive, "drivers", "nationality")
         .groupBy(F.lit("nationality").alias("dimension"), F.col("nationality").alias("value"))
         .agg(F.sum("count").alias("entries"), F.count("*").alias("approx_drivers"))
     )
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("driverId", sketch_bits))
+    sketch = F.hll_sketch_agg("driverId", sketch_bits).alias("sketch")
+    sketches = (
+        results.withColumn("group", sketch_group(spark))
+        .groupBy("statusId", "group")
+        .agg(F.count("*").alias("entries"), sketch)
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     outcomes = (
-        for_sketching(with_status(results, archive))
+        with_status(sketches, archive)
         .where(F.col("status").isNotNull())
         .groupBy(F.lit("status").alias("dimension"), F.col("status").alias("value"))
-        .agg(F.count("*").alias("entries"), estimate.alias("approx_drivers"))
+        .agg(F.sum("entries").alias("entries"), estimate.alias("approx_drivers"))
     )
     return nationalities.unionByName(outcomes)
 
@@ -153,15 +163,11 @@ def _named(totals: DataFrame, archive: Archive, table: str, *names: str) -> Data
     return totals.join(_names(archive, table, *names), ID_COLUMNS[table])
 
 
-def _points(archive: Archive, *keys: str) -> DataFrame:
-    results = archive.table("results", *keys, "points")
-    return results.groupBy(*keys).agg(F.sum("points").alias("points"))
-
-
-def _firsts(archive: Archive, key: str, column: str, name: str) -> DataFrame:
-    """How often ``column`` is 1 per ``key``."""
-    firsts = archive.table("results", key, column).where(F.col(column) == 1)
-    return firsts.groupBy(key).agg(F.count("*").alias(name))
+def _figure(archive: Archive, totals: Callable[[Archive], DataFrame], name: str) -> DataFrame:
+    """Ids with one of their totals. Those who never came first are not ranked by firsts."""
+    rows = archive.derived(totals)
+    figures = rows.select(rows.columns[0], name)
+    return figures.where(F.col(name) > 0) if name in FIRSTS else figures
 
 
 def _top_pooled(totals: DataFrame, k: int, measure: str, handle: str) -> DataFrame:
@@ -178,8 +184,7 @@ def _top_careers(totals: DataFrame, drivers: DataFrame, k: int, keep_unnamed: bo
 def _position_points(archive: Archive, drivers: DataFrame) -> DataFrame:
     """Points per classified position, pooled over all columns of ``drivers`` but the id."""
     return (
-        _points(archive, "driverId", "position")
-        .where(F.col("position").isNotNull())
+        archive.derived(position_points)
         .join(drivers, "driverId")
         .groupBy(*drivers.drop("driverId").columns, "position")
         .agg(F.sum("points").alias("points"))

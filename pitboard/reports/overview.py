@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboard.features.entries import races_with_results
+from pitboard.features.entries import in_listed_races
 from pitboard.operators.distributions import (
     describe,
     equal_width_histogram,
@@ -15,22 +15,23 @@ from pitboard.operators.distributions import (
     quartiles_of_few_values,
     value_frequencies,
 )
-from pitboard.sources.archive import Archive
+from pitboard.reports.totals import driver_totals, race_sizes
+from pitboard.sources.archive import Archive, Source
 from pitboard.sources.tables import summary_table
 
 # Profiled columns of the results. Lap times count in milliseconds.
 MEASURES = ("laps", "fastestLap", "fastestLapTime", "fastestLapSpeed")
 
-# Profiled dates, as days since 1970-01-01, with the table and key that give a result its value.
-DATES = {"dob": ("drivers", "driverId"), "date": ("races", "raceId")}
+# Profiled dates, as days since 1970-01-01, with their table, its key, and the entries per key.
+DATES = {"dob": ("drivers", "driverId", driver_totals), "date": ("races", "raceId", race_sizes)}
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, data: Source) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of laps, speeds and dates over all results.
 
     Null and infinite values are skipped column by column. Dates have no standard deviation.
     """
-    archive = Archive(spark, data_dir).require("results", "drivers", "races")
+    archive = Archive.of(spark, data).require("results", "drivers", "races")
     frequencies = value_frequencies(archive.table("results", *MEASURES))
     frequencies = frequencies.unionByName(_day_frequencies(archive, *DATES))
     names = _names(spark, *MEASURES, *DATES)
@@ -42,35 +43,34 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_profile_quartiles(spark: SparkSession, data: Source) -> DataFrame:
     """The quartiles of ``profile_columns`` in one pass, within 0.02% in rank.
 
     Laps, times and speeds go through mergeable sketches. Dates stay exact, because the calendar
     keeps their frequency tables small.
     """
-    archive = Archive(spark, data_dir).require("results", "drivers", "races")
+    archive = Archive.of(spark, data).require("results", "drivers", "races")
     measures = estimate_quartiles(archive.table("results", *MEASURES))
-    dates = _names(spark, *DATES).join(
-        quartiles_of_few_values(_day_frequencies(archive, *DATES)), "column_name", "left"
-    )
-    return measures.unionByName(dates.fillna({"n": 0}))
+    found = measures.unionByName(quartiles_of_few_values(_day_frequencies(archive, *DATES)))
+    return _names(spark, *MEASURES, *DATES).join(found, "column_name", "left").fillna({"n": 0})
 
 
-def dob_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def dob_histogram(spark: SparkSession, data: Source, bins: int = 10) -> DataFrame:
     """Entries by their driver's birth date, in equal bins of days since 1970-01-01."""
-    archive = Archive(spark, data_dir).require("results", "drivers")
+    archive = Archive.of(spark, data).require("results", "drivers")
     return equal_width_histogram(_day_frequencies(archive, "dob"), bins)
 
 
-def position_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_text_values(spark: SparkSession, data: Source) -> DataFrame:
     """The distinct result codes in use; one null row stands for all missing markers."""
-    return Archive(spark, data_dir).table("results", "positionText").distinct()
+    return Archive.of(spark, data).table("results", "positionText").distinct()
 
 
-def circuit_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def circuit_map(spark: SparkSession, data: Source) -> DataFrame:
     """Where each circuit lies and how many races with results were held there."""
-    archive = Archive(spark, data_dir).require("results", "races", "circuits")
-    counts = races_with_results(archive).groupBy("circuitId").agg(F.count("*").alias("num_races"))
+    archive = Archive.of(spark, data).require("results", "races", "circuits")
+    races = in_listed_races(archive.derived(race_sizes), archive)
+    counts = races.groupBy("circuitId").agg(F.count("*").alias("num_races"))
     circuits = archive.table("circuits", "circuitId", "name", "country", "lat", "lng")
     return counts.join(circuits, "circuitId", "left").select(*circuits.columns, "num_races")
 
@@ -84,14 +84,12 @@ def _day_frequencies(archive: Archive, *dates: str) -> DataFrame:
     """The number of results behind each day of the given ``DATES``."""
 
     def count(date: str) -> DataFrame:
-        table, key = DATES[date]
+        table, key, totals = DATES[date]
         return (
-            archive.table("results", key)
-            .groupBy(key)
-            .count()
+            archive.derived(totals)
             .join(archive.table(table, key, date).dropna(), key)
             .groupBy(F.lit(date).alias("column_name"), F.unix_date(date).alias("value"))
-            .agg(F.sum("count").alias("entries"))
+            .agg(F.sum("entries").alias("entries"))
         )
 
     return reduce(DataFrame.unionByName, map(count, dates))

@@ -7,65 +7,63 @@ from pyspark.sql import functions as F
 
 from pitboard.features.entries import in_listed_races
 from pitboard.functions.statistics import is_finite
-from pitboard.operators.density import (
-    EXACT_TERMS,
-    ROUGH_TERMS,
-    Grid,
-    density_peaks,
-    kernel_density,
-)
-from pitboard.sources.archive import Archive
+from pitboard.operators.density import Grid, binned_density, density_peaks, kernel_density
+from pitboard.reports.totals import fastest_laps
+from pitboard.sources.archive import Archive, Source
 from pitboard.sources.scratch import materialize
 
 LAP_GRID = Grid(points=1000, margin=0.5)
 CURVE_GRID = Grid(points=500, include_end=False)
 MODE_GRID = Grid(points=1000)
 
+# In km/h.
+SPEED_BIN = 1 / 16
 
-def fastest_lap_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def fastest_lap_timeline(spark: SparkSession, data: Source) -> DataFrame:
     """On which lap, on which day and by whom each race's fastest lap was set."""
-    archive = Archive(spark, data_dir).require("results", "races", "drivers")
+    archive = Archive.of(spark, data).require("results", "races", "drivers")
     return (
-        _fastest_laps(archive, "resultId", "raceId", "driverId", "fastestLap")
+        archive.derived(fastest_laps)
         .join(archive.table("races", "raceId", race_date="date"), "raceId", "left")
         .join(archive.table("drivers", "driverId", "code"), "driverId", "left")
         .select("resultId", "raceId", "race_date", "fastestLap", "code")
     )
 
 
-def fastest_lap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_lap_histogram(spark: SparkSession, data: Source) -> DataFrame:
     """The number and share of fastest laps set on each lap number."""
-    laps = _lap_numbers(Archive(spark, data_dir))
+    laps = _lap_numbers(Archive.of(spark, data))
     counts = laps.groupBy("lap").agg(F.count("*").alias("entries"))
     total = counts.agg(F.sum("entries")).scalar()
     return counts.withColumn("density", F.col("entries") / total)
 
 
-def fastest_lap_density(spark: SparkSession, data_dir: str, grid: Grid = LAP_GRID) -> DataFrame:
+def fastest_lap_density(spark: SparkSession, data: Source, grid: Grid = LAP_GRID) -> DataFrame:
     """The smooth distribution of the lap on which fastest laps are set, tails included."""
-    laps = _lap_numbers(Archive(spark, data_dir))
+    laps = _lap_numbers(Archive.of(spark, data))
     return kernel_density(laps, "lap", grid).select("i", "x", "density")
 
 
-def fastest_lap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_lap_curve(spark: SparkSession, data: Source) -> DataFrame:
     """The same distribution over the observed laps only, to draw on top of the histogram."""
-    return fastest_lap_density(spark, data_dir, CURVE_GRID)
+    return fastest_lap_density(spark, data, CURVE_GRID)
 
 
-def max_speed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_speed_by_year(spark: SparkSession, data: Source) -> DataFrame:
     """The highest speed among each season's fastest laps."""
-    archive = Archive(spark, data_dir).require("results", "races")
+    archive = Archive.of(spark, data).require("results", "races")
     per_race = (
-        _fastest_laps(archive, "raceId", "fastestLapSpeed")
+        archive.derived(fastest_laps)
         .groupBy("raceId")
         .agg(F.max("fastestLapSpeed").alias("speed"))
     )
     return in_listed_races(per_race, archive).groupBy("year").agg(F.max("speed").alias("max_speed"))
 
 
-def mean_speed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_speed_by_year(spark: SparkSession, data: Source) -> DataFrame:
     """The mean best-lap speed of the whole field in each season."""
-    archive = Archive(spark, data_dir).require("results", "races")
+    archive = Archive.of(spark, data).require("results", "races")
     per_race = (
         _finite_speeds(archive)
         .groupBy("raceId")
@@ -78,29 +76,30 @@ def mean_speed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def speeds_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def speeds_by_year(spark: SparkSession, data: Source) -> DataFrame:
     """Each season's finite best-lap speeds, as values with frequencies rather than one list."""
-    return speed_frequencies(season_speeds(spark, data_dir))
+    return speed_frequencies(season_speeds(spark, data))
 
 
-def speed_density_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_density_by_year(spark: SparkSession, data: Source) -> DataFrame:
     """The smooth distribution of best-lap speeds in each season."""
-    return speed_densities(materialize(season_speeds(spark, data_dir), "speeds"))
+    return speed_densities(materialize(season_speeds(spark, data), "speeds"))
 
 
-def approx_speed_density_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``speed_density_by_year`` from three sums per bin, within 0.2% of each curve's peak."""
-    return speed_densities(materialize(season_speeds(spark, data_dir), "speeds"), ROUGH_TERMS)
+def approx_speed_density_by_year(spark: SparkSession, data: Source) -> DataFrame:
+    """``speed_density_by_year`` from one pass into narrow bins, within 0.2% of each peak."""
+    speeds = season_speeds(spark, data)
+    return binned_density(speeds, "speed", SPEED_BIN, CURVE_GRID, ["year"]).drop("entries")
 
 
-def speed_mode_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_mode_by_year(spark: SparkSession, data: Source) -> DataFrame:
     """Each season's most typical best-lap speed: the peak of its smooth distribution."""
-    return speed_modes(materialize(season_speeds(spark, data_dir), "speeds"))
+    return speed_modes(materialize(season_speeds(spark, data), "speeds"))
 
 
-def season_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_speeds(spark: SparkSession, data: Source) -> DataFrame:
     """``(year, speed)`` for every finite best-lap speed in a listed race."""
-    archive = Archive(spark, data_dir).require("results", "races")
+    archive = Archive.of(spark, data).require("results", "races")
     return in_listed_races(_finite_speeds(archive), archive).select("year", "speed")
 
 
@@ -109,9 +108,9 @@ def speed_frequencies(speeds: DataFrame) -> DataFrame:
     return speeds.groupBy("year", "speed").agg(F.count("*").alias("entries"))
 
 
-def speed_densities(speeds: DataFrame, terms: int = EXACT_TERMS) -> DataFrame:
+def speed_densities(speeds: DataFrame) -> DataFrame:
     """``(year, i, x, density)`` from ``season_speeds``."""
-    return kernel_density(speeds, "speed", CURVE_GRID, ["year"], terms).drop("entries")
+    return kernel_density(speeds, "speed", CURVE_GRID, ["year"]).drop("entries")
 
 
 def speed_modes(speeds: DataFrame) -> DataFrame:
@@ -120,12 +119,8 @@ def speed_modes(speeds: DataFrame) -> DataFrame:
     return peaks.withColumnsRenamed({"x": "mode_speed", "density": "peak_density"})
 
 
-def _fastest_laps(archive: Archive, *columns: str) -> DataFrame:
-    return archive.table("results", "rank", *columns).where(F.col("rank") == 1)
-
-
 def _lap_numbers(archive: Archive) -> DataFrame:
-    return _fastest_laps(archive, "fastestLap").select(F.col("fastestLap").alias("lap")).dropna()
+    return archive.derived(fastest_laps).select(F.col("fastestLap").alias("lap")).dropna()
 
 
 def _finite_speeds(archive: Archive) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pitboard.definitions import definition
+from pitboard.operators.distributions import estimate_quartiles
 from pitboard.plans.reporting import diagnostic_dashboard_extracts, exploratory_report
 from pitboard.reports import diagnostics, leaderboards, overview, pace, quality
 from tests.archives import odd_tables, records, write_archive
@@ -47,6 +48,21 @@ def test_estimated_densities_are_close(spark, sample_dir):
     assert (error <= 0.002 * exact.density.groupby("year").max()).all()
 
 
+def test_bins_narrow_for_speeds_that_barely_differ(spark, tmp_path):
+    results = [{"fastestLapSpeed": f"200.{n * n % 41:03}"} for n in range(300)]
+    folder = write_archive(tmp_path, results=results, races=[{}])
+    exact, rough = (
+        np.array([row.density for row in report(spark, folder).orderBy("i").collect()])
+        for report in (pace.speed_density_by_year, pace.approx_speed_density_by_year)
+    )
+    assert np.abs(rough - exact).max() <= 0.002 * exact.max()
+
+
+def test_sketched_quartiles_of_many_values(spark):
+    [(_, n, *quartiles)] = estimate_quartiles(spark.range(0, 2_000_000, 1, 20)).collect()
+    assert quartiles == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=0.0002 * n)
+
+
 def test_racecraft_ratings_satisfy_the_normal_equations(spark, folder):
     ratings = diagnostics.adjusted_racecraft(spark, folder).toPandas().set_index("driverId")
     results = spark.read.parquet(f"{folder}/results.parquet").toPandas()
@@ -78,11 +94,12 @@ def test_the_catalog_skips_a_missing_table_and_registers_the_rest(spark, tmp_pat
 
 
 def test_the_exploratory_job_stores_each_report_and_replaces_old_ones(
-    spark, sample_dir, odd_dir, tmp_path
+    spark, sample_dir, odd_dir, tmp_path, scans
 ):
     exploratory_report(spark, sample_dir, tmp_path)
     counts = dict(exploratory_report(spark, odd_dir, tmp_path).collect())
     assert len(counts) == 22
+    assert scans(f"{odd_dir}/results.parquet", "Scan parquet") == 1
     for name, count in counts.items():
         stored = spark.read.parquet(f"{tmp_path}/{name}.parquet")
         assert stored.count() == count
