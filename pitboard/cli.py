@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.functions.outcomes import GRID_SLOTS
 from pitboard.models.forest import FULL_FOREST, ForestSettings
+from pitboard.models.workload import DEFAULT_LAYOUT, Layout
 from pitboard.plans import cleaning, incremental, modeling, refresh, reporting, scoring, training
 from pitboard.reports import quality
+from pitboard.reports.overtakes import on_track_overtakes
+from pitboard.reports.standings import reconcile_driver_standings
 from pitboard.scenarios.forecasts import Forecaster
 from pitboard.seasons import DEFAULT_SEASONS, Seasons
 from pitboard.session import build_session
-from pitboard.sources.archive import Archive
+from pitboard.sources.archive import SINGLE_LINE_CSV, Archive
 from pitboard.streaming import qualifying, results, standings
 from pitboard.streaming.feeds import read_feed
 
@@ -32,6 +35,13 @@ STREAMS = {
     "forecasts": ("qualifying", qualifying.qualifying_forecasts),
 }
 
+AUDITS = (
+    quality.load_catalog,
+    quality.join_key_audit,
+    quality.malformed_cells,
+    reconcile_driver_standings,
+)
+
 SHOWN_ROWS = 200
 
 
@@ -40,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitboard").setLevel(logging.INFO)
-    summary = options.command(build_session(options.master), options)
+    settings = {SINGLE_LINE_CSV: "true"} if options.single_line_csv else {}
+    summary = options.command(build_session(options.master, settings), options)
     if summary is not None:
         summary.show(SHOWN_ROWS, truncate=False, vertical=options.command is _ask)
 
@@ -49,6 +60,11 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="pitboard", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--single-line-csv",
+        action="store_true",
+        help="no CSV value holds a line break, so a large file can be read by many tasks",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *paths: str) -> ArgumentParser:
@@ -59,19 +75,24 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     add("clean", _clean, "raw_dir", "processed_dir").add_argument(
-        "--keep-row-ids", action="store_true", help="needed if other commands read the output"
+        "--drop-row-ids", action="store_true", help="only if no other command reads the output"
     )
     add("audit", _audit, "data_dir", "report_dir")
     add("explore", _explore, "data_dir", "report_dir")
     dashboards = add("dashboards", _dashboards, "data_dir", "report_dir")
     _add_years(dashboards, "--years", reporting.DASHBOARD_YEARS)
+    add("overtakes", _overtakes, "data_dir", "report_dir")
     add("export", _export, "data_dir", "output_dir")
     _add_seasons(add("features", _features, "data_dir", "modeling_dir"))
     _add_forest(add("train", _train, "modeling_dir", "model_dir"))
+    add("calibration", _calibration, "model_dir")
 
     slot = {"type": int, "choices": GRID_SLOTS, "metavar": "SLOT"}
     score = add("score", _score, "model_dir", "output_dir")
     score.add_argument("--grid", nargs="+", default=GRID_SLOTS, **slot)
+    score.add_argument(
+        "--selected-track", action="store_true", help="use drivers' records at the race in question"
+    )
     add("ask", _ask, "model_dir", "driver", "race").add_argument("--grid", default=1, **slot)
 
     whole_run = add("refresh", _refresh, "raw_dir", "work_dir")
@@ -108,8 +129,10 @@ def _add_seasons(parser: ArgumentParser) -> None:
 def _add_forest(parser: ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=FULL_FOREST.trees)
     parser.add_argument("--max-depth", type=int, default=FULL_FOREST.max_depth)
+    parser.add_argument("--max-bins", type=int, default=FULL_FOREST.max_bins)
+    parser.add_argument("--partition-rows", type=int, default=DEFAULT_LAYOUT.partition_rows)
     parser.add_argument(
-        "--no-tuning", dest="tune", action="store_false", help="skip grid search and validation"
+        "--quick-search", action="store_true", help="tune over two depths, not the whole grid"
     )
 
 
@@ -117,22 +140,22 @@ def _seasons(options: Namespace) -> Seasons:
     return Seasons(tuple(options.train), tuple(options.test))
 
 
-def _forest(options: Namespace) -> ForestSettings:
-    return ForestSettings(options.trees, options.max_depth)
+def _recipe(options: Namespace) -> tuple[ForestSettings, bool, Layout]:
+    settings = ForestSettings(options.trees, options.max_depth, max_bins=options.max_bins)
+    return settings, not options.quick_search, Layout(options.partition_rows)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn raw CSV exports into processed tables."""
     tables = cleaning.clean_exports(
-        spark, options.raw_dir, options.processed_dir, options.keep_row_ids
+        spark, options.raw_dir, options.processed_dir, keep_row_ids=not options.drop_row_ids
     )
     return cleaning.null_counts(spark, tables)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Store table sizes, broken join keys and malformed values."""
-    checks = (quality.load_catalog, quality.join_key_audit, quality.malformed_cells)
-    reports = {check.__name__: partial(check, spark, options.data_dir) for check in checks}
+    """Store table sizes, broken join keys, malformed values and a check of the standings."""
+    reports = {check.__name__: partial(check, spark, options.data_dir) for check in AUDITS}
     return reporting.store_reports(spark, reports, options.report_dir)
 
 
@@ -148,6 +171,12 @@ def _dashboards(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _overtakes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store each race's passes on track and around pit stops."""
+    reports = {on_track_overtakes.__name__: partial(on_track_overtakes, spark, options.data_dir)}
+    return reporting.store_reports(spark, reports, options.report_dir)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Store all entries in calendar order with a running number."""
     modeling.chronological_export(spark, options.data_dir, options.output_dir)
@@ -161,16 +190,21 @@ def _features(spark: SparkSession, options: Namespace) -> DataFrame:
     return rows.groupBy("split").count()
 
 
-def _train(spark: SparkSession, options: Namespace) -> DataFrame | None:
+def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train the three models and export them with the serving table."""
-    return training.train_stored(
-        spark, options.modeling_dir, options.model_dir, _forest(options), options.tune
-    )
+    return training.train_stored(spark, options.modeling_dir, options.model_dir, *_recipe(options))
+
+
+def _calibration(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Print how often the exported models' chances came true in the test seasons."""
+    return scoring.saved_model_calibration(spark, options.model_dir).orderBy("model", "band")
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Store forecasts for every driver, race title and grid slot."""
-    scoring.write_forecasts(spark, options.model_dir, options.output_dir, options.grid)
+    scoring.write_forecasts(
+        spark, options.model_dir, options.output_dir, options.grid, options.selected_track
+    )
 
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -180,7 +214,7 @@ def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run all stages from raw exports to forecasts, skipping those that are up to date."""
-    settings = (_seasons(options), _forest(options), options.tune, options.stop_after)
+    settings = (_seasons(options), *_recipe(options), options.stop_after)
     datasets = refresh.refresh(spark, options.raw_dir, options.work_dir, *settings)
     return refresh.stored_row_counts(spark, options.work_dir, datasets)
 
@@ -192,7 +226,7 @@ def _merge_results(spark: SparkSession, options: Namespace) -> None:
 
 
 def _update_form(spark: SparkSession, options: Namespace) -> None:
-    """Merge the seasons that the stored driver form does not cover yet."""
+    """Merge the seasons that are new or have grown into the stored driver form."""
     incremental.incremental_driver_form(spark, options.data_dir, options.state_dir)
 
 

@@ -15,18 +15,22 @@ from dataclasses import dataclass
 from threading import BoundedSemaphore
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboard.features.modeling import FEATURES
 from pitboard.functions.statistics import accuracy, mean_absolute_error
-from pitboard.models.groves import Grove, GroveClassifier, GroveRegressor
-from pitboard.models.workload import Workload
+from pitboard.models.workload import DEFAULT_LAYOUT, Layout, Workload
 from pitboard.session import map_concurrently
 from pitboard.sources.scratch import checkpoint
 
+Grove = RandomForestClassificationModel | RandomForestRegressionModel
+GroveEstimator = RandomForestClassifier | RandomForestRegressor
+
 SEED = 42
 GROVE_TREES = 25
 VECTOR = "_features"
@@ -67,14 +71,19 @@ TARGETS = (PODIUM, POINTS, POSITION)
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. ``min_split`` is the fewest rows a node needs to be split."""
+    """The size of a forest.
+
+    ``min_split`` is the fewest rows a node needs to be split. A feature is split at one of fewer
+    than ``max_bins`` thresholds; more bins approach exact splits and cost time in proportion.
+    """
 
     trees: int = 150
     max_depth: int = 10
     min_split: int = 2
+    max_bins: int = 32
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or self.max_depth < 0 or self.min_split < 2:
+        if self.trees < 1 or self.max_depth < 0 or self.min_split < 2 or self.max_bins < 2:
             raise ValueError(f"impossible forest: {self}")
 
     @property
@@ -134,17 +143,19 @@ def assemble(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame
 class Trainer:
     """Fits any number of forests on one checkpointed copy of the training rows.
 
-    The rows are put in a fixed layout, so the same input gives the same forests however it was
-    stored. The checkpoint also keeps the plan behind the rows out of MLlib's many small tasks.
+    The same rows and ``layout`` give the same forests, however the rows were stored and whatever
+    the session's settings. The checkpoint also keeps the plan behind the rows out of MLlib's many
+    small tasks.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> None:
         self.spark = rows.sparkSession
+        self.layout = layout
         self.row_count = rows.count()
         if not self.row_count:
             raise ValueError("there are no training rows; check the season ranges")
-        self.workload = Workload.of(self.spark, self.row_count)
-        spread = rows.repartition(self.workload.partitions, "resultId")
+        self.workload = Workload.of(self.spark, self.row_count, layout)
+        spread = rows.repartition(layout.partitions(self.row_count), "resultId")
         self.rows = checkpoint(assemble(spread.sortWithinPartitions(*ROW_LAYOUT)).drop(*FEATURES))
         self._running = BoundedSemaphore(self.workload.concurrent_groves)
 
@@ -155,17 +166,15 @@ class Trainer:
         label = F.col(target.label).cast("double").alias("label", metadata=metadata)
         examples = rows.select(label, VECTOR)
 
-        def grow(estimator: GroveClassifier | GroveRegressor) -> Grove:
+        def grow(estimator: GroveEstimator) -> Grove:
             with self._running:
                 return estimator.fit(examples)
 
-        estimators = _estimators(target, settings, self.workload.histogram_mb)
+        estimators = _estimators(target, settings, self.layout)
         return Forest(target, tuple(map_concurrently(self.spark, grow, estimators)))
 
 
-def _estimators(
-    target: Target, settings: ForestSettings, histogram_mb: int
-) -> list[GroveClassifier | GroveRegressor]:
+def _estimators(target: Target, settings: ForestSettings, layout: Layout) -> list[GroveEstimator]:
     """One estimator per grove, each with its own seed drawn from ``SEED``.
 
     A classifier considers the square root of the number of features at each split, a regressor
@@ -180,17 +189,18 @@ def _estimators(
             "numTrees": min(GROVE_TREES, settings.trees - first_tree),
             "maxDepth": settings.max_depth,
             "minInstancesPerNode": settings.min_leaf,
-            "maxMemoryInMB": histogram_mb,
+            "maxBins": settings.max_bins,
+            "maxMemoryInMB": layout.histogram_mb,
             "cacheNodeIds": True,
             "checkpointInterval": 20,
             "seed": seeds.getrandbits(31) if first_tree else SEED,
         }
         if target.is_class:
             subset = str(math.isqrt(len(FEATURES)))
-            estimator = GroveClassifier(featureSubsetStrategy=subset, **shared)
+            estimator = RandomForestClassifier(featureSubsetStrategy=subset, **shared)
             estimator.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
         else:
-            estimator = GroveRegressor(featureSubsetStrategy="all", **shared)
+            estimator = RandomForestRegressor(featureSubsetStrategy="all", **shared)
             estimator.setPredictionCol(column)
         estimators.append(estimator)
     return estimators

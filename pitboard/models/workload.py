@@ -1,4 +1,4 @@
-"""How much of the cluster and of the application's memory forest fitting may use."""
+"""How training rows are laid out, and how many fits the application can run at once."""
 
 from __future__ import annotations
 
@@ -7,42 +7,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from pitboard.session import shuffle_partitions
-
-# Every partition builds a histogram for every tree node, which only pays with enough rows.
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 2_000_000
-
-# More memory for histograms saves passes over the rows, so it grows with the cost of a pass.
-ROWS_PER_HISTOGRAM_MB = 400
-MIN_HISTOGRAM_MB = 32
-MAX_HISTOGRAM_MB = 256
-
 # A deep grove's nodes and their serialised copies, while it grows.
 GROVE_MB = 250
 MAX_CONCURRENT_GROVES = 12
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What decides MLlib's random draws besides the seed, and so belongs to a model's recipe.
+
+    MLlib draws bootstrap samples per partition, and feature subsets per group of nodes that fits
+    ``histogram_mb``. Every partition builds a histogram for every node, which only pays with enough
+    rows; raise ``partition_rows`` to a few million once there are more partitions than cores.
+    """
+
+    partition_rows: int = 50_000
+    max_partitions: int = 10_000
+    histogram_mb: int = 64
+
+    def partitions(self, rows: int) -> int:
+        """The number of partitions for so many training rows."""
+        return min(max(math.ceil(rows / self.partition_rows), 1), self.max_partitions)
+
+
+DEFAULT_LAYOUT = Layout()
+
+
 @dataclass(frozen=True)
 class Workload:
-    """The layout of the training rows, and how many fits may run side by side."""
+    """How many fits run side by side. This affects only their speed."""
 
-    partitions: int
-    histogram_mb: int
     concurrent_groves: int
 
     @classmethod
-    def of(cls, spark: SparkSession, rows: int) -> Workload:
+    def of(cls, spark: SparkSession, rows: int, layout: Layout = DEFAULT_LAYOUT) -> Workload:
         """Size the work for ``rows`` training rows: fill the cores twice, as memory allows."""
-        wanted = min(math.ceil(rows / MIN_PARTITION_ROWS), shuffle_partitions(spark))
-        partitions = max(wanted, math.ceil(rows / MAX_PARTITION_ROWS), 1)
-        worthwhile_mb = rows // partitions // ROWS_PER_HISTOGRAM_MB
-        histogram_mb = min(max(worthwhile_mb, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
-
-        by_cores = 2 * math.ceil(spark.sparkContext.defaultParallelism / partitions)
+        by_cores = 2 * math.ceil(spark.sparkContext.defaultParallelism / layout.partitions(rows))
         heap_mb = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
-        by_memory = max(heap_mb // (GROVE_MB + 3 * histogram_mb), 1)
-        return cls(partitions, histogram_mb, min(by_cores, by_memory, MAX_CONCURRENT_GROVES))
+        by_memory = max(heap_mb // (GROVE_MB + 3 * layout.histogram_mb), 1)
+        return cls(min(by_cores, by_memory, MAX_CONCURRENT_GROVES))
 
     @property
     def concurrent_forests(self) -> int:

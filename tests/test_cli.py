@@ -21,10 +21,12 @@ def run(spark, capsys):
 
 def test_from_an_archive_to_an_answer(run, sample_dir, tmp_path):
     processed, modeling, models = (tmp_path / name for name in ("processed", "modeling", "models"))
-    assert "null_count" in run("clean", sample_dir, processed, "--keep-row-ids")
+    assert "null_count" in run("clean", sample_dir, processed)
     run("features", processed, modeling, "--train", 2010, 2019, "--test", 2020, 2020)
-    run("train", modeling, models, "--trees", 3, "--max-depth", 2, "--no-tuning")
-    run("score", models, tmp_path, "--grid", 2, 9)
+    forest = ("--trees", 3, "--max-depth", 2, "--max-bins", 64, "--partition-rows", 500)
+    assert "cv_mae" in run("train", modeling, models, *forest, "--quick-search")
+    assert "hit_rate" in run("calibration", models)
+    run("score", models, tmp_path, "--grid", 2, 9, "--selected-track")
 
     assert set(pq.read_table(models / "serving.parquet")["year"].to_pylist()) == {2020}
     forecasts = pq.read_table(tmp_path / "forecasts.parquet").to_pandas()
@@ -36,6 +38,7 @@ def test_from_an_archive_to_an_answer(run, sample_dir, tmp_path):
 
 def test_audits_exports_and_stored_tables(spark, run, sample_dir, tmp_path):
     assert "join_key_audit" in run("audit", sample_dir, tmp_path)
+    assert "on_track_overtakes" in run("overtakes", sample_dir, tmp_path)
     run("export", sample_dir, tmp_path)
     assert pq.read_table(tmp_path / "chronological.parquet").num_rows > 0
     run("merge-results", sample_dir, tmp_path / "current")

@@ -14,10 +14,15 @@ from pitboard.functions.cleaning import MISSING_MARKERS
 from pitboard.models.bundle import RaceModels, read_serving
 from pitboard.models.forest import ForestSettings
 from pitboard.plans import cleaning, modeling, refresh, training
-from pitboard.plans.incremental import CurrentResults, SeasonalForm, incremental_driver_form
-from pitboard.sources.archive import Archive, MissingTablesError
-from pitboard.sources.schemas import CORE_TABLES
-from pitboard.sources.tables import MissingColumnsError
+from pitboard.plans.incremental import (
+    CurrentResults,
+    IncompleteSeasonError,
+    SeasonalForm,
+    incremental_driver_form,
+)
+from pitboard.sources.archive import SINGLE_LINE_CSV, Archive, MissingTablesError
+from pitboard.sources.schemas import CORE_TABLES, FEATURE_TABLES
+from pitboard.sources.tables import MissingColumnsError, write_csv
 from tests.archives import odd_tables, records, write_archive
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -130,6 +135,8 @@ def test_a_refresh_redoes_only_what_is_unfinished_or_out_of_date(
         patch.setattr(refresh, "train_stored", fail)
         stages_run()
     assert stages_run() == ["train", "score"]
+    assert pq.read_table(work_dir / "train" / "metrics.parquet").num_rows == 6
+    assert pq.read_table(work_dir / "train" / "feature_importance.parquet").num_rows == 8
     assert stages_run() == []
     assert stages_run(ForestSettings(trees=2, max_depth=2)) == ["train", "score"]
 
@@ -169,16 +176,64 @@ def test_current_results_do_not_depend_on_the_order_of_deliveries(spark, tmp_pat
     assert_rows(current, [(6, 7, 1, None), (3, 8, 1, 5), (5, 7, 2, 9)])
 
 
+def odd_archive_with(folder: Path, is_delivered) -> str:
+    """The odd archive with the results for whose ``(year, resultId)`` the function is true."""
+    tables = odd_tables()
+    years = {number: race["year"] for number, race in enumerate(tables["races"], start=1)}
+    tables["results"] = [
+        result | {"resultId": number}
+        for number, result in enumerate(tables["results"], start=1)
+        if is_delivered(years.get(result["raceId"], 0), number)
+    ]
+    return write_archive(folder, **tables)
+
+
 def test_stored_form_resumes_without_the_old_results_and_ignores_repeats(spark, odd_dir, tmp_path):
     form = SeasonalForm(spark, tmp_path / "state")
     entries = read_entries(Archive(spark, odd_dir))
     for season in (2022, 2023, 2023, 2022):
-        form.merge(entries, season)
+        form.update(entries.where(entries.year <= season), together_through=2022)
+    assert (form.last_season(), form.table.version()) == (2023, 1)
 
-    tables = odd_tables()
-    late = {i for i, race in enumerate(tables["races"], start=1) if race["year"] > 2023}
-    tables["results"] = [result for result in tables["results"] if result["raceId"] in late]
-    only_new_seasons = write_archive(tmp_path / "new", **tables)
+    only_new_seasons = odd_archive_with(tmp_path / "new", lambda year, _: year > 2023)
     resumed = incremental_driver_form(spark, only_new_seasons, tmp_path / "state")
     assert_matches_sql(resumed, definition("career_form"), odd_dir)
     assert form.last_season() == 2025
+
+
+@pytest.mark.parametrize(
+    "came_first",
+    [
+        pytest.param(lambda year, _: year <= 2020, id="an-early-first-load"),
+        pytest.param(lambda year, row: year < 2023 or (year == 2023 and row < 600), id="half"),
+        pytest.param(lambda _, row: row < 1100, id="late-results-of-old-seasons"),
+    ],
+)
+def test_stored_form_catches_up_with_a_grown_archive(spark, odd_dir, tmp_path, came_first):
+    incremental_driver_form(spark, odd_archive_with(tmp_path, came_first), tmp_path / "state")
+    resumed = incremental_driver_form(spark, odd_dir, tmp_path / "state")
+    assert_matches_sql(resumed, definition("career_form"), odd_dir)
+
+
+def test_a_season_without_its_earlier_results_is_refused(spark, tmp_path):
+    first = odd_archive_with(tmp_path / "first", lambda year, row: year == 2023 and row < 600)
+    rest = odd_archive_with(tmp_path / "rest", lambda year, row: year == 2023 and row >= 600)
+    incremental_driver_form(spark, first, tmp_path / "state")
+    with pytest.raises(IncompleteSeasonError, match="2023"):
+        incremental_driver_form(spark, rest, tmp_path / "state")
+
+
+def test_the_feature_job_parses_each_export_once(spark, raw_dir, tmp_path, scans):
+    modeling.build_modeling_tables(spark, raw_dir, tmp_path / "modeling")
+    assert [scans(raw_dir / f"{name}.csv", "Scan csv") for name in FEATURE_TABLES] == [1] * 9
+
+
+@pytest.mark.parametrize("single_line", ["false", "true"])
+def test_one_large_export_is_cleaned_by_many_tasks(spark, tmp_path, configure, single_line):
+    configure({"spark.sql.files.maxPartitionBytes": "8k", SINGLE_LINE_CSV: single_line})
+    rows = [(str(number), f"reason {number}") for number in range(5_000)]
+    with (tmp_path / "statuses.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("statusId", "status"), *rows])
+    cleaned = cleaning.clean_table(Archive(spark, tmp_path).stored("statuses"), "statuses")
+    assert_rows(write_csv(cleaned, tmp_path, "processed"), rows)
+    assert len(list((tmp_path / "processed.csv").glob("part-*"))) >= 10

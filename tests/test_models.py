@@ -8,13 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitboard.features.modeling import FEATURES
+from pitboard.features.modeling import FEATURES, leak_free_inputs
 from pitboard.models import evaluation, tuning
 from pitboard.models.bundle import RaceModels, read_serving
+from pitboard.models.calibration import calibration_table
 from pitboard.models.folds import block_number
 from pitboard.models.forest import PODIUM, POINTS, POSITION, ForestSettings, Trainer, assemble
+from pitboard.models.workload import Layout
+from pitboard.plans.scoring import saved_model_calibration
 from pitboard.plans.training import saved_model_scoring
+from pitboard.sources.archive import Archive
 from pitboard.sources.tables import summary_table
+from tests.archives import records, write_archive
+from tests.comparison import assert_rows
 
 SMALL = ForestSettings(trees=10, max_depth=5)
 
@@ -68,6 +74,62 @@ def test_the_first_groves_are_the_smaller_forest_however_the_rows_were_stored(pl
     assert forecasts(large, planted) != forecasts(small, planted)
 
 
+def test_no_session_setting_changes_a_forest(spark, planted, configure):
+    noise = [f"hash(id, {number}) % 100 AS {name}" for number, name in enumerate(FEATURES)]
+    rows = spark.range(60_000).selectExpr("id AS resultId", "id % 20 AS positionOrder", *noise)
+    predictions = []
+    for partitions in ("1", "8"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        predictions.append(forecasts(Trainer(rows).fit(POSITION, ForestSettings(3, 4)), planted))
+    assert predictions[0] == predictions[1]
+
+
+def test_more_bins_give_finer_splits(planted):
+    trainer = Trainer(planted)
+    coarse, fine = (trainer.fit(POSITION, ForestSettings(1, 8, max_bins=n)) for n in (2, 64))
+    one_race = planted.where("round = 0")
+    assert forecasts(fine, one_race) == pytest.approx(range(1, 21))
+    assert forecasts(coarse, one_race) != pytest.approx(range(1, 21), abs=1)
+
+
+def test_calibration_of_hand_made_forecasts(spark):
+    rows = [(1.0, 1, 0.0, 1), (0.9, 0, 0.05, 0), (0.3, 0, 0.1, 1), (0.0, 0, 0.1, 1)]
+    scored = summary_table(spark, rows, "p_podium double, top3 int, p_points double, top10 int")
+    table = calibration_table(scored)
+    assert table.where("entries = 0 AND hits = 0 AND hit_rate IS NULL").count() == 15
+    assert_rows(
+        table.where("entries > 0"),
+        [
+            ("podium", 0, 1, 0, 0.0, 0.0, 0.25),
+            ("podium", 3, 1, 0, 0.0, 0.3, 0.25),
+            ("podium", 9, 2, 1, 0.5, 0.95, 0.25),
+            ("points", 0, 2, 1, 0.5, 0.025, 0.75),
+            ("points", 1, 2, 2, 1.0, 0.1, 0.75),
+        ],
+    )
+
+
+def test_confident_forecasts_come_true_more_often(spark, model_dir):
+    table = saved_model_calibration(spark, model_dir).toPandas()
+    for _, bands in table.groupby("model"):
+        assert bands.entries.sum() == read_serving(spark, model_dir).count()
+        confident = bands[bands.band >= 3]
+        assert confident.hits.sum() / confident.entries.sum() > 1.1 * bands.base_rate.max()
+
+
+def test_no_leak_free_feature_sees_the_drivers_own_round(spark, tmp_path):
+    results = records("raceId positionOrder", (1, 1), (1, 3), (2, 9), (3, 4), (3, 5))
+    races = records("round", (1,), (1,), (2,))
+    standings = records("raceId points", (1, 25.0), (2, 27.0))
+    folder = write_archive(tmp_path, results=results, races=races, driver_standings=standings)
+    inputs = leak_free_inputs(Archive(spark, folder))
+    form = (9 + 3 * 0.7 + 1 * 0.49) / 2.19
+    assert_rows(
+        inputs.select("round", "driver_form", "driver_points_pre_race"),
+        [(1, 15.0, 0.0)] * 3 + [(2, form, 27.0)] * 2,
+    )
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_gets_all_the_probability(planted, label):
     forest = Trainer(planted.withColumn("top10", F.lit(label))).fit(POINTS, SMALL)
@@ -161,10 +223,11 @@ def test_saving_changes_no_forecast(spark, odd_dir):
 
 def test_a_new_export_replaces_the_old_and_a_broken_one_never_loads(spark, planted, tmp_path):
     RaceModels.fit(planted, ForestSettings(30, max_depth=1)).export(planted, tmp_path)
-    newer = RaceModels.fit(planted, ForestSettings(3, max_depth=1))
+    newer = RaceModels.fit(planted, ForestSettings(3, max_depth=1), Layout(200))
     newer.export(planted.where("round = 0"), tmp_path)
     loaded = RaceModels.load(spark, tmp_path)
     assert [[g.getNumTrees for g in forest.groves] for forest in loaded.forests] == [[3]] * 3
+    assert loaded.layout == Layout(200)
     assert (loaded.features, read_serving(spark, tmp_path).count()) == (FEATURES, 20)
 
     with pytest.raises(Exception, match="power cut"):
