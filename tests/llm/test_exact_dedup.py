@@ -15,6 +15,7 @@ from pitboard.llm.exact_dedup import (
     find_exact_copies,
     identity_of,
 )
+from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, corpus, prose
 
 LONG = prose(1, 40_000)
@@ -61,7 +62,7 @@ def test_one_row_of_each_text_stays(spark):
     docs = corpus(spark, [(3, "x  y"), (2, "x\ny"), (2, "x\ny"), (5, None), (4, ""), (None, "z")])
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == {(2, "x\ny"): 1, (4, ""): 1, (None, "z"): 1}
+    assert_rows(kept.select("doc_id", "text"), [(2, "x\ny"), (4, ""), (None, "z")])
 
 
 def test_an_empty_table(spark):

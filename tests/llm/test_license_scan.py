@@ -39,7 +39,8 @@ def test_a_notice_needs_the_name_of_its_license():
 
 
 def test_each_of_adjacent_notices_is_reported():
-    [found] = scan(LicenseScanner(), "All rights reserved. " * 50 + "Licensed under the ISC license")
+    text = "All rights reserved. " * 50 + "Licensed under the ISC license"
+    [found] = scan(LicenseScanner(), text)
     assert [name for name, _, _ in found] == ["All-Rights-Reserved"] * 50 + ["ISC"]
 
 

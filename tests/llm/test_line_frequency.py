@@ -74,7 +74,8 @@ def test_the_share_limit_follows_the_size_of_the_host(spark):
         for n in range(size)
     ]
     found = apply_quality_rules(corpus(spark, rows, "site string"), host="site")
-    assert {row.doc_id for row in found.where("removed_chars = 4").collect()} == {*range(3900, 3904)}
+    shortened = found.where("removed_chars = 4").collect()
+    assert {row.doc_id for row in shortened} == {3900, 3901, 3902, 3903}
 
 
 def test_an_empty_table(spark):
