@@ -8,6 +8,8 @@ gives an empty result.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboard.llm.corpus import read_documents, read_quality_labels
@@ -18,6 +20,7 @@ from pitboard.llm.packing import group_count, pack_pieces
 from pitboard.llm.quality_classifier import QualityModel, keep_good
 from pitboard.llm.queries import SEQUENCE_TOKENS, checksummed_pieces
 from pitboard.llm.staging import run_stages
+from pitboard.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     With ``output`` the stages' tables are kept there, and a stopped run resumes from them.
     """
     return run_stages(STAGES, read_documents(spark, sf_dir), sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the table of each stage")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.corpus_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
