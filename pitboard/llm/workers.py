@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -33,7 +34,7 @@ def supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.child(application_folder(spark, "code"), f"{package.name}-workers.zip")
+        path = files.child(application_folder(spark, "code"), f"{uuid.uuid4().hex}.zip")
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(spark, path))
     _SUPPLIED.add(spark.sparkContext)
