@@ -26,7 +26,8 @@ def test_from_an_archive_to_an_answer(run, sample_dir, tmp_path):
     forest = ("--trees", 3, "--max-depth", 2, "--max-bins", 64, "--partition-rows", 500)
     assert "cv_mae" in run("train", modeling, models, *forest, "--quick-search")
     assert "hit_rate" in run("calibration", models)
-    run("score", models, tmp_path, "--grid", 2, 9, "--selected-track")
+    run("score", models, tmp_path, "--grid", 1, "--selected-track")
+    run("score", models, tmp_path, "--grid", 2, 9)
 
     assert set(pq.read_table(models / "serving.parquet")["year"].to_pylist()) == {2020}
     forecasts = pq.read_table(tmp_path / "forecasts.parquet").to_pandas()
