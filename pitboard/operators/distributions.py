@@ -19,6 +19,9 @@ from pitboard.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# One task ranks this many distinct values in less time than it takes to slice them.
+FEW_VALUES = 250_000
+
 # A KLL sketch of this size is off by about one rank in 10,000.
 SKETCH_SIZE = 32_768
 MAX_SKETCH_GROUPS = 1_000
@@ -55,7 +58,7 @@ def describe(frequencies: DataFrame) -> DataFrame:
     totals = frequencies.groupBy("column_name").agg(
         F.sum(entries).alias("n"), (F.sum(value * entries) / F.sum(entries)).alias("mean")
     )
-    ranked = running_totals(frequencies, ["value"], {"up_to": entries}, keys=["column_name"])
+    ranked = running_totals(frequencies, ["value"], {"up_to": entries}, ["column_name"], FEW_VALUES)
     squares = F.sum(entries * F.pow(value - F.col("mean"), 2))
     return (
         attach_summary(ranked, totals, ["column_name"])

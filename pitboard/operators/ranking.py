@@ -43,14 +43,15 @@ def running_totals(
     order: Sequence[str],
     amounts: Mapping[str, Column],
     keys: Sequence[str] = (),
+    min_rows: int = PROBES_PER_SLICE,
 ) -> DataFrame:
     """Add the sums of never-null ``amounts`` up to and including each row, per group of ``keys``.
 
     ``order`` is ascending and must tell apart all rows of a group. Slices of the order are
     summed in parallel, and each is then raised by the total of those before it. Without keys,
-    the partitions of the result follow the order.
+    the partitions of the result follow the order. Groups below ``min_rows`` are not sliced.
     """
-    slices = Slices.plan(rows, keys, order, min_rows=PROBES_PER_SLICE)
+    slices = Slices.plan(rows, keys, order, min_rows=min_rows)
     assigned = slices.assign(rows)
     return totals_across_slices(slices.spread(assigned), assigned, slices, amounts)
 
@@ -62,9 +63,13 @@ def totals_across_slices(
 
     ``assigned`` holds the same rows, or just their slices and amounts, in any partitioning.
     """
+    so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = spread.withColumns({name: F.sum(x).over(so_far) for name, x in amounts.items()})
+    if not slices.marks:
+        return summed.drop(SLICE)
+
     keys = slices.keys
     slice_key = F.struct(*keys, SLICE).alias("_slice_key")
-
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     totals_before = F.struct(*(F.sum(name).over(before).alias(name) for name in amounts))
     # Only a group that continues across a cut has a total before it: one row per cut at most.
@@ -74,11 +79,8 @@ def totals_across_slices(
         .select(slice_key, totals_before.alias("_before"))
         .where(F.col("_before")[next(iter(amounts))].isNotNull())
     )
-
-    so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        spread.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .select("*", slice_key)
+        summed.select("*", slice_key)
         .join(F.broadcast(carried), "_slice_key", "left")
         .withColumns({name: F.col(name) + F.zeroifnull(F.col("_before")[name]) for name in amounts})
         .drop(SLICE, "_slice_key", "_before")
