@@ -13,6 +13,9 @@ from pitboard.sources import files
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+# The size of an id sieve in words of 64 bits, and so the most rows that it broadcasts.
+SIEVE_WORDS = 1 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents``: doc_id, text, lang, source and n_chars."""
@@ -49,6 +52,25 @@ def row_key() -> Column:
     return key.cast("struct<doc_id long, content long>").alias("row_key")
 
 
+def single_bit(place: Column) -> Column:
+    """The 64-bit integer in which only the bit at ``place`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
+def sift_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of all rows whose id is in ``wanted``, and of some others.
+
+    The ids go through a bitmap of fixed size, so most unwanted texts never enter a shuffle. The
+    more ids are wanted, the more others pass.
+    """
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = single_bit(hashed.bitwiseAND(63))
+    sieve = wanted.select("doc_id").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passes = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+    return docs.select("doc_id", "text").join(F.broadcast(sieve), passes, "semi")
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` that ``chosen`` has."""
     rows = docs.select(row_key(), F.struct("*").alias("row"))

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboard.llm.corpus import keep_rows, or_empty, row_key, single_spaced
+from pitboard.llm.corpus import keep_rows, or_empty, row_key, sift_texts, single_spaced
 from pitboard.session import shuffle_partitions
 from pitboard.sources.scratch import materialize, materialize_job
 
@@ -77,9 +77,8 @@ def find_exact_copies(
         return rows.join(answers, ["run", *IDENTITY])
 
     groups = materialize_job(spark, job, "exact-copies")
-    copies = groups.where(F.col("group_size") > 1).select("row_key")
-    texts = docs.select(row_key(), "text").join(materialize(copies, "copies"), "row_key", "semi")
-    _compare_in_full(texts.select(text.alias("text")), identify)
+    copies = groups.where(F.col("group_size") > 1).select("row_key.doc_id")
+    _compare_in_full(sift_texts(docs, copies).select(text.alias("text")), identify)
     doc_id = F.col("row_key.doc_id")
     kept = doc_id.eqNullSafe(F.col("keep_id")).alias("kept")
     return groups.select(doc_id.alias("doc_id"), "keep_id", "group_size", kept, "digest", "row_key")
