@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pitboard.llm.arrays import list_column, struct_column
 from pitboard.llm.components import connected_components, with_label
-from pitboard.llm.corpus import keep_rows, row_key
+from pitboard.llm.corpus import keep_rows, row_key, sift_texts
 from pitboard.llm.minhash import TensoredBanding, shingle_sets
 from pitboard.llm.parity_filter import parity_bitmaps, plausible_pairs
 from pitboard.llm.staging import run_in_steps
@@ -141,7 +141,8 @@ def _full_sets(
 
     paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     wanted = materialize(nodes.select("node", "row_key").join(paired, "node"), "candidates")
-    texts = docs.select(row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"])
+    sifted = sift_texts(docs, wanted.select("row_key.doc_id")).select(row_key(), "text")
+    texts = sifted.join(wanted, "row_key").dropDuplicates(["row_key"])
     described = map_texts(kernel, "text", "size long, shingles array<long>, bitmap binary")
     return texts.select("node", described.alias("set")).select("node", "set.*")
 
