@@ -42,11 +42,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
 
 
-def with_label(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    """Set the column ``name`` to the label of the column ``node``; a lone node labels itself."""
-    labels = components.select(F.col("node").alias(node), F.col("label").alias("_label"))
-    joined = rows.join(labels, node, "left")
-    return joined.withColumn(name, F.coalesce("_label", node)).drop("_label")
+def with_label(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``label`` of each row's ``node``. A component's smallest node labels itself."""
+    return rows.join(components, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def _overlaps(stars: DataFrame) -> int:

@@ -38,8 +38,8 @@ class TensoredBanding:
     minhashes_per_half: int = 3
 
     def __post_init__(self) -> None:
-        if self.half_keys < 2 or self.minhashes_per_half < 1:
-            raise ValueError("banding needs two half keys and one minhash for each")
+        if not 2 <= self.half_keys <= 64 or self.minhashes_per_half < 1:
+            raise ValueError("banding needs 2 to 64 half keys, each of one minhash or more")
 
     def recall(self, similarity: float) -> float:
         """The chance that two sets of this Jaccard similarity meet in at least one table."""

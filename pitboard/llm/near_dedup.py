@@ -5,8 +5,8 @@
    part of a shared key, so it is left out before the pairs are formed.
 3. Each bucket's members are compared with its most typical one, the *pivot*. That is linear work,
    and it connects nearly all that can be connected.
-4. Where a bucket still holds different components, ``parity_filter`` finds all pairs between them
-   that may be similar, and these are compared too.
+4. Where a pivot's buckets still hold different components, ``parity_filter`` finds all pairs
+   between them that may be similar, and these are compared too.
 
 The components are thus those that comparing all pairs of every bucket would give. No bucket is
 capped, and none is gathered in one task.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pitboard.llm.arrays import list_column, struct_column
 from pitboard.llm.components import connected_components, with_label
-from pitboard.llm.corpus import keep_rows, row_key, sift_texts
+from pitboard.llm.corpus import keep_rows, row_key, sift_texts, single_bit
 from pitboard.llm.minhash import TensoredBanding, shingle_sets
 from pitboard.llm.parity_filter import parity_bitmaps, plausible_pairs
 from pitboard.llm.staging import run_in_steps
@@ -56,16 +56,15 @@ def find_near_copies(
         number = F.monotonically_increasing_id().alias("node")
         rows = materialize(sketched.select("row_key", "sketch.*", number), "sketches")
         nodes = materialize(_distinct_sets(rows), "nodes")
-        members = materialize(_bucket_members(nodes), "members")
-        pivot_pairs = materialize(members.select("node", "other").distinct(), "pivot-pairs")
+        pivot_pairs = materialize(_pivot_pairs(nodes), "pivot-pairs")
         sets = materialize(_full_sets(docs, nodes, pivot_pairs, shingle_words), "sets")
 
         stars = connected_components(_confirmed(pivot_pairs, sets, min_percent))
-        labelled = with_label(members.select("bucket", "node"), stars, "node", "label")
-        rest = plausible_pairs(labelled, sets.drop("shingles"), min_percent)
+        members = with_label(pivot_pairs.withColumnRenamed("other", "pivot"), stars)
+        rest = plausible_pairs(members, sets.drop("shingles"), min_percent)
         bridges = _confirmed(rest, sets, min_percent)
         components = connected_components(bridges.union(stars.select("node", "label")))
-        return _smallest_ids(rows, with_label(nodes, components, "node", "label"))
+        return _smallest_ids(rows, with_label(nodes, components))
 
     return run_in_steps(docs.sparkSession, job, "near-copies")
 
@@ -89,28 +88,34 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's pivot as ``other``, for all members but the pivot.
+def _pivot_pairs(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with each pivot of its buckets as ``other``, and as bits the halves ``shared``.
 
     The pivot is the member whose half keys are the most widely shared. Among edited copies that is
     the original, in whichever table they meet, so few distinct pairs arise.
     """
-    halves = nodes.select("node", F.explode("halves").alias("half"))
+    halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
     sharing = halves.groupBy("half").count().where(F.col("count") > 1)
+    own_halves = F.sort_array(F.collect_list(F.struct("place", "half"))).alias("halves")
     shared = (
         attach_summary(halves, sharing, ["half"])
         .dropna(subset="count")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("weight"))
+        .agg(own_halves, F.sum("count").alias("weight"))
         .where(F.size("halves") > 1)
     )
-    later = F.slice("halves", F.col("place") + 2, F.size("halves"))
+    later = F.slice("halves", F.col("position") + 2, F.size("halves"))
     keyed = (
         materialize(shared, "shared-halves")
         .repartition(shuffle_partitions(nodes.sparkSession), "node")
-        .select("*", F.posexplode("halves").alias("place", "first"))
+        .select("*", F.posexplode("halves").alias("position", "first"))
         .select("node", "weight", "first", F.explode(later).alias("second"))
-        .select("node", "weight", F.xxhash64("first", "second").alias("bucket"))
+        .select(
+            "node",
+            "weight",
+            F.xxhash64("first.half", "second.half").alias("bucket"),
+            (single_bit(F.col("first.place")) + single_bit(F.col("second.place"))).alias("bits"),
+        )
     )
     # The fraction breaks ties alike in every bucket.
     priority = F.col("weight") + F.hash("node") / 2.0**32
@@ -122,7 +127,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return (
         keyed.join(materialize(pivots.drop("members"), "pivots"), "bucket")
         .where(F.col("node") != F.col("other"))
-        .select("bucket", "node", "other")
+        .groupBy("node", "other")
+        .agg(F.bit_or("bits").alias("shared"))
     )
 
 

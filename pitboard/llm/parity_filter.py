@@ -39,14 +39,16 @@ def plausible_pairs(
 ) -> DataFrame:
     """``node`` and ``other`` for sets that share a bucket, differ in label and may be similar.
 
-    ``members`` has bucket, node and label; ``bitmaps`` has node, size and bitmap. Sets with a
-    bucket's commonest label need no comparing with each other, so the work follows the number of
-    *outsiders*. It is cut into tiles of about ``tile_side`` outsiders by as many members.
+    ``bitmaps`` has node, size and bitmap. ``members`` has pivot, node, label, and as bits the half
+    keys ``shared`` with the pivot. Two nodes with two of those bits in common share a bucket, so
+    all buckets of a pivot are screened at once. Nodes with its commonest label need no comparing
+    with each other, and the work follows the number of *outsiders*. It is cut into tiles of about
+    ``tile_side`` outsiders by as many members.
     """
     mixed = (
-        members.groupBy("bucket", "label")
+        members.groupBy("pivot", "label")
         .count()
-        .groupBy("bucket")
+        .groupBy("pivot")
         .agg(F.max(F.struct("count", "label")).alias("commonest"), F.sum("count").alias("members"))
         .where(F.col("members") > F.col("commonest.count"))
     )
@@ -64,6 +66,7 @@ def plausible_pairs(
     entry = F.struct(
         "node",
         "label",
+        "shared",
         "size",
         "bitmap",
         is_outsider.alias("is_outsider"),
@@ -71,11 +74,11 @@ def plausible_pairs(
         (F.col("tile") % columns == own_column).alias("answers"),
     )
     tiles = (
-        attach_summary(members, mixed, ["bucket"])
+        attach_summary(members, mixed, ["pivot"])
         .dropna(subset="members")
         .join(bitmaps, "node")
         .withColumn("tile", F.explode(own_tiles))
-        .groupBy("bucket", "tile")
+        .groupBy("pivot", "tile")
         .agg(F.collect_list(entry).alias("entries"))
         .select("entries")
     )
@@ -90,9 +93,9 @@ def plausible_pairs(
 
 def _screen_tiles(tiles: pa.ListArray, min_percent: int) -> Iterator[np.ndarray]:
     entries, tile = tiles.flatten(), owners(bounds_of(tiles.value_lengths().to_numpy()))
-    node, label, size, is_outsider, asks, answers = (
+    node, label, shared, size, is_outsider, asks, answers = (
         entries.field(name).to_numpy(zero_copy_only=False)
-        for name in ("node", "label", "size", "is_outsider", "asks", "answers")
+        for name in ("node", "label", "shared", "size", "is_outsider", "asks", "answers")
     )
     data, byte_bounds = bytes_of(entries.field("bitmap"))
     words, word_bounds = data.view(np.uint64), byte_bounds // 8
@@ -105,6 +108,7 @@ def _screen_tiles(tiles: pa.ListArray, min_percent: int) -> Iterator[np.ndarray]
         two = answering[ranges(starts[part], counts[part])]
         allowed = (size[one] + size[two]) * (100 - min_percent) // (100 + min_percent)
         is_due = (label[one] != label[two]) & (~is_outsider[two] | (node[one] < node[two]))
+        is_due &= np.bitwise_count((shared[one] & shared[two]).view(np.uint64)) >= 2
         is_due &= np.abs(size[one] - size[two]) <= allowed
         one, two = one[is_due], two[is_due]
         passes = _differing_bits(words, word_bounds, one, two) <= allowed[is_due]

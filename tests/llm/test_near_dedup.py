@@ -94,8 +94,8 @@ def test_tiles_lose_no_link_and_drop_most_other_pairs(spark):
     hashes, bounds = shingle_sets(pa.array(texts), 2)
     columns = {"node": range(90), "size": np.diff(bounds), "bitmap": parity_bitmaps(hashes, bounds)}
     labels = [node if node % 3 else 0 for node in range(90)]
-    rows = [(1, node, label) for node, label in enumerate(labels)]
-    members = summary_table(spark, rows, "bucket long, node long, label long")
+    rows = [(1, node, label, 0b11) for node, label in enumerate(labels)]
+    members = summary_table(spark, rows, "pivot long, node long, label long, shared long")
     pairs = plausible_pairs(members, spark.createDataFrame(pa.table(columns)), 80, tile_side=16)
     found = set(map(tuple, pairs.collect()))
     due = {(a, b) for a, b in links(shingles(text, 2) for text in texts) if labels[a] != labels[b]}
