@@ -57,13 +57,11 @@ def total_size(spark: SparkSession, path: str) -> int:
 
 def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
     """The file itself, or the files below a folder but for markers and checksums."""
-    file_system, location = _locate(spark, path)
-    listing = file_system.listFiles(location, True) if file_system.exists(location) else None
-    while listing is not None and listing.hasNext():
-        status = listing.next()
-        name = status.getPath().toString()
-        if not name.rpartition("/")[2].startswith(("_", ".")):
-            yield DataFile(name, status.getLen(), status.getModificationTime())
+    for entry in _entries(spark, path, "[!_.]*"):
+        if entry.isDirectory():
+            yield from data_files(spark, entry.getPath().toString())
+        else:
+            yield DataFile(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
 
 
 def stamp(spark: SparkSession, path: str) -> str:
