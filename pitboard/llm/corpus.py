@@ -72,7 +72,10 @@ def sift_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` that ``chosen`` has."""
+    """One row of ``docs``, with all its columns, for each ``row_key`` that ``chosen`` has.
+
+    Rows that agree in id and text are the same document, and any one of them stays.
+    """
     rows = docs.select(row_key(), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     return (
