@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,7 @@ from pitboard.llm.arrays import (
 from pitboard.llm.piece_cache import TOKEN, PieceCache
 from pitboard.llm.pretokenizer import split_pieces
 from pitboard.llm.tokenization import read_vocabulary
-from pitboard.llm.workers import map_texts, map_values
+from pitboard.llm.workers import kept_while_used, map_texts, map_values
 
 PORTION_BYTES = 1 << 20
 
@@ -184,6 +183,6 @@ def parse_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _codec(content: str) -> Codec:
     return Codec(parse_ranks(content))

@@ -8,7 +8,6 @@ tokenizer that gives other ids that way on a probe text is handed whole texts in
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from tokenizers import Tokenizer
 from pitboard.llm.arrays import binary_column, bounds_of, bytes_of, portions
 from pitboard.llm.characters import WIDE_SPACES
 from pitboard.llm.piece_cache import TOKEN, PieceCache
-from pitboard.llm.workers import map_texts
+from pitboard.llm.workers import kept_while_used, map_texts
 from pitboard.sources import files
 
 # Larger portions repeat more of their words.
@@ -105,7 +104,7 @@ class WordEncoder:
         return binary_column(np.concatenate(ids), bounds_of(np.concatenate(counts)))
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, wraps
 from pathlib import Path
+from threading import Timer
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -22,12 +26,22 @@ from pitboard.sources.scratch import application_folder
 # Kernels make several arrays per character, which should stay in the processor's cache.
 PORTION_BYTES = 1 << 18
 
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+# Both sides keep several copies of an Arrow batch outside the executor's heap.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 
+IDLE_SECONDS = 8
 
-def supply_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application."""
-    if spark.sparkContext in _SUPPLIED:
+Built = TypeVar("Built")
+
+_PREPARED: WeakSet[SparkContext] = WeakSet()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers, and limit their batches unless the session does."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    if spark.sparkContext in _PREPARED:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
     if package.is_dir():
@@ -37,7 +51,30 @@ def supply_package(spark: SparkSession) -> None:
         path = files.child(application_folder(spark, "code"), f"{uuid.uuid4().hex}.zip")
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _SUPPLIED.add(spark.sparkContext)
+    _PREPARED.add(spark.sparkContext)
+
+
+def kept_while_used(build: Callable[[str], Built]) -> Callable[[str], Built]:
+    """Keep the last result across a worker's tasks, until it has gone unused for a while."""
+    cached = lru_cache(maxsize=1)(build)
+
+    def release() -> None:
+        cached.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    countdown = Timer(IDLE_SECONDS, release)
+
+    @wraps(build)
+    def get(definition: str) -> Built:
+        nonlocal countdown
+        countdown.cancel()
+        built, countdown = cached(definition), Timer(IDLE_SECONDS, release)
+        countdown.daemon = True
+        countdown.start()
+        return built
+
+    return get
 
 
 def portions_of(column: pa.Array, limit: int) -> Iterator[slice]:
@@ -52,7 +89,7 @@ def map_values(
     portion_bytes: int = PORTION_BYTES,
 ) -> Column:
     """Apply a kernel that gives one result for each value of a string or binary column."""
-    supply_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -83,5 +120,5 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Stream each partition through a kernel that may return any number of rows."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: iter(kernel(batches)), schema)
