@@ -11,8 +11,9 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from pitboard.llm.arrays import binary_column, bounds_of, bytes_of, portions
 from pitboard.llm.characters import WIDE_SPACES
@@ -24,7 +25,7 @@ from pitboard.sources import files
 PORTION_BYTES = 1 << 21
 
 # The library keeps a few hundred bytes for every token of a call.
-CALL_BYTES = 1 << 14
+CALL_BYTES = 1 << 11
 
 PROBE = "It's a test,  isn't it?\nYes.\n\n  New York: 12 345; x.y é \xa0 z\t(end)!\r\n of the "
 
@@ -94,14 +95,28 @@ class WordEncoder:
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        """Plain words, a space and then letters, go first so that they fill whole calls."""
+        texts = pieces.cast(pa.string())
+        are_letters = pc.utf8_is_alpha(pc.utf8_slice_codeunits(texts, 1))
+        is_plain = pc.and_(pc.starts_with(texts, " "), are_letters).to_numpy(zero_copy_only=False)
+        order = np.argsort(~is_plain, kind="stable")
+        words = texts.to_numpy(zero_copy_only=False)
         ids, counts = [], []
-        for rows in portions(np.diff(bytes_of(pieces)[1]), CALL_BYTES):
-            own = words[rows]
-            encoding = self._tokenizer.encode(own, is_pretokenized=True, add_special_tokens=False)
+        for rows in portions(np.diff(bytes_of(pieces)[1])[order], CALL_BYTES):
+            own = order[rows]
+            encoding = self._encode_words(words[own].tolist(), is_plain[own].all())
             ids.append(np.array(encoding.ids, TOKEN))
             counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(own)))
-        return binary_column(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+        packed = binary_column(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+        return packed.take(np.argsort(order))
+
+    def _encode_words(self, words: list[str], are_plain: bool) -> Encoding:
+        """One joined text is faster, and will do if the tokenizer finds just these words in it."""
+        if are_plain and self.by_word:
+            joined = self._tokenizer.encode("".join(words), add_special_tokens=False)
+            if len(joined) and joined.token_to_word(len(joined) - 1) == len(words) - 1:
+                return joined
+        return self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
 
 
 @kept_while_used

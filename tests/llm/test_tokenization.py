@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from pitboard.llm.arrays import binary_column, bytes_of
 from pitboard.llm.piece_cache import PieceCache
 from pitboard.llm.tokenization import WordEncoder, vocabulary_path
+from tests.llm.texts import prose
 
 FRAGMENTS = [*"aZs1'., \n\t\xa0　́éΣ你🙂\x1c", "  ", " the", "'ll", "<|endoftext|>"]
 
@@ -44,6 +45,8 @@ def test_ids_equal_those_of_whole_texts(file_name):
         assert found == [library_ids(file_name, text) for text in texts]
 
     compare()
+    for text in (prose(1, 5_000, "abcdeéßΣ你"), prose(2, 5_000, "abcdefghİ")):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(file_name, text)
 
 
 def test_a_tokenizer_that_depends_on_the_cuts_gets_whole_texts():
