@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboard.llm.arrays import binary_column, bounds_of, bytes_of, firsts, portions
@@ -38,6 +38,7 @@ from pitboard.llm.tokenization import PORTION_BYTES, DocumentTokenizer
 from pitboard.llm.workers import map_partitions, portions_of, readable
 from pitboard.session import shuffle_partitions
 from pitboard.sources import files
+from pitboard.sources.scratch import materialize, scratch_scope
 
 MANIFEST = "manifest.json"
 KEYS = "keys.parquet"
@@ -51,6 +52,9 @@ MAX_PART_KEYS = 1 << 19
 
 READ_TOKENS = 1 << 20
 
+# The boundary between two shards is an id and this many characters, so it can fall within an id.
+BOUNDARY_CHARACTERS = 32
+
 
 @dataclass(frozen=True)
 class TokenStore:
@@ -70,23 +74,29 @@ class TokenStore:
         There are ``shards`` files at most, by default the session's shuffle partitions. A null or
         empty text is stored as the end id. Null ids come first. Rows that share an id are all
         stored, in the order of their texts, and told apart by an ``occurrence`` counted from 0.
-        Other columns are ignored, and an empty table makes an empty store.
+        If they are many, they span several shards. Other columns are ignored, and an empty table
+        makes an empty store.
         """
         spark = docs.sparkSession
         if files.list_names(spark, folder):
             raise FileExistsError(f"{folder} is not empty")
         uri = files.qualified(spark, folder)
+        file_system, path = FileSystem.from_uri(uri)
+        file_system.create_dir(path)
         id_type = "<u2" if tokenizer.largest_id < 1 << 16 else "<u4"
+        boundary = "doc_id", F.substring("text", 1, BOUNDARY_CHARACTERS)
         ordered = (
             docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-            .repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
+            .repartitionByRange(shards or shuffle_partitions(spark), *boundary)
             .sortWithinPartitions("doc_id", "text")
         )
         schema = "doc_id long, occurrence long, file string, offset long, n_tokens long"
         written = map_partitions(
             lambda batches: _write_shard(batches, tokenizer, uri, id_type), ordered, schema
         )
-        written.write.parquet(files.child(folder, KEYS))
+        with scratch_scope(spark):
+            numbered = _count_across_shards(materialize(written, "shard-keys"))
+            numbered.write.parquet(files.child(folder, KEYS))
 
         keys = spark.read.schema(schema).parquet(files.child(folder, KEYS))
         sizes = sorted(keys.groupBy("file").agg(F.sum("n_tokens"), F.count("*")).collect())
@@ -219,6 +229,27 @@ def _write_shard(
                 written += len(ids)
 
 
+def _count_across_shards(keys: DataFrame) -> DataFrame:
+    """Let ``occurrence`` count on where an id continues from earlier shards.
+
+    Only a shard's first id can do so, which bounds the broadcast at one row per shard.
+    """
+    same_id = Window.partitionBy("doc_id").orderBy("file")
+    earlier = F.sum("count").over(same_id.rowsBetween(Window.unboundedPreceding, -1))
+    continued = (
+        keys.groupBy("doc_id", "file")
+        .count()
+        .select("file", F.col("doc_id").alias("first_id"), earlier.alias("earlier"))
+        .dropna(subset="earlier")
+    )
+    skipped = F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("earlier"))
+    return (
+        keys.join(F.broadcast(continued), "file", "left")
+        .withColumn("occurrence", F.col("occurrence") + F.zeroifnull(skipped))
+        .select(keys.columns)
+    )
+
+
 def _write_index(
     keys: DataFrame, documents: int, shard_names: list[str], uri: str
 ) -> list[tuple[str, int]]:

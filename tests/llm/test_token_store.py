@@ -75,6 +75,22 @@ def test_bulk_lookup(spark, folder):
     ]
 
 
+def test_hot_ids_span_shards_and_keep_their_order(spark, tokenizer, tmp_path):
+    texts = sorted(prose(seed, 8) for seed in range(120))
+    stored = [
+        (doc_id, occurrence, text)
+        for doc_id, rows in [(None, 120), (1, 2), (2, 120), (3, 1)]
+        for occurrence, text in enumerate(texts[:rows])
+    ]
+    docs = corpus(spark, [(doc_id, text) for doc_id, _, text in reversed(stored)])
+    store = TokenStore.write(docs, tokenizer, str(tmp_path), shards=6)
+    sizes = [(tmp_path / name).stat().st_size for name, _ in store.shards]
+    assert len(sizes) == 6 and max(sizes) < sum(sizes) / 4
+    assert store.keys(spark).count() == len(stored)
+    for doc_id, occurrence, text in stored:
+        assert store.get(doc_id, occurrence).tolist() == ids_of(text)
+
+
 def test_a_used_folder_is_refused(spark, tokenizer, folder):
     with pytest.raises(FileExistsError):
         TokenStore.write(corpus(spark, []), tokenizer, folder)
