@@ -1,6 +1,6 @@
 """Packing documents into training sequences by first-fit decreasing.
 
-A document is cut only where it exceeds a sequence. A hash of the id deals the documents into
+A document is cut only where it exceeds a sequence. A hash of id and text deals the documents into
 random groups, and each group is packed by itself: Spark sorts its pieces by falling length, and
 they stream past a tournament tree that names the first sequence with room in logarithmic time.
 Nothing depends on the input's partitioning, so a task that is run again gives the same answer.
@@ -61,9 +61,9 @@ class TournamentTree:
 def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, max_tokens: int) -> DataFrame:
     """Encode each text and cut it into pieces of ``max_tokens``, plus a shorter last one.
 
-    Returns doc_id, start, length, doc_tokens and the packed ``ids``; other columns are left out. A
-    null or empty text is one piece with the end id. Every row is a document of its own, also if its
-    id is null or repeated.
+    Returns doc_id, start, length, doc_tokens, the packed ``ids`` and ``doc_key``, a hash of id and
+    text; other columns are left out. A null or empty text is one piece with the end id. Every row
+    is a document of its own, also if its id is null or repeated.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,12 +81,13 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, max_tokens: int) -
                         "length": lengths,
                         "doc_tokens": tokens[documents],
                         "ids": binary_column(ids, bounds_of(lengths)),
+                        "doc_key": batch["doc_key"][rows].take(documents),
                     }
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_partitions(cut, texts, schema)
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary, doc_key long"
+    return map_partitions(cut, texts.withColumn("doc_key", F.xxhash64("doc_id", "text")), schema)
 
 
 def group_count(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
@@ -95,11 +96,12 @@ def group_count(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, groups: int, seed: int = 0) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have doc_id, start and length.
+    """Add ``sequence_id`` and ``offset`` to pieces that have doc_id, doc_key, start and length.
 
     Other columns are carried along, and earlier placements are replaced. Offsets in a sequence
     run from 0 without gaps; sequence ids are unique but not consecutive. Pieces of equal length
-    are placed in the order of doc_id and start.
+    are placed in the order of doc_id, doc_key and start. ``doc_key`` chooses the group, so texts
+    without an id, or with the same one, are spread like any others.
     """
 
     def first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +120,12 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, groups: int, seed: int = 0)
             )
 
     pieces = pieces.drop("sequence_id", "offset")
-    group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)).cast("int")
+    group = F.pmod(F.xxhash64("doc_key", F.lit(seed)), F.lit(groups)).cast("int")
+    ties = ["piece.doc_id", "piece.doc_key", "piece.start"]
     ordered = (
         pieces.select(group.alias("group"), F.struct("*").alias("piece"))
         .repartitionById(groups, "group")
-        .sortWithinPartitions("group", F.desc("piece.length"), "piece.doc_id", "piece.start")
+        .sortWithinPartitions("group", F.desc("piece.length"), *ties)
     )
     schema = f"{ordered.select('piece').schema.toDDL()}, {PLACEMENT}"
     return map_partitions(first_fit, ordered, schema).select("piece.*", "sequence_id", "offset")

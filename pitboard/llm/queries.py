@@ -84,7 +84,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Where each piece of each document lies in the training sequences."""
     docs = read_documents(spark, folder)
     pieces = checksummed_pieces(docs, tokenizer_dir).drop("ids")
-    return pack_pieces(pieces, SEQUENCE_TOKENS, group_count(docs))
+    return pack_pieces(pieces, SEQUENCE_TOKENS, group_count(docs)).drop("doc_key")
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     path = vocabulary_path("byte_bpe_50k.json", tokenizer_dir)
     pieces = cut_pieces(docs, DocumentTokenizer(docs.sparkSession, path, end_id=0), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids", "doc_key")
 
 
 def stored_tokens(

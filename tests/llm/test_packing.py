@@ -73,6 +73,16 @@ def test_placement_ignores_partitioning_and_earlier_placements(pieces):
     assert Counter(again.collect()) == Counter(packed.collect())
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_are_spread_over_the_groups(spark, doc_id):
+    tokenizer = DocumentTokenizer(spark, vocabulary_path(VOCABULARY), end_id=0)
+    docs = corpus(spark, [(doc_id, prose(seed, 40)) for seed in range(200)]).coalesce(1)
+    rows = pack_pieces(cut_pieces(docs, tokenizer, 64), 64, groups=4).collect()
+    placed = {(row.doc_key, row.sequence_id % 4) for row in rows}
+    assert len(rows) > len(placed) == 200
+    assert max(Counter(group for _, group in placed).values()) < 75
+
+
 def test_an_empty_table(pieces):
     assert assemble_sequences(pack_pieces(pieces.limit(0), 64, groups=1), 64, 0).collect() == []
 
