@@ -60,7 +60,7 @@ class LanguageModel:
         time. Without any other row the model knows no language. More than ``MAX_LANGUAGES``
         languages are an error.
         """
-        labelled = docs.select("lang", readable("text").alias("text")).dropna()
+        labelled = docs.select("lang", readable("text").alias("text")).dropna(subset="lang")
         if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
         table = (

@@ -90,3 +90,9 @@ def test_held_out_accuracy(spark, sample_dir):
     found = document_languages(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
     hits = F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))
     assert found.where("held_out").agg(hits).first()[0] > 0.97
+
+
+def test_fitting_reads_the_texts_once(spark, sample_dir, executed_plans):
+    LanguageModel.fit(read_documents(spark, sample_dir))
+    scans = [line for line in "\n".join(executed_plans()).splitlines() if "FileScan" in line]
+    assert sum("text:string" in scan for scan in scans) == 1
