@@ -6,9 +6,12 @@ than the six ASCII white-space characters, unless an operator says otherwise.
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitboard.session import size_setting
 from pitboard.sources import files
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -16,10 +19,23 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # The size of an id sieve in words of 64 bits, and so the most rows that it broadcasts.
 SIEVE_WORDS = 1 << 20
 
+# Less stored text than this is not worth a task of its own.
+MIN_TASK_BYTES = 1 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents``: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(files.child(folder, "documents.parquet"))
+    """The table ``documents``: doc_id, text, lang, source and n_chars.
+
+    A lone file within one input split tends to be one row group, which one task would process
+    whole. Its rows are dealt out to the cores; any other table is read where it lies.
+    """
+    path = files.child(folder, "documents.parquet")
+    docs = spark.read.parquet(path)
+    sizes = [file.size for file in islice(files.data_files(spark, path), 2)]
+    if len(sizes) != 1 or sizes[0] > size_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return docs
+    tasks = min(spark.sparkContext.defaultParallelism, sizes[0] // MIN_TASK_BYTES)
+    return docs.repartition(tasks) if tasks > 1 else docs
 
 
 def read_quality_labels(spark: SparkSession, folder: str) -> DataFrame:
