@@ -84,6 +84,17 @@ def test_no_session_setting_changes_a_forest(spark, planted, configure):
     assert predictions[0] == predictions[1]
 
 
+def test_partitions_fill_up_before_they_multiply():
+    sizes = (1, 50_000, 100_000, 200_000, 1_000_000, 10_000_000, 60_000_000)
+    assert [Layout().partitions(rows) for rows in sizes] == [1, 1, 2, 4, 4, 10, 60]
+
+
+def test_filled_partitions_hold_every_training_row(planted):
+    trainer = Trainer(planted, Layout(partition_rows=10))
+    sizes = trainer.rows.groupBy(F.spark_partition_id()).count().collect()
+    assert (len(sizes), sum(size for _, size in sizes)) == (4, 600)
+
+
 def test_more_bins_give_finer_splits(planted):
     trainer = Trainer(planted)
     coarse, fine = (trainer.fit(POSITION, ForestSettings(1, 8, max_bins=n)) for n in (2, 64))
