@@ -14,7 +14,7 @@ from pitboard.models.bundle import RaceModels, read_serving
 from pitboard.models.calibration import calibration_table
 from pitboard.models.folds import block_number
 from pitboard.models.forest import PODIUM, POINTS, POSITION, ForestSettings, Trainer, assemble
-from pitboard.models.workload import Layout
+from pitboard.models.workload import Layout, Workload
 from pitboard.plans.scoring import saved_model_calibration
 from pitboard.plans.training import saved_model_scoring
 from pitboard.sources.archive import Archive
@@ -95,6 +95,14 @@ def test_filled_partitions_hold_every_training_row(planted):
     assert (len(sizes), sum(size for _, size in sizes)) == (4, 600)
 
 
+def test_fewer_deep_groves_grow_at_once_on_many_rows(spark):
+    def groves(rows: int, depth: int) -> int:
+        return Workload.of(spark, rows, max_depth=depth).concurrent_groves
+
+    assert groves(1_000_000, 20) == 1 < groves(1_000_000, 10)
+    assert groves(1_000, 20) == groves(1_000, 10)
+
+
 def test_more_bins_give_finer_splits(planted):
     trainer = Trainer(planted)
     coarse, fine = (trainer.fit(POSITION, ForestSettings(1, 8, max_bins=n)) for n in (2, 64))
