@@ -174,7 +174,7 @@ class Trainer:
 
         def grow(estimator: GroveEstimator) -> Grove:
             with room, self._running:
-                return estimator.fit(examples)
+                return estimator.setCacheNodeIds(self.workload.cache_node_ids).fit(examples)
 
         estimators = _estimators(target, settings, self.layout)
         return Forest(target, tuple(map_concurrently(self.spark, grow, estimators)))
@@ -197,7 +197,6 @@ def _estimators(target: Target, settings: ForestSettings, layout: Layout) -> lis
             "minInstancesPerNode": settings.min_leaf,
             "maxBins": settings.max_bins,
             "maxMemoryInMB": layout.histogram_mb,
-            "cacheNodeIds": True,
             "checkpointInterval": 20,
             "seed": seeds.getrandbits(31) if first_tree else SEED,
         }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import median_low
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ NODE_BYTES = 700
 GROVE_MB = 250
 MAX_CONCURRENT_GROVES = 12
 
+# What MLlib caches per row and grove: bins and bootstrap counts, and three generations of node ids.
+ROW_BYTES = 250
+NODE_ID_BYTES = 375
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -42,9 +47,14 @@ DEFAULT_LAYOUT = Layout()
 
 @dataclass(frozen=True)
 class Workload:
-    """How many fits run side by side. This affects only their speed."""
+    """How many fits run side by side, and what they cache. This affects only their speed.
+
+    Each grove caches its own copy of the rows and reads it once per level, so copies that do not
+    fit the executors' memory cost far more than idle cores do.
+    """
 
     concurrent_groves: int
+    cache_node_ids: bool
 
     @classmethod
     def of(
@@ -56,9 +66,20 @@ class Workload:
         nodes = GROVE_TREES * min(2 ** (max_depth + 1), rows // 3)
         grove_mb = max(nodes * NODE_BYTES // 2**20, GROVE_MB)
         by_memory = max(heap_mb // (grove_mb + 3 * layout.histogram_mb), 1)
-        return cls(min(by_cores, by_memory, MAX_CONCURRENT_GROVES))
+        room_per_row = _cache_bytes(spark) // max(rows, 1)
+        by_cache = max(room_per_row // ROW_BYTES, 1)
+        groves = min(by_cores, by_memory, by_cache, MAX_CONCURRENT_GROVES)
+        return cls(groves, groves * (ROW_BYTES + NODE_ID_BYTES) <= room_per_row)
 
     @property
     def concurrent_forests(self) -> int:
         """Enough whole forests in progress to keep the groves busy while one is being scored."""
         return math.ceil(self.concurrent_groves / 4)
+
+
+def _cache_bytes(spark: SparkSession) -> int:
+    """The executors' storage memory, less a quarter that is left to the histogram shuffles."""
+    processes = spark._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [process.totalOnHeapStorageMemory() for process in processes] or [0]
+    # The application's own process is listed too, and caches rows only if it is alone.
+    return median_low(sizes) * max(len(sizes) - 1, 1) * 3 // 4

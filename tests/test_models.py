@@ -103,6 +103,21 @@ def test_fewer_deep_groves_grow_at_once_on_many_rows(spark):
     assert groves(1_000, 20) == groves(1_000, 10)
 
 
+def test_rows_that_crowd_the_cache_are_held_once_and_without_node_ids(spark):
+    assert Workload.of(spark, 1_000).cache_node_ids
+    assert Workload.of(spark, 60_000_000) == Workload(1, cache_node_ids=False)
+
+
+@pytest.mark.parametrize("target", [PODIUM, POSITION])
+def test_caching_node_ids_changes_no_forecast(planted, target):
+    trainer = Trainer(planted.withColumn("grid", F.col("grid") + 9 * F.col("team_form")))
+    cached = trainer.fit(target, SMALL)
+    trainer.workload = Workload(1, cache_node_ids=False)
+    uncached = trainer.fit(target, SMALL)
+    assert [forest.groves[0].getCacheNodeIds() for forest in (cached, uncached)] == [True, False]
+    assert forecasts(uncached, planted) == forecasts(cached, planted)
+
+
 def test_more_bins_give_finer_splits(planted):
     trainer = Trainer(planted)
     coarse, fine = (trainer.fit(POSITION, ForestSettings(1, 8, max_bins=n)) for n in (2, 64))
