@@ -18,6 +18,7 @@ from pitboard.operators.ranking import latest_per_key
 from pitboard.seasons import DEFAULT_SEASONS, Seasons
 from pitboard.sources.archive import Archive
 from pitboard.sources.schemas import FEATURE_TABLES, TABLES
+from pitboard.sources.sizing import in_bounded_tasks
 
 ENTRY_IDS = ("resultId", "raceId", "driverId", "constructorId")
 
@@ -140,17 +141,7 @@ def with_labels(rows: DataFrame, archive: Archive, during: Column | None = None)
 def race_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with its race, circuit, names, status, qualifying and post-race standings."""
     archive = Archive(spark, data_dir).require(*FEATURE_TABLES)
-    rows = read_entries(archive)
-    for step in (with_qualifying, with_driver_standing, with_team_standing):
-        rows = step(rows, archive)
-    for step in (with_names, with_status, with_circuit):
-        rows = step(rows, archive)
-    return rows.select(
-        *ENTRY_IDS,
-        *("year", "round", "race_name", "circuitRef", "alt"),
-        *("driverRef", "constructor_name", "status", "grid", "positionOrder", "qualifying_pos"),
-        *("points_ds", "position_ds", "wins_ds", "points_cs", "position_cs", "wins_cs"),
-    )
+    return in_bounded_tasks(archive, lambda: _described_entries(archive), "entries")
 
 
 def entry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +163,18 @@ def race_calendar(
         *("raceId", "year", "round", *renamed, "circuitId", "circuitRef", "alt"),
         seasons.split().alias("split"),
     )
+
+
+def _described_entries(archive: Archive) -> DataFrame:
+    """The race and all texts join last, to keep the shuffles narrow."""
+    rows = read_results(archive)
+    for step in (with_qualifying, with_driver_standing, with_team_standing):
+        rows = step(rows, archive)
+    for step in (with_names, in_listed_races, with_circuit, with_status):
+        rows = step(rows, archive)
+    return rows.select(
+        *ENTRY_IDS,
+        *("year", "round", "race_name", "circuitRef", "alt"),
+        *("driverRef", "constructor_name", "status", "grid", "positionOrder", "qualifying_pos"),
+        *("points_ds", "position_ds", "wins_ds", "points_cs", "position_cs", "wins_cs"),
+    )

@@ -29,6 +29,8 @@ FORMATS = ("parquet", "csv")
 # Set this to "true" if no value of a CSV export holds a line break. Tasks can then share a file.
 SINGLE_LINE_CSV = "spark.pitboard.csv.singleLine"
 
+SHORT_CSV_LINE = 64
+
 
 class MissingTablesError(FileNotFoundError):
     """A folder lacks tables that a job needs."""
@@ -75,6 +77,12 @@ class Archive:
             self._stored[name] = read(path)
         return self._stored[name]
 
+    def estimated_rows(self, name: str) -> int:
+        """A table's number of rows; for CSV a generous guess that needs no parsing."""
+        if self._is_csv(name):
+            return files.total_size(self.spark, self.path(name)) // SHORT_CSV_LINE
+        return self.stored(name).count()
+
     def raw(self, name: str, *columns: str) -> DataFrame:
         """Declared columns (by default all) in their declared types, before any cleaning."""
         spec = TABLES[name]
