@@ -8,6 +8,7 @@ import pytest
 
 from pitboard.definitions import definition
 from pitboard.features.entries import race_entries
+from pitboard.plans import modeling
 from pitboard.sources import sizing
 from pitboard.sources.archive import Archive
 from tests.comparison import assert_matches_sql
@@ -36,3 +37,12 @@ def test_a_failed_job_gives_the_session_its_settings_back(spark, odd_dir, small_
         assert spark.conf.getAll != before
         raise OSError("power cut")
     assert spark.conf.getAll == before
+
+
+def test_modeling_tables_are_built_in_as_many_tasks_as_they_need(
+    spark, odd_dir, tmp_path, small_tasks, executed_plans
+):
+    modeling.build_modeling_tables(spark, odd_dir, tmp_path)
+    assert shuffle_widths(executed_plans()) == {12}
+    stored = modeling.read_modeling_tables(spark, tmp_path)
+    assert_matches_sql(stored, definition("modeling_table"), odd_dir)
