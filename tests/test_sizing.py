@@ -8,6 +8,7 @@ import pytest
 
 from pitboard.definitions import definition
 from pitboard.features.entries import race_entries
+from pitboard.models.bundle import read_serving
 from pitboard.plans import modeling
 from pitboard.sources import sizing
 from pitboard.sources.archive import Archive
@@ -46,3 +47,12 @@ def test_modeling_tables_are_built_in_as_many_tasks_as_they_need(
     assert shuffle_widths(executed_plans()) == {12}
     stored = modeling.read_modeling_tables(spark, tmp_path)
     assert_matches_sql(stored, definition("modeling_table"), odd_dir)
+
+
+def test_averages_are_attached_in_as_many_tasks_as_they_need(
+    spark, odd_dir, tmp_path, small_tasks, executed_plans
+):
+    rows = modeling.build_history_features(spark, odd_dir, tmp_path)
+    assert_matches_sql(rows, definition("history_features"), odd_dir)
+    assert shuffle_widths(executed_plans()) == {12}
+    assert read_serving(spark, tmp_path).count() == rows.where("split = 'test'").count()
