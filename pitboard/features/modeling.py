@@ -28,6 +28,7 @@ from pitboard.seasons import ENTRY_ORDER, SPLITS, TRAIN, Seasons
 from pitboard.session import run_concurrently
 from pitboard.sources.archive import Archive
 from pitboard.sources.scratch import materialize
+from pitboard.sources.sizing import in_bounded_tasks
 
 # The model inputs, in the order of the feature vector.
 FEATURES = (
@@ -120,6 +121,11 @@ def with_training_history(modeling: DataFrame) -> DataFrame:
 
 def model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
     """Names, ``FEATURES`` and labels of the given splits, from the five tables they need."""
+    archive.require(*MODEL_INPUT_TABLES)
+    return in_bounded_tasks(archive, lambda: _model_inputs(archive, seasons, *splits), "inputs")
+
+
+def _model_inputs(archive: Archive, seasons: Seasons, *splits: str) -> DataFrame:
     archive = archive.columnar(*MODEL_INPUT_TABLES)
     entries = split_entries(archive, seasons, *splits)
     rows, team_races = _driver_and_team_momentum(entries, archive, seasons, *splits)

@@ -8,8 +8,10 @@ import pytest
 
 from pitboard.definitions import definition
 from pitboard.features.entries import race_entries
+from pitboard.features.modeling import FEATURES, model_inputs
 from pitboard.models.bundle import read_serving
 from pitboard.plans import modeling
+from pitboard.seasons import DEFAULT_SEASONS, SPLITS
 from pitboard.sources import sizing
 from pitboard.sources.archive import Archive
 from tests.comparison import assert_matches_sql
@@ -56,3 +58,16 @@ def test_averages_are_attached_in_as_many_tasks_as_they_need(
     assert_matches_sql(rows, definition("history_features"), odd_dir)
     assert shuffle_widths(executed_plans()) == {12}
     assert read_serving(spark, tmp_path).count() == rows.where("split = 'test'").count()
+
+
+def test_many_model_inputs_are_joined_once_for_all_their_readers(
+    spark, odd_dir, small_tasks, executed_plans
+):
+    rows = model_inputs(Archive(spark, odd_dir), DEFAULT_SEASONS, *SPLITS).select(
+        *("split", "resultId", "year", "round", "race_name", "driverRef", "constructor_name"),
+        *("positionOrder", "top3", "top10", *FEATURES),
+    )
+    assert_matches_sql(rows, definition("history_features"), odd_dir)
+    *building, reading = executed_plans()
+    assert shuffle_widths(building) == {12}
+    assert "Join" not in reading
