@@ -10,6 +10,8 @@ from pitboard.definitions import definition
 from pitboard.features.entries import race_entries
 from pitboard.features.modeling import FEATURES, model_inputs
 from pitboard.models.bundle import read_serving
+from pitboard.models.evaluation import season_backtest
+from pitboard.models.forest import ForestSettings
 from pitboard.plans import modeling
 from pitboard.seasons import DEFAULT_SEASONS, SPLITS
 from pitboard.sources import sizing
@@ -71,3 +73,11 @@ def test_many_model_inputs_are_joined_once_for_all_their_readers(
     *building, reading = executed_plans()
     assert shuffle_widths(building) == {12}
     assert "Join" not in reading
+
+
+def test_backtest_inputs_are_built_in_as_many_tasks_as_they_need(
+    spark, odd_dir, small_tasks, executed_plans
+):
+    seasons = season_backtest(spark, odd_dir, ForestSettings(1, max_depth=1), first_year=2024)
+    assert [season.test_year for season in seasons.collect()] == [2025]
+    assert shuffle_widths([plan for plan in executed_plans() if "Window" in plan]) == {12}
