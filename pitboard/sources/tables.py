@@ -27,6 +27,9 @@ CSV_CHECKS = {"enforceSchema": "false", "mode": "FAILFAST"}
 
 LONGEST_HEADER = 1 << 14
 
+# A generous mean for a field with its separator.
+CSV_FIELD_BYTES = 16
+
 
 class MissingColumnsError(ValueError):
     """A stored table lacks columns that a job needs."""
@@ -80,9 +83,17 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``rows`` as the headed CSV table ``name`` in ``folder`` and read it back."""
+    """Store ``rows`` as the headed CSV table ``name`` in ``folder`` and read it back.
+
+    Each part file is about one task's input at most, so that readers need not deal its rows out.
+    """
     path = _output_path(rows.sparkSession, folder, f"{name}.csv")
-    rows.write.options(**CSV_DIALECT).mode("overwrite").csv(path)
+    limit = size_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+    file_rows = math.ceil(limit / (CSV_FIELD_BYTES * len(rows.columns)))
+    asked = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    if asked > 0:
+        file_rows = min(file_rows, asked)
+    rows.write.options(**CSV_DIALECT, maxRecordsPerFile=file_rows).mode("overwrite").csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -237,3 +237,15 @@ def test_one_large_export_is_cleaned_by_many_tasks(spark, tmp_path, configure, s
     cleaned = cleaning.clean_table(Archive(spark, tmp_path).stored("statuses"), "statuses")
     assert_rows(write_csv(cleaned, tmp_path, "processed"), rows)
     assert len(list((tmp_path / "processed.csv").glob("part-*"))) >= 10
+
+
+def test_a_stored_table_is_read_by_many_tasks_without_a_shuffle(
+    spark, tmp_path, configure, executed_plans
+):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    statuses = spark.range(0, 5_000, 1, 1).selectExpr("id AS statusId", "'reason ' || id AS status")
+    write_csv(statuses, tmp_path, "statuses")
+    stored = Archive(spark, tmp_path).stored("statuses")
+    assert_rows(stored, [(str(number), f"reason {number}") for number in range(5_000)])
+    assert not any("Exchange" in plan for plan in executed_plans())
+    assert stored.rdd.getNumPartitions() >= 10
