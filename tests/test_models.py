@@ -206,6 +206,14 @@ def test_a_search_prefers_trees_to_stumps(spark, sample_dir, search, metric):
         assert row[f"mean_{metric}"] == fmean(row[f"{metric}_{fold}"] for fold in (1, 2, 3))
 
 
+def test_constant_errors_of_all_folds_take_two_passes(spark, executed_plans):
+    finishes = [(3, 10), (1, 1), (1, 9), (2, 4), (2, 6)]
+    rows = summary_table(spark, finishes, "fold int, positionOrder int")
+    errors = tuning.constant_fold_errors(rows, "fold")
+    assert errors == [(1, 2, 4.0), (2, 2, pytest.approx(5 / 3)), (3, 1, 5.0)]
+    assert len(executed_plans()) == 2
+
+
 def test_cross_validation_beats_a_constant_forecast_in_every_fold(spark, sample_dir):
     folds = tuning.position_cross_validation(spark, sample_dir, SMALL).toPandas()
     assert folds.fold.tolist() == [1, 2, 3, 4, 5]
