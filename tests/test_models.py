@@ -263,6 +263,11 @@ def test_saving_changes_no_forecast(spark, odd_dir):
         assert (scored[target.output] == scored[f"{target.output}_before"]).all()
 
 
+def test_reloaded_models_score_in_batches(spark, odd_dir, executed_plans):
+    saved_model_scoring(spark, odd_dir, ForestSettings(1, max_depth=1)).collect()
+    assert "ArrowEvalPython" in executed_plans()[-1]
+
+
 def test_a_new_export_replaces_the_old_and_a_broken_one_never_loads(spark, planted, tmp_path):
     RaceModels.fit(planted, ForestSettings(30, max_depth=1)).export(planted, tmp_path)
     newer = RaceModels.fit(planted, ForestSettings(3, max_depth=1), Layout(200))
