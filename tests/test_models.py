@@ -151,6 +151,11 @@ def test_confident_forecasts_come_true_more_often(spark, model_dir):
         assert confident.hits.sum() / confident.entries.sum() > 1.1 * bands.base_rate.max()
 
 
+def test_calibration_scores_the_serving_table_in_batches(spark, model_dir, executed_plans):
+    saved_model_calibration(spark, model_dir).collect()
+    assert "ArrowEvalPython" in executed_plans()[-1]
+
+
 def test_no_leak_free_feature_sees_the_drivers_own_round(spark, tmp_path):
     results = records("raceId positionOrder", (1, 1), (1, 3), (2, 9), (3, 4), (3, 5))
     races = records("round", (1,), (1,), (2,))
