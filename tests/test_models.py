@@ -238,6 +238,12 @@ def test_classifiers_rank_unseen_seasons_well(spark, sample_dir, classifier, tar
     assert area_under_curve(test[target.label], test[target.output]) >= least_area
 
 
+@pytest.mark.parametrize("classifier", [evaluation.podium_classifier, evaluation.points_classifier])
+def test_unseen_seasons_are_scored_in_batches(spark, odd_dir, executed_plans, classifier):
+    classifier(spark, odd_dir, ForestSettings(1, max_depth=1)).collect()
+    assert executed_plans()[-1].count("ArrowEvalPython") == 1
+
+
 def test_the_position_model_beats_any_constant_on_unseen_seasons(spark, sample_dir):
     test = evaluation.position_regressor(spark, sample_dir).toPandas()
     finish = test.positionOrder
