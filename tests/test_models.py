@@ -6,6 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from pitboard.features.modeling import FEATURES, leak_free_inputs
@@ -14,6 +15,7 @@ from pitboard.models.bundle import RaceModels, read_serving
 from pitboard.models.calibration import calibration_table
 from pitboard.models.folds import block_number
 from pitboard.models.forest import PODIUM, POINTS, POSITION, ForestSettings, Trainer, assemble
+from pitboard.models.sweep import forest_trees, nested_forecasts
 from pitboard.models.workload import Layout, Workload
 from pitboard.plans.scoring import saved_model_calibration
 from pitboard.plans.training import saved_model_scoring
@@ -37,6 +39,12 @@ def planted(spark):
     return summary_table(spark, rows, columns + ", ".join(f"{name} double" for name in FEATURES))
 
 
+@pytest.fixture(scope="module")
+def blurred(planted):
+    """The planted entries with so much noise on the grid slot that trees grow deep."""
+    return planted.withColumn("grid", F.col("grid") + F.pmod(F.hash("resultId"), 25))
+
+
 def forecasts(forest, rows):
     scored = forest.score(assemble(rows)).orderBy("resultId")
     return [row[0] for row in scored.select(forest.target.output).collect()]
@@ -192,6 +200,38 @@ def test_shared_fits_score_like_separate_ones(planted):
         assert scores[settings][1] == pytest.approx(scored.agg(POSITION.quality()).first()[0])
 
 
+def test_a_search_grows_no_forest_that_a_deeper_one_contains(blurred, monkeypatch):
+    trainer, depths, fit = tuning.folded_trainer(blurred), [], RandomForestClassifier.fit
+    grid = [ForestSettings(5, max_depth=2), ForestSettings(5, max_depth=5)]
+    apart = [tuning.cross_validate(trainer, PODIUM, [s], "podium_fold", 3) for s in grid]
+
+    def recorded(estimator, rows):
+        depths.append(estimator.getMaxDepth())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+    assert tuning.cross_validate(trainer, PODIUM, grid, "podium_fold", 3) == apart[0] | apart[1]
+    assert depths == [5, 5, 5]
+
+
+@pytest.mark.parametrize("target", [PODIUM, POSITION])
+def test_the_top_levels_are_exactly_the_shallower_forest(spark, blurred, target):
+    trainer = Trainer(blurred, Layout(histogram_mb=1))
+    parts = [ForestSettings(*s) for s in ((30, 9), (30, 6), (25, 6), (25, 0))]
+    assert all(trainer.contains(target, parts[0], part) for part in parts)
+    forests = [trainer.fit(target, part) for part in parts]
+    columns = nested_forecasts(forest_trees(spark, forests[0]), target.is_class, FEATURES, parts)
+    nested = zip(*blurred.orderBy("resultId").select(*columns).collect(), strict=True)
+    assert list(map(list, nested)) == [forecasts(forest, blurred) for forest in forests]
+
+
+def test_forests_with_other_splits_or_draws_are_not_contained(planted):
+    trainer, whole = Trainer(planted, Layout(histogram_mb=1)), ForestSettings(50, 9)
+    for other in ((50, 10), (75, 3), (30, 3), (50, 3, 5), (50, 3, 2, 64), (50, 7)):
+        assert not trainer.contains(PODIUM, whole, ForestSettings(*other))
+    assert trainer.contains(POSITION, whole, ForestSettings(50, 7))
+
+
 def test_a_tied_search_picks_the_simplest_forest(planted):
     trainer = tuning.folded_trainer(planted.withColumn("top3", F.lit(0)))
     grid = [ForestSettings(*s) for s in ((2, 3, 2), (2, 2, 5), (4, 2, 2), (3, 2, 2))]
