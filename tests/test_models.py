@@ -232,6 +232,21 @@ def test_forests_with_other_splits_or_draws_are_not_contained(planted):
     assert trainer.contains(POSITION, whole, ForestSettings(50, 7))
 
 
+def test_the_full_search_grows_two_forests_per_fold(planted, monkeypatch):
+    trainer, asked = tuning.folded_trainer(planted.withColumn("top3", F.lit(0))), []
+    # Without a podium to learn, every setting gives this forest of single leaves.
+    forest = trainer.fit(PODIUM, ForestSettings(150, max_depth=0))
+
+    def recorded(target, settings, where):
+        asked.append((settings.trees, settings.max_depth, settings.min_split))
+        return forest
+
+    monkeypatch.setattr(trainer, "fit", recorded)
+    scores = tuning.cross_validate(trainer, PODIUM, tuning.SEARCH_GRID, "podium_fold", 3)
+    assert scores == dict.fromkeys(tuning.SEARCH_GRID, [1.0] * 3)
+    assert sorted(asked) == [(150, 15, 2)] * 3 + [(150, 15, 5)] * 3
+
+
 def test_a_tied_search_picks_the_simplest_forest(planted):
     trainer = tuning.folded_trainer(planted.withColumn("top3", F.lit(0)))
     grid = [ForestSettings(*s) for s in ((2, 3, 2), (2, 2, 5), (4, 2, 2), (3, 2, 2))]
