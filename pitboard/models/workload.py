@@ -57,7 +57,8 @@ class Workload:
     """How many fits run side by side, and what they cache. This affects only their speed.
 
     Each grove caches its own copy of the rows and reads it once per level, so copies that do not
-    fit the executors' memory cost far more than idle cores do.
+    fit the executors' memory cost far more than idle cores do. Cached node ids spare each row the
+    walk from the root at every level, and are worth more than further groves once cores are busy.
     """
 
     concurrent_groves: int
@@ -68,13 +69,16 @@ class Workload:
         cls, spark: SparkSession, rows: int, layout: Layout = DEFAULT_LAYOUT, max_depth: int = 0
     ) -> Workload:
         """Size the work for ``rows`` training rows: fill the cores twice, as memory allows."""
-        by_cores = 2 * math.ceil(spark.sparkContext.defaultParallelism / layout.partitions(rows))
+        cores, partitions = spark.sparkContext.defaultParallelism, layout.partitions(rows)
+        by_cores = 2 * math.ceil(cores / partitions)
         heap_mb = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
         nodes = GROVE_TREES * min(2 ** (max_depth + 1), rows // 3)
         grove_mb = max(nodes * NODE_BYTES // 2**20, GROVE_MB)
         by_memory = max(heap_mb // (grove_mb + 3 * layout.histogram_mb), 1)
         room_per_row = _cache_bytes(spark) // max(rows, 1)
-        by_cache = max(room_per_row // ROW_BYTES, 1)
+        with_node_ids = room_per_row // (ROW_BYTES + NODE_ID_BYTES)
+        keeps_busy = with_node_ids > 1 and with_node_ids * partitions > cores
+        by_cache = with_node_ids if keeps_busy else max(room_per_row // ROW_BYTES, 1)
         groves = min(by_cores, by_memory, by_cache, MAX_CONCURRENT_GROVES)
         return cls(groves, groves * (ROW_BYTES + NODE_ID_BYTES) <= room_per_row)
 

@@ -116,6 +116,18 @@ def test_rows_that_crowd_the_cache_are_held_once_and_without_node_ids(spark):
     assert Workload.of(spark, 60_000_000) == Workload(1, cache_node_ids=False)
 
 
+def test_node_ids_come_before_more_groves_while_the_cores_stay_busy(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+
+    def sized(rows: int, room_per_row: int) -> Workload:
+        monkeypatch.setattr("pitboard.models.workload._cache_bytes", lambda _: rows * room_per_row)
+        return Workload.of(spark, rows)
+
+    assert sized(10_000_000, 1_400) == Workload(2, cache_node_ids=True)
+    assert sized(10_000_000, 1_000) == Workload(4, cache_node_ids=False)
+    assert sized(5_000_000, 1_400) == Workload(5, cache_node_ids=False)
+
+
 @pytest.mark.parametrize("target", [PODIUM, POSITION])
 def test_caching_node_ids_changes_no_forecast(planted, target):
     trainer = Trainer(planted.withColumn("grid", F.col("grid") + 9 * F.col("team_form")))
