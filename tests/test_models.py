@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from statistics import fmean
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -111,6 +112,59 @@ def test_fewer_deep_groves_grow_at_once_on_many_rows(spark):
     assert groves(1_000, 20) == groves(1_000, 10)
 
 
+def test_deep_groves_grow_side_by_side_once_one_has_shown_its_size(planted, monkeypatch):
+    deep, fit = ForestSettings(75, max_depth=15), RandomForestClassifier.fit
+    expected = forecasts(Trainer(planted).fit(PODIUM, deep), planted)
+    # At this size of a node, the heap holds a single grove of complete trees.
+    monkeypatch.setattr("pitboard.models.workload.NODE_BYTES", 1 << 20)
+    grown, side_by_side = [], Barrier(2, timeout=60)
+
+    def paired_after_the_first(estimator, rows):
+        if grown:
+            side_by_side.wait()
+        grove = fit(estimator, rows)
+        grown.append(grove)
+        return grove
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", paired_after_the_first)
+    assert forecasts(Trainer(planted).fit(PODIUM, deep), planted) == expected
+
+
+def test_a_small_grove_makes_no_room_for_trees_that_may_grow_further(planted, monkeypatch):
+    monkeypatch.setattr("pitboard.models.workload.NODE_BYTES", 1 << 20)
+    trainer, grown = Trainer(planted), ForestSettings(25, 10, 5)
+    assert trainer.room_for(POINTS, grown) == 1
+    trainer.fit(POINTS, grown, F.col("resultId") < 3)
+    assert trainer.room_for(POINTS, grown) == 1
+
+    trainer = Trainer(planted)
+    trainer.fit(POINTS, grown)
+    assert trainer.room_for(POINTS, ForestSettings(150, 9, 7)) > 1
+    assert trainer.room_for(POSITION, grown) == 1
+    for further in ((25, 11, 5), (25, 10, 2), (25, 10, 5, 64)):
+        assert trainer.room_for(POINTS, ForestSettings(*further)) == 1
+
+
+def test_a_few_trees_count_as_a_whole_grove_of_their_kind(blurred, monkeypatch):
+    monkeypatch.setattr("pitboard.models.workload.NODE_BYTES", 1 << 20)
+    trainer = Trainer(blurred)
+    trainer.fit(POSITION, ForestSettings(1, max_depth=15))
+    assert trainer.room_for(POSITION, ForestSettings(25, max_depth=15)) == 1
+
+
+def test_the_next_fold_grows_while_one_is_scored(spark, planted, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    trainer = Trainer(planted.withColumn("fold", F.col("round") % 2 + 1))
+    qualities, both_grown = tuning._qualities, Barrier(2, timeout=60)
+
+    def once_both_have_grown(*trial):
+        both_grown.wait()
+        return qualities(*trial)
+
+    monkeypatch.setattr(tuning, "_qualities", once_both_have_grown)
+    assert tuning.cross_validate(trainer, POINTS, [SMALL], "fold", 2) == {SMALL: [1.0, 1.0]}
+
+
 def test_rows_that_crowd_the_cache_are_held_once_and_without_node_ids(spark):
     assert Workload.of(spark, 1_000).cache_node_ids
     assert Workload.of(spark, 60_000_000) == Workload(1, cache_node_ids=False)
