@@ -400,6 +400,18 @@ def test_reloaded_models_score_in_batches(spark, odd_dir, executed_plans):
     assert "ArrowEvalPython" in executed_plans()[-1]
 
 
+@pytest.mark.parametrize("wanted", [0, 7])
+def test_unwanted_rows_stay_and_pass_through_no_tree(planted, wanted):
+    models = RaceModels.fit(planted, ForestSettings(3, max_depth=3))
+    columns = ["resultId", *(forest.target.output for forest in models.forests)]
+    # The condition is null for the last place. A row without a grid slot cannot be scored.
+    where = F.nullif("positionOrder", F.lit(20)) <= wanted
+    rows = planted.withColumn("grid", F.when(where, F.col("grid")))
+    expected = planted.select("resultId").join(models.score(rows.where(where)), "resultId", "left")
+    scored = models.score_in_batches(rows, where)
+    assert_rows(scored.select(columns), expected.select(columns).collect())
+
+
 def test_a_new_export_replaces_the_old_and_a_broken_one_never_loads(spark, planted, tmp_path):
     RaceModels.fit(planted, ForestSettings(30, max_depth=1)).export(planted, tmp_path)
     newer = RaceModels.fit(planted, ForestSettings(3, max_depth=1), Layout(200))
